@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from courtside.functions import box_score
 from courtside.functions.rounding import rounded_quotient
 from courtside.operators.ordering import number_rows
-from courtside.plans import marts, staging
-from courtside.schemas import TEAM_MART_KEY, PLAYER_MART_KEY
+from courtside.operators import quality
+from courtside.plans import loading, marts, staging
+from courtside.schemas import (
+    EMBEDDINGS, PLAYER_MART_KEY, RAW_PLAYER_GAME_LOGS, RAW_TEAM_GAME_LOGS, RAW_TEAMS, TEAM_MART_KEY)
+from courtside.sources import csv_transfer
+from courtside.sources import landed as landed_io
 from courtside.sources.landed import read_landed
 from courtside.sources.tables import Warehouse
 
@@ -202,3 +206,122 @@ def leaderboard_order(spark: SparkSession, landed: str) -> DataFrame:
     team_mart = marts.team_season_aggregates(_team_staging(spark, landed))
     player_mart = marts.player_aggregates(_player_staging(spark, landed))
     return leaderboards(team_mart, player_mart)
+
+
+# -- raw loads, transfer files and checks ---------------------------------------
+
+def ingest_teams(spark: SparkSession, landed: str) -> DataFrame:
+    """Conform the landed team list and publish RAW_TEAMS if it is valid."""
+    wh = Warehouse.fresh(spark, "ingest-teams")
+    rows = loading.ingest_teams(read_landed(spark, landed, "teams"))
+    loading.validate({RAW_TEAMS.name: (rows, RAW_TEAMS)})
+    return wh.replace(RAW_TEAMS.name, quality.enforce(rows, RAW_TEAMS))
+
+
+def ingest_team_game_logs(spark: SparkSession, landed: str,
+                          season: str = loading.DEFAULT_SEASON) -> DataFrame:
+    """Conform one season's team logs and publish RAW_TEAM_GAME_LOGS if valid."""
+    wh = Warehouse.fresh(spark, "ingest-team-logs")
+    rows = loading.ingest_team_game_logs(_team_logs(spark, landed), season)
+    loading.validate({RAW_TEAM_GAME_LOGS.name: (rows, RAW_TEAM_GAME_LOGS)})
+    return wh.replace(RAW_TEAM_GAME_LOGS.name, quality.enforce(rows, RAW_TEAM_GAME_LOGS))
+
+
+def ingest_player_game_logs(spark: SparkSession, landed: str,
+                            season: str = loading.DEFAULT_SEASON) -> DataFrame:
+    """Conform one season's player logs and publish RAW_PLAYER_GAME_LOGS if valid."""
+    wh = Warehouse.fresh(spark, "ingest-player-logs")
+    rows = loading.ingest_player_game_logs(_player_logs(spark, landed), season)
+    loading.validate({RAW_PLAYER_GAME_LOGS.name: (rows, RAW_PLAYER_GAME_LOGS)})
+    return wh.replace(RAW_PLAYER_GAME_LOGS.name, quality.enforce(rows, RAW_PLAYER_GAME_LOGS))
+
+
+def normalize_columns(spark: SparkSession, landed: str) -> DataFrame:
+    """Player logs whose column names arrive lower-cased, names upper-cased again."""
+    logs = _player_logs(spark, landed)
+    lowered = logs.toDF(*[c.lower() for c in logs.columns])
+    return landed_io.normalize_columns(lowered)
+
+
+def keep_columns(spark: SparkSession, landed: str) -> DataFrame:
+    """Player logs reduced to the allowlisted columns."""
+    return landed_io.keep_columns(_player_logs(spark, landed))
+
+
+def drop_columns(spark: SparkSession, landed: str) -> DataFrame:
+    """Team logs without the video-availability column."""
+    return landed_io.drop_columns(_team_logs(spark, landed), "VIDEO_AVAILABLE")
+
+
+def _export_team_logs(spark: SparkSession, landed: str, wh: Warehouse) -> str:
+    path = f"{wh.root}/transfer/{RAW_TEAM_GAME_LOGS.name}"
+    rows = loading.ingest_team_game_logs(_team_logs(spark, landed), season=None)
+    csv_transfer.export_csv(rows, path)
+    return path
+
+
+def csv_export(spark: SparkSession, landed: str) -> DataFrame:
+    """Export all raw team logs as gzip CSV, returned as read back by header."""
+    wh = Warehouse.fresh(spark, "csv-export")
+    path = _export_team_logs(spark, landed, wh)
+    return csv_transfer.read_csv_by_header(spark, path, RAW_TEAM_GAME_LOGS)
+
+
+def csv_bulk_load(spark: SparkSession, landed: str) -> DataFrame:
+    """Export team logs, then bulk-load the files into RAW_TEAM_GAME_LOGS."""
+    wh = Warehouse.fresh(spark, "csv-bulk-load")
+    path = _export_team_logs(spark, landed, wh)
+    loaded = csv_transfer.bulk_load_csv(spark, path, RAW_TEAM_GAME_LOGS)
+    return wh.replace(RAW_TEAM_GAME_LOGS.name, loaded)
+
+
+def replace_table(spark: SparkSession, landed: str) -> DataFrame:
+    """Replace RAW_TEAM_GAME_LOGS with every landed team row; rows loaded."""
+    wh = Warehouse.fresh(spark, "replace-table")
+    rows = loading.ingest_team_game_logs(_team_logs(spark, landed), season=None)
+    return loading.replace_table(wh, RAW_TEAM_GAME_LOGS.name, rows, RAW_TEAM_GAME_LOGS)
+
+
+def load_season(spark: SparkSession, landed: str, season: str = loading.DEFAULT_SEASON) -> DataFrame:
+    """Load one season into the three raw tables; rows now in each."""
+    wh = Warehouse.fresh(spark, "load-season")
+    return loading.load_season(wh, read_landed(spark, landed, "teams"), _team_logs(spark, landed),
+                               _player_logs(spark, landed), season)
+
+
+def _landed_targets(spark: SparkSession, landed: str):
+    return [
+        (RAW_TEAMS, read_landed(spark, landed, "teams")),
+        (RAW_TEAM_GAME_LOGS, _team_logs(spark, landed)),
+        (RAW_PLAYER_GAME_LOGS, _player_logs(spark, landed)),
+        (EMBEDDINGS, read_landed(spark, landed, "entity_vectors")),
+    ]
+
+
+def _union(frames):
+    out = None
+    for f in frames:
+        out = f if out is None else out.unionByName(f)
+    return out
+
+
+def enforce_schema(spark: SparkSession, landed: str) -> DataFrame:
+    """Schema report of every landed table against its declared raw table."""
+    return _union(quality.schema_report(df, spec) for spec, df in _landed_targets(spark, landed))
+
+
+def primary_key_checks(spark: SparkSession, landed: str) -> DataFrame:
+    """Every declared key value held by more than one landed row."""
+    return _union(quality.duplicate_keys(df, spec.key, spec.name)
+                  for spec, df in _landed_targets(spark, landed))
+
+
+def raw_quality_report(spark: SparkSession, landed: str) -> DataFrame:
+    """Rows, distinct rows, repeated and conflicting keys and bad rows per table."""
+    parts = []
+    for spec, df in _landed_targets(spark, landed):
+        repeats = quality.repeat_summary(df, spec.key, spec.name)
+        schema = quality.schema_report(df, spec).select("table_name", "bad_rows")
+        parts.append(repeats.join(schema, "table_name"))
+    return _union(parts).select("table_name", "rows", "distinct_rows", "repeated_keys",
+                                "conflicting_keys", "bad_rows")
