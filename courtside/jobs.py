@@ -9,14 +9,16 @@ shared root (see ``courtside.config``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions import box_score
 from courtside.functions.rounding import rounded_quotient
 from courtside.operators.ordering import number_rows
-from courtside.operators import quality
-from courtside.plans import loading, marts, staging
+from courtside.operators import quality, upsert
+from courtside.plans import incremental, loading, marts, staging
 from courtside.schemas import (
     EMBEDDINGS, PLAYER_MART_KEY, RAW_PLAYER_GAME_LOGS, RAW_TEAM_GAME_LOGS, RAW_TEAMS, TEAM_MART_KEY)
 from courtside.sources import csv_transfer
@@ -325,3 +327,61 @@ def raw_quality_report(spark: SparkSession, landed: str) -> DataFrame:
         parts.append(repeats.join(schema, "table_name"))
     return _union(parts).select("table_name", "rows", "distinct_rows", "repeated_keys",
                                 "conflicting_keys", "bad_rows")
+
+
+# -- incremental staging ---------------------------------------------------------
+
+DEFAULT_CUT = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _landed_before(df: DataFrame, cut: dt.datetime) -> F.Column:
+    micros = int(cut.timestamp() * 1_000_000)
+    return F.unix_micros(F.col("EXTRACTED_AT")) < F.lit(micros)
+
+
+def high_watermark_filter(spark: SparkSession, landed: str, cut: dt.datetime = DEFAULT_CUT,
+                          lookback_days: int = 0) -> DataFrame:
+    """Team rows landed from ``cut`` on, dated after what was staged before it."""
+    logs = _team_logs(spark, landed)
+    before = _landed_before(logs, cut)
+    target = staging.full_refresh_team_logs(logs.filter(before))
+    incoming = staging.stage_team_game_logs(logs.filter(~before))
+    return upsert.high_watermark_filter(incoming, upsert.watermark(target), lookback_days=lookback_days)
+
+
+def merge_upsert(spark: SparkSession, landed: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Upsert team rows landed from ``cut`` on into staging built from earlier rows."""
+    wh = Warehouse.fresh(spark, "merge-upsert")
+    logs = _team_logs(spark, landed)
+    before = _landed_before(logs, cut)
+    target = wh.replace(incremental.TEAM.name, staging.full_refresh_team_logs(logs.filter(before)))
+    source = staging.full_refresh_team_logs(logs.filter(~before))
+    merged = upsert.merge_upsert(target, source, incremental.TEAM.key)
+    return wh.replace(incremental.TEAM.name, merged)
+
+
+def incremental_team_logs(spark: SparkSession, landed: str) -> DataFrame:
+    """Team staging after every landed night, run in date order."""
+    wh = Warehouse.fresh(spark, "incremental-team")
+    return wh.replace(incremental.TEAM.name, incremental.catch_up(_team_logs(spark, landed), incremental.TEAM))
+
+
+def incremental_player_logs(spark: SparkSession, landed: str) -> DataFrame:
+    """Player staging after every landed night, run in date order."""
+    wh = Warehouse.fresh(spark, "incremental-player")
+    return wh.replace(incremental.PLAYER.name,
+                      incremental.catch_up(_player_logs(spark, landed), incremental.PLAYER))
+
+
+def refresh_marts(spark: SparkSession, landed: str) -> DataFrame:
+    """Incremental staging of both logs, then both marts, published together."""
+    wh = Warehouse.fresh(spark, "refresh-marts")
+    return incremental.refresh_marts(wh, _team_logs(spark, landed), _player_logs(spark, landed))
+
+
+def not_null_checks(spark: SparkSession, landed: str) -> DataFrame:
+    """The five declared not-null tests on incrementally built staging."""
+    team = incremental.catch_up(_team_logs(spark, landed), incremental.TEAM)
+    player = incremental.catch_up(_player_logs(spark, landed), incremental.PLAYER)
+    return quality.not_null_counts(team, "stg_team_game_logs", ["game_id", "team_id", "is_win"]) \
+        .unionByName(quality.not_null_counts(player, "stg_player_game_logs", ["game_id", "player_id"]))

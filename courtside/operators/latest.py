@@ -23,8 +23,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
     """
     keys = list(keys)
     values = [c for c in df.columns if c not in keys]
-    stamp = F.unix_micros(F.col(order_col)) if dict(df.dtypes)[order_col].startswith("timestamp") \
-        else F.col(order_col).cast("long")
+    kind = dict(df.dtypes)[order_col]
+    if kind.startswith("timestamp"):
+        stamp = F.unix_micros(F.col(order_col).cast("timestamp"))
+    elif kind == "date":
+        stamp = F.unix_date(F.col(order_col)).cast("long")
+    else:
+        stamp = F.col(order_col).cast("long")
     row = F.struct(*[F.col(c) for c in values])
     best = df.groupBy(*keys).agg(
         F.max(F.struct(stamp.alias("t"), row.alias("r"))).alias("_hi"),

@@ -84,25 +84,23 @@ class Warehouse:
         return tags
 
     # -- writing -------------------------------------------------------------
-    def publish(self, tables: Mapping[str, DataFrame], tag: str = "") -> dict[str, str]:
-        """Write every table into one new snapshot; commit only if all succeed."""
+    def transaction(self, tag: str = "") -> "Snapshot":
+        """A new snapshot: write tables into it, committed when the block ends.
+
+        ``with warehouse.transaction() as tx: tx.write(name, df)``; an error
+        inside the block leaves the snapshot uncommitted and removes it.
+        """
         snap = f"{SNAPSHOT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         if tag:
             snap += f"-{tag}"
-        base = f"{self.root}/snapshots/{snap}"
-        paths = {}
-        try:
+        return Snapshot(self, f"{self.root}/snapshots/{snap}")
+
+    def publish(self, tables: Mapping[str, DataFrame], tag: str = "") -> dict[str, str]:
+        """Write every table into one new snapshot; commit only if all succeed."""
+        with self.transaction(tag) as tx:
             for name, df in tables.items():
-                path = f"{base}/{name}"
-                df.write.mode("errorifexists").parquet(path)
-                paths[name] = path
-            self._fs(base).create(self._path(f"{base}/{COMMIT_MARKER}"), False).close()
-        except Exception:
-            # The snapshot folder was made by this call and never committed.
-            if self._exists(base):
-                self._fs(base).delete(self._path(base), True)
-            raise
-        return paths
+                tx.write(name, df)
+        return dict(tx.paths)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Publish one table and return its new contents, read back."""
@@ -116,3 +114,32 @@ class Warehouse:
         empty = self.spark.createDataFrame([], spec.struct())
         self.publish({spec.name: empty})
         return True
+
+
+class Snapshot:
+    """An uncommitted snapshot being written (see ``Warehouse.transaction``)."""
+
+    def __init__(self, warehouse: Warehouse, base: str):
+        self.warehouse = warehouse
+        self.base = base
+        self.paths: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table into the snapshot and return it, read back."""
+        path = f"{self.base}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        self.paths[name] = path
+        return self.warehouse.spark.read.parquet(path)
+
+    def __enter__(self) -> "Snapshot":
+        return self
+
+    def __exit__(self, exc_type, exc, tb) -> bool:
+        wh = self.warehouse
+        if exc_type is None:
+            wh._fs(self.base).mkdirs(wh._path(self.base))
+            wh._fs(self.base).create(wh._path(f"{self.base}/{COMMIT_MARKER}"), False).close()
+        elif wh._exists(self.base):
+            # Made by this snapshot and never committed.
+            wh._fs(self.base).delete(wh._path(self.base), True)
+        return False
