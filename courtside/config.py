@@ -68,3 +68,30 @@ def warehouse_root(spark: SparkSession) -> str:
     if explicit:
         return explicit.rstrip("/")
     return ensure_checkpoint_dir(spark).rstrip("/") + "/courtside-warehouse"
+
+
+_SHIPPED_CONF = "courtside.code.shipped"
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Python-backed stages (model calls, block scoring) unpickle functions of
+    this package on the executors.  The package is zipped once per session
+    and distributed with ``addPyFile``, as ``--py-files`` would.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import os
+    import zipfile
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="courtside-code-")
+    archive = os.path.join(folder, "courtside.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")

@@ -14,13 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions import box_score
+from courtside.functions import box_score, text, vectors
+from courtside.models import embedding
 from courtside.functions.rounding import rounded_quotient
 from courtside.operators.ordering import number_rows
 from courtside.operators import quality, upsert
-from courtside.plans import incremental, loading, marts, staging
+from courtside.plans import entities, incremental, loading, marts, staging
 from courtside.schemas import (
-    EMBEDDINGS, PLAYER_MART_KEY, RAW_PLAYER_GAME_LOGS, RAW_TEAM_GAME_LOGS, RAW_TEAMS, TEAM_MART_KEY)
+    DEFAULT_VECTOR_SIZE, EMBEDDINGS, PLAYER_MART_KEY, RAW_PLAYER_GAME_LOGS, RAW_TEAM_GAME_LOGS, RAW_TEAMS, TEAM_MART_KEY)
 from courtside.sources import csv_transfer
 from courtside.sources import landed as landed_io
 from courtside.sources.landed import read_landed
@@ -385,3 +386,147 @@ def not_null_checks(spark: SparkSession, landed: str) -> DataFrame:
     player = incremental.catch_up(_player_logs(spark, landed), incremental.PLAYER)
     return quality.not_null_counts(team, "stg_team_game_logs", ["game_id", "team_id", "is_win"]) \
         .unionByName(quality.not_null_counts(player, "stg_player_game_logs", ["game_id", "player_id"]))
+
+
+# -- summaries and embeddings ------------------------------------------------------
+
+def _marts(spark: SparkSession, landed: str):
+    return (marts.team_season_stats(_team_staging(spark, landed)),
+            marts.player_season_stats(_player_staging(spark, landed)))
+
+
+def _stored(spark: SparkSession, landed: str) -> DataFrame:
+    return entities.stored_vectors(read_landed(spark, landed, "entity_vectors"))
+
+
+def format_stats(spark: SparkSession, landed: str) -> DataFrame:
+    """Rates and margins of every team season rendered as text."""
+    team_mart = marts.team_season_stats(_team_staging(spark, landed))
+    return team_mart.select(
+        *TEAM_MART_KEY,
+        text.percent_text(F.col("win_pct")).alias("win_pct_text"),
+        text.percent_text(F.col("home_win_pct")).alias("home_win_pct_text"),
+        text.percent_text(F.col("away_win_pct")).alias("away_win_pct_text"),
+        text.signed_text(F.col("avg_plus_minus")).alias("avg_plus_minus_text"))
+
+
+def team_summary(spark: SparkSession, landed: str) -> DataFrame:
+    """One descriptive sentence per team season."""
+    return entities.team_summaries(marts.team_season_stats(_team_staging(spark, landed)))
+
+
+def player_summary(spark: SparkSession, landed: str) -> DataFrame:
+    """One descriptive sentence per player and team."""
+    return entities.player_summaries(marts.player_season_stats(_player_staging(spark, landed)))
+
+
+def entity_candidates(spark: SparkSession, landed: str) -> DataFrame:
+    """Team-season and player-team rows with their summaries."""
+    return entities.entity_candidates(*_marts(spark, landed))
+
+
+def detect_changes(spark: SparkSession, landed: str) -> DataFrame:
+    """Candidates that are new or whose summary changed."""
+    return entities.detect_changes(entities.entity_candidates(*_marts(spark, landed)),
+                                   _stored(spark, landed))
+
+
+def _cache(spark: SparkSession, landed: str) -> DataFrame:
+    return entities.normalize_cache(read_landed(spark, landed, "summary_cache"))
+
+
+def embedding_cache_lookup(spark: SparkSession, landed: str,
+                           model_id: str = embedding.DEFAULT_MODEL) -> DataFrame:
+    """Changed summaries split into cache hits (with vectors) and misses."""
+    changes = detect_changes(spark, landed)
+    return entities.cache_lookup(changes, _cache(spark, landed), model_id).select(
+        *entities.ENTITY_KEY, "summary", "cached", "embedding")
+
+
+def embed_texts(spark: SparkSession, landed: str) -> DataFrame:
+    """Every question with text embedded by the stand-in model."""
+    embedder = embedding.HashingEmbedder()
+    asked = read_landed(spark, landed, "questions").filter(F.col("QUESTION").isNotNull())
+    vectors = embedding.embed_texts(asked, "QUESTION", embedder)
+    return asked.join(vectors, asked["QUESTION"] == vectors["text"]).select(
+        F.col("QUESTION_ID").alias("question_id"), F.lit(embedder.model_id).alias("model_id"),
+        F.col("embedding"))
+
+
+def embedding_cache_update(spark: SparkSession, landed: str,
+                           model_id: str = embedding.DEFAULT_MODEL) -> DataFrame:
+    """The cache after embedding every missing changed summary."""
+    wh = Warehouse.fresh(spark, "cache-update")
+    cache = entities.EmbeddingCache(wh, read_landed(spark, landed, "summary_cache"))
+    looked_up = entities.cache_lookup(detect_changes(spark, landed), cache.read(), model_id)
+    entities.fill_cache(cache, looked_up.filter(~F.col("cached")),
+                        embedding.HashingEmbedder(model_id), model_id)
+    return cache.read()
+
+
+def upsert_embeddings(spark: SparkSession, landed: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Embed changed summaries and upsert them into the stored vectors."""
+    wh = Warehouse.fresh(spark, "upsert-embeddings")
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    embedder = embedding.HashingEmbedder(embedding.DEFAULT_MODEL)
+    changes = detect_changes(spark, landed)
+    vectors = embedding.embed_texts(changes, "summary", embedder)
+    source = changes.join(vectors, changes["summary"] == vectors["text"]).select(
+        *entities.ENTITY_KEY, "entity_name", "summary",
+        embedding.vector_size_checked(F.col("embedding"), DEFAULT_VECTOR_SIZE).alias("embedding"),
+        F.lit(run_time).cast("timestamp_ntz").alias("embedded_at"))
+    return wh.replace("embeddings", entities.upsert_vectors(_stored(spark, landed), source))
+
+
+def _refresh(spark: SparkSession, landed: str, wh: Warehouse, **options) -> entities.RefreshResult:
+    cache = entities.EmbeddingCache(wh, read_landed(spark, landed, "summary_cache"))
+    team_mart, player_mart = _marts(spark, landed)
+    return entities.refresh_embeddings(
+        wh, team_mart, player_mart, read_landed(spark, landed, "entity_vectors"), cache,
+        embedding.HashingEmbedder(embedding.DEFAULT_MODEL), **options)
+
+
+def refresh_embeddings(spark: SparkSession, landed: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Summarize, embed what changed, reuse cached vectors, publish the vector table."""
+    return _refresh(spark, landed, Warehouse.fresh(spark, "refresh-embeddings"), run_time=run_time).table
+
+
+def embedding_refresh_stats(spark: SparkSession, landed: str,
+                            model_id: str = embedding.DEFAULT_MODEL) -> DataFrame:
+    """Counts of a refresh: total, changed, unchanged, cached and fresh."""
+    candidates = entities.entity_candidates(*_marts(spark, landed))
+    changes = entities.detect_changes(candidates, _stored(spark, landed))
+    return entities.refresh_stats(candidates, entities.cache_lookup(changes, _cache(spark, landed), model_id))
+
+
+class _Stop(Exception):
+    pass
+
+
+def resume_embedding_refresh(spark: SparkSession, landed: str, run_time: dt.datetime | None = None,
+                             chunks: int = 4) -> DataFrame:
+    """Stop a refresh after its first saved cache chunk, then run it again to the end."""
+    wh = Warehouse.fresh(spark, "resume-embeddings")
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+    def stop(chunk: int) -> None:
+        raise _Stop(f"stopped after chunk {chunk}")
+
+    try:
+        _refresh(spark, landed, wh, run_time=run_time, chunks=chunks, on_chunk_saved=stop)
+    except _Stop:
+        pass
+    return _refresh(spark, landed, wh, run_time=run_time, chunks=chunks).table
+
+
+def cosine_similarity(spark: SparkSession, landed: str) -> DataFrame:
+    """Cosine of each cached vector with each stored vector of the same text."""
+    cache = _cache(spark, landed).select(
+        "model_id", "summary", "cached_at", F.col("embedding").alias("a"))
+    stored = _stored(spark, landed).select(
+        "entity_type", "entity_id", "summary", "embedded_at", F.col("embedding").alias("b"))
+    cache = cache.withColumn("na", vectors.norm(F.col("a")))
+    stored = stored.withColumn("nb", vectors.norm(F.col("b")))
+    pairs = cache.join(stored, "summary")
+    return pairs.select("model_id", "entity_type", "entity_id", "cached_at", "embedded_at",
+                        vectors.cosine(F.col("a"), F.col("b"), F.col("na"), F.col("nb")).alias("cosine"))
