@@ -19,7 +19,7 @@ from courtside.models import embedding
 from courtside.functions.rounding import rounded_quotient
 from courtside.operators.ordering import number_rows
 from courtside.operators import quality, upsert
-from courtside.plans import entities, incremental, loading, marts, staging
+from courtside.plans import answering, entities, incremental, loading, marts, staging
 from courtside.schemas import (
     DEFAULT_VECTOR_SIZE, EMBEDDINGS, PLAYER_MART_KEY, RAW_PLAYER_GAME_LOGS, RAW_TEAM_GAME_LOGS, RAW_TEAMS, TEAM_MART_KEY)
 from courtside.sources import csv_transfer
@@ -530,3 +530,43 @@ def cosine_similarity(spark: SparkSession, landed: str) -> DataFrame:
     pairs = cache.join(stored, "summary")
     return pairs.select("model_id", "entity_type", "entity_id", "cached_at", "embedded_at",
                         vectors.cosine(F.col("a"), F.col("b"), F.col("na"), F.col("nb")).alias("cosine"))
+
+
+# -- retrieval and answers ------------------------------------------------------------
+
+def _questions(spark: SparkSession, landed: str) -> DataFrame:
+    return answering.question_table(read_landed(spark, landed, "questions"))
+
+
+def _vectors(spark: SparkSession, landed: str) -> DataFrame:
+    return answering.stored_table(read_landed(spark, landed, "entity_vectors"))
+
+
+def similarity_top_k(spark: SparkSession, landed: str) -> DataFrame:
+    """Each question's k closest stored entity rows by cosine."""
+    return answering.similarity_top_k(_questions(spark, landed), _vectors(spark, landed))
+
+
+def assemble_context(spark: SparkSession, landed: str) -> DataFrame:
+    """Each question's retrieved summaries joined into one context text."""
+    asked = _questions(spark, landed)
+    hits = answering.similarity_top_k(asked, _vectors(spark, landed))
+    return answering.assemble_context(asked, hits).select("question_id", "context")
+
+
+def build_prompts(spark: SparkSession, landed: str) -> DataFrame:
+    """The analyst prompt of every question with hits."""
+    asked = _questions(spark, landed)
+    hits = answering.similarity_top_k(asked, _vectors(spark, landed))
+    return answering.build_prompts(asked, answering.assemble_context(asked, hits))
+
+
+def generate_answers(spark: SparkSession, landed: str) -> DataFrame:
+    """One answer per question: the model's reply, or the notice without hits."""
+    return answer_questions(spark, landed).select("question_id", "answer")
+
+
+def answer_questions(spark: SparkSession, landed: str) -> DataFrame:
+    """Retrieve, prompt and answer every question."""
+    return answering.answer_questions(read_landed(spark, landed, "questions"),
+                                      read_landed(spark, landed, "entity_vectors"))
