@@ -570,3 +570,41 @@ def answer_questions(spark: SparkSession, landed: str) -> DataFrame:
     """Retrieve, prompt and answer every question."""
     return answering.answer_questions(read_landed(spark, landed, "questions"),
                                       read_landed(spark, landed, "entity_vectors"))
+
+
+def approx_similarity_top_k(spark: SparkSession, landed: str) -> DataFrame:
+    """Near-best k stored rows per question, probing the nearest clusters only."""
+    return answering.approx_similarity_top_k(_questions(spark, landed), _vectors(spark, landed))
+
+
+# -- streaming ------------------------------------------------------------------------
+
+def _stream_upserts(spark: SparkSession, landed: str, table: str, family) -> DataFrame:
+    from courtside.streaming import log_upserts
+    wh = Warehouse.fresh(spark, f"stream-{family.name}")
+    query = log_upserts.stream_upserts(spark, landed_io.landed_path(landed, table), family, wh,
+                                       f"{wh.root}/_checkpoints/{family.name}")
+    query.awaitTermination()
+    return log_upserts.staged_rows(wh, family)
+
+
+def stream_team_log_upserts(spark: SparkSession, landed: str) -> DataFrame:
+    """Team rows applied to staging as a stream; staging once caught up."""
+    return _stream_upserts(spark, landed, "team_game_logs", incremental.TEAM)
+
+
+def stream_player_log_upserts(spark: SparkSession, landed: str) -> DataFrame:
+    """Player rows applied to staging as a stream; staging once caught up."""
+    return _stream_upserts(spark, landed, "player_game_logs", incremental.PLAYER)
+
+
+def stream_question_retrieval(spark: SparkSession, landed: str) -> DataFrame:
+    """Top-k hits of questions retrieved as they stream in."""
+    from courtside.streaming import question_retrieval
+    wh = Warehouse.fresh(spark, "stream-questions")
+    output = f"{wh.root}/retrieved"
+    query = question_retrieval.stream_retrieval(
+        spark, landed_io.landed_path(landed, "questions"), read_landed(spark, landed, "entity_vectors"),
+        output, f"{wh.root}/_checkpoints/questions")
+    query.awaitTermination()
+    return question_retrieval.retrieved(spark, output)

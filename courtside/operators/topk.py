@@ -156,3 +156,69 @@ def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
         F.col("similarity").desc(), *[F.col(c).asc_nulls_first() for c in order])
     ranked = scored.drop("_pos").join(ks, query_id).withColumn("rank", F.row_number().over(w).cast("long"))
     return ranked.filter(F.col("rank") <= F.col("_k")).select(query_id, "rank", *keep, "similarity")
+
+
+def approx_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, query_vec: str, k: str,
+                 vector: str, keep: Sequence[str], order: Sequence[str], clusters: int | None = None,
+                 probes: int | None = None, seed: int = 7,
+                 query_block_rows: int = QUERY_BLOCK_ROWS,
+                 stored_block_rows: int = STORED_BLOCK_ROWS) -> DataFrame:
+    """Inverted-file retrieval: score each question only against the stored
+    rows of its ``probes`` nearest k-means clusters (cosine distance).
+
+    Clusters larger than a block are split into sub-blocks; every returned
+    similarity is exact, only rows in unprobed clusters can be missed.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = questions.sparkSession
+    ship_code(spark)
+    live = stored.filter(F.col(vector).isNotNull() & (norm(F.col(vector)) > 0))
+    n = live.count()
+    c = clusters or max(1, int(round(math.sqrt(n))))
+    if c <= 1 or n == 0:
+        return top_k_cosine(questions, stored, query_id=query_id, query_vec=query_vec, k=k,
+                            vector=vector, keep=keep, order=order,
+                            query_block_rows=query_block_rows, stored_block_rows=stored_block_rows)
+    p = min(c, probes or max(2, math.ceil(c / 4)))
+    model = KMeans(k=c, seed=seed, distanceMeasure="cosine", featuresCol="_features",
+                   predictionCol="_cluster", maxIter=20).fit(
+        live.select(array_to_vector(F.col(vector)).alias("_features")))
+    # One centre per cluster: a bounded table, shipped with the probe function.
+    centers = np.vstack(model.clusterCenters())
+    centers = centers / np.linalg.norm(centers, axis=1, keepdims=True)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def nearest(vectors: pd.Series) -> pd.Series:
+        out = []
+        for v in vectors:
+            sims = centers @ np.asarray(v, dtype=np.float64)
+            out.append(np.argsort(-sims, kind="stable")[:p].astype(np.int32).tolist())
+        return pd.Series(out)
+
+    assigned = model.transform(live.withColumn("_features", array_to_vector(F.col(vector)))) \
+        .drop("_features")
+    sizes = {r["_cluster"]: r["count"] for r in assigned.groupBy("_cluster").count().collect()}
+    subs = {cl: max(1, math.ceil(cnt / stored_block_rows)) for cl, cnt in sizes.items()}
+    widest = max(subs.values())
+    sub_map = F.create_map(*[x for cl, s in subs.items() for x in (F.lit(cl), F.lit(s))])
+    n_q = questions.filter(F.col(query_vec).isNotNull()).count()
+    qb = max(1, math.ceil(n_q / query_block_rows))
+
+    def stored_blocks(s: DataFrame) -> DataFrame:
+        withc = model.transform(s.withColumn("_features", array_to_vector(F.col("_vec")))).drop("_features")
+        return withc.withColumn(
+            "_sb", F.col("_cluster") * widest + F.pmod(F.col("_spread"), F.element_at(sub_map, F.col("_cluster")))
+        ).drop("_cluster").withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+
+    def question_blocks(q: DataFrame) -> DataFrame:
+        probed = q.withColumn("_cluster", F.explode(nearest(F.col("_qvec"))))
+        probed = probed.withColumn("_sub", F.explode(F.sequence(
+            F.lit(0), F.coalesce(F.element_at(sub_map, F.col("_cluster")), F.lit(1)) - 1)))
+        return probed.withColumn("_sb", F.col("_cluster") * widest + F.col("_sub")) \
+            .drop("_cluster", "_sub").withColumn("_qb", F.pmod(F.xxhash64(F.col(query_id)), F.lit(qb)))
+
+    return top_k_cosine(questions, stored, query_id=query_id, query_vec=query_vec, k=k, vector=vector,
+                        keep=keep, order=order, stored_blocks=stored_blocks,
+                        question_blocks=question_blocks)

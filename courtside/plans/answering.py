@@ -154,3 +154,10 @@ def answer_questions(questions: DataFrame, stored: DataFrame, embedder=None, ans
     return out.select("question_id", "hit_count", "prompt",
                       F.when(F.col("prompt").isNull(), F.lit(NO_HITS_NOTICE))
                       .otherwise(F.col("answer")).alias("answer"))
+
+
+def approx_similarity_top_k(questions: DataFrame, stored: DataFrame, **options) -> DataFrame:
+    """Like ``similarity_top_k``, probing only the nearest clusters of stored rows."""
+    from courtside.operators.topk import approx_top_k
+    return approx_top_k(questions, stored, query_id="question_id", query_vec="question_vector",
+                        k="k", vector="embedding", keep=HIT_COLUMNS, order=TIE_ORDER, **options)
