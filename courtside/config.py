@@ -95,3 +95,13 @@ def ship_code(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, "true")
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the checkpoint directory and cut its lineage.
+
+    Used where a result feeds several actions, or holds paid model output
+    that must not be recomputed if a task is retried.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -167,7 +167,9 @@ def approx_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
     rows of its ``probes`` nearest k-means clusters (cosine distance).
 
     Clusters larger than a block are split into sub-blocks; every returned
-    similarity is exact, only rows in unprobed clusters can be missed.
+    similarity is exact, only rows in unprobed clusters can be missed.  A
+    stored table that fits in one block is scored exactly instead, which is
+    cheaper than clustering it (unless ``clusters`` is given).
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -177,7 +179,7 @@ def approx_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
     live = stored.filter(F.col(vector).isNotNull() & (norm(F.col(vector)) > 0))
     n = live.count()
     c = clusters or max(1, int(round(math.sqrt(n))))
-    if c <= 1 or n == 0:
+    if c <= 1 or n == 0 or (clusters is None and n <= stored_block_rows):
         return top_k_cosine(questions, stored, query_id=query_id, query_vec=query_vec, k=k,
                             vector=vector, keep=keep, order=order,
                             query_block_rows=query_block_rows, stored_block_rows=stored_block_rows)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.config import ship_code
+from courtside.config import checkpointed, ship_code
 from courtside.models.calls import call_with_retry
 from courtside.models.embedding import HashingEmbedder, embed_texts
 from courtside.operators.topk import top_k_cosine
@@ -144,7 +144,8 @@ def generate_answers(prompts: DataFrame, answerer=None, max_tokens: int = MAX_AN
 def answer_questions(questions: DataFrame, stored: DataFrame, embedder=None, answerer=None,
                      template: str = DEFAULT_TEMPLATE, **block_options) -> DataFrame:
     """(question_id, hit_count, prompt, answer) for every question."""
-    asked = embed_missing_questions(question_table(questions), embedder)
+    # Checkpointed so question vectors from a paid model are computed once.
+    asked = checkpointed(embed_missing_questions(question_table(questions), embedder))
     hits = similarity_top_k(asked, stored_table(stored), **block_options)
     contexts = assemble_context(asked, hits)
     prompts = build_prompts(asked, contexts, template)

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.config import checkpointed
 from courtside.functions.text import MISSING, player_summary, team_summary
 from courtside.models.embedding import DEFAULT_MODEL, embed_texts, vector_size_checked
 from courtside.schemas import DEFAULT_VECTOR_SIZE
@@ -78,17 +79,22 @@ def stored_vectors(stored: DataFrame | None) -> DataFrame | None:
         F.col(cols["embedded_at"]).cast("timestamp_ntz").alias("embedded_at"))
 
 
-def detect_changes(candidates: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Reduced candidates that are new or whose summary differs from every stored one."""
-    reduced = reduce_candidates(candidates)
+def classify(reduced: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Reduced candidates with ``status``: 'unchanged', 'changed' or 'new'."""
     if stored is None:
         return reduced.withColumn("status", F.lit("new"))
-    texts = stored.select("entity_type", "entity_id", "summary").distinct()
-    changed = reduced.join(texts, ["entity_type", "entity_id", "summary"], "left_anti")
+    texts = stored.select("entity_type", "entity_id", "summary").distinct().withColumn("_same", F.lit(True))
     known = stored.select("entity_type", "entity_id").distinct().withColumn("_known", F.lit(True))
-    flagged = changed.join(known, ["entity_type", "entity_id"], "left")
-    return flagged.withColumn("status", F.when(F.col("_known"), F.lit("changed")).otherwise(F.lit("new"))) \
-        .drop("_known")
+    flagged = reduced.join(texts, ["entity_type", "entity_id", "summary"], "left") \
+        .join(known, ["entity_type", "entity_id"], "left")
+    status = (F.when(F.col("_same"), F.lit("unchanged")).when(F.col("_known"), F.lit("changed"))
+              .otherwise(F.lit("new")))
+    return flagged.withColumn("status", status).drop("_same", "_known")
+
+
+def detect_changes(candidates: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Reduced candidates that are new or whose summary differs from every stored one."""
+    return classify(reduce_candidates(candidates), stored).filter(F.col("status") != "unchanged")
 
 
 def normalize_cache(cache: DataFrame) -> DataFrame:
@@ -195,9 +201,9 @@ def upsert_vectors(target: DataFrame, source: DataFrame) -> DataFrame:
     return source.unionByName(no_variant).unionByName(with_variant)
 
 
-def refresh_stats(candidates: DataFrame, looked_up: DataFrame) -> DataFrame:
+def refresh_stats(candidates: DataFrame, looked_up: DataFrame, reduced: bool = False) -> DataFrame:
     """total, changed, unchanged, cached, fresh: one row of counts."""
-    rows = reduce_candidates(candidates).select(
+    rows = (candidates if reduced else reduce_candidates(candidates)).select(
         F.lit(True).alias("_candidate"), F.lit(False).alias("_changed"), F.lit(False).alias("_cached"))
     rows = rows.unionByName(looked_up.select(
         F.lit(False).alias("_candidate"), F.lit(True).alias("_changed"), F.col("cached").alias("_cached")))
@@ -218,7 +224,9 @@ def refresh_embeddings(warehouse: Warehouse, team_mart: DataFrame, player_mart:
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stored = stored_vectors(stored)
     candidates = entity_candidates(team_mart, player_mart)
-    changes = detect_changes(candidates, stored)
+    classified = checkpointed(classify(reduce_candidates(candidates), stored))
+    reduced = classified.drop("status")
+    changes = classified.filter(F.col("status") != "unchanged")
     looked_up = cache_lookup(changes, cache.read(), model_id)
     changed = looked_up.count()
     if changed:
@@ -230,7 +238,6 @@ def refresh_embeddings(warehouse: Warehouse, team_mart: DataFrame, player_mart:
         *ENTITY_KEY, "entity_name", "summary",
         vector_size_checked(F.col("embedding"), vector_size).alias("embedding"),
         F.lit(run_time).cast("timestamp_ntz").alias("embedded_at"))
-    reduced = reduce_candidates(candidates)
     if stored is None:
         unchanged = reduced.limit(0).select(*ENTITY_KEY, "entity_name", "summary",
                                             F.lit(None).cast("array<float>").alias("embedding"),
@@ -247,6 +254,6 @@ def refresh_embeddings(warehouse: Warehouse, team_mart: DataFrame, player_mart:
                                 ["entity_type", "entity_id"], "left_anti").select(*VECTOR_COLUMNS)
     table = fresh.unionByName(unchanged).unionByName(leftovers)
     published = warehouse.replace("embeddings", table)
-    stats = refresh_stats(candidates, looked_up)
+    stats = refresh_stats(reduced, looked_up, reduced=True)
     log.info("refreshed %d changed entities", changed)
     return RefreshResult(published, changed, stats)
