@@ -480,9 +480,9 @@ def upsert_embeddings(spark: SparkSession, landed: str, run_time: dt.datetime |
 
 def _refresh(spark: SparkSession, landed: str, wh: Warehouse, **options) -> entities.RefreshResult:
     cache = entities.EmbeddingCache(wh, read_landed(spark, landed, "summary_cache"))
-    team_mart, player_mart = _marts(spark, landed)
+    candidates = entities.entity_candidates(*_marts(spark, landed))
     return entities.refresh_embeddings(
-        wh, team_mart, player_mart, read_landed(spark, landed, "entity_vectors"), cache,
+        wh, candidates, read_landed(spark, landed, "entity_vectors"), cache,
         embedding.HashingEmbedder(embedding.DEFAULT_MODEL), **options)
 
 

@@ -68,7 +68,21 @@ def best_k(scores: np.ndarray, k: int) -> np.ndarray:
     return chosen[order][:k]
 
 
-def _score_block(query_id: str, keep: Sequence[str], order: Sequence[str]):
+SCREEN_MARGIN = 16
+
+
+def _exact_rows(q: np.ndarray, candidates: np.ndarray, vs: np.ndarray, vn: np.ndarray, qn: float) -> np.ndarray:
+    dots = np.zeros(candidates.shape[0], dtype=np.float64)
+    sub = vs[candidates]
+    for i in range(q.shape[0]):
+        dots += q[i] * sub[:, i]
+    return dots / (qn * vn[candidates])
+
+
+def _score_block(query_id: str, keep: Sequence[str], order: Sequence[str], screen: bool = False):
+    """Block kernel.  With ``screen``, candidates are picked with float32
+    matrix products (k + margin per question) and only they are scored
+    exactly; otherwise every pair is scored exactly."""
     keep = list(keep)
     order = list(order)
 
@@ -87,13 +101,27 @@ def _score_block(query_id: str, keep: Sequence[str], order: Sequence[str]):
             qs = _stack(batch["_qvec"])
             if qs.shape[1] != vs.shape[1]:
                 raise ValueError(f"vectors of different sizes: {qs.shape[1]} and {vs.shape[1]}")
-            sims = sequential_dots(qs, vs) / np.multiply.outer(sequential_norms(qs), vn)
+            qn = sequential_norms(qs)
+            if screen:
+                rough = (qs.astype(np.float32) @ vs.astype(np.float32).T) / np.multiply.outer(
+                    qn.astype(np.float32), vn.astype(np.float32))
+            else:
+                sims = sequential_dots(qs, vs) / np.multiply.outer(qn, vn)
             for row, (qid, k) in enumerate(zip(batch[query_id], batch["_k"])):
-                idx = best_k(sims[row], int(k))
+                if screen:
+                    pool = best_k(rough[row], int(k) + SCREEN_MARGIN)
+                    exact = _exact_rows(qs[row], pool, vs, vn, qn[row])
+                    scores = np.full(vs.shape[0], -np.inf)
+                    scores[pool] = exact
+                    idx = best_k(scores, min(int(k), len(pool)))
+                    values = scores[idx]
+                else:
+                    idx = best_k(sims[row], int(k))
+                    values = sims[row, idx]
                 part = stored.loc[idx, keep].copy()
                 part.insert(0, "_pos", np.arange(1, len(idx) + 1))
                 part.insert(0, query_id, qid)
-                part["similarity"] = sims[row, idx]
+                part["similarity"] = values
                 out.append(part)
         return pd.concat(out, ignore_index=True) if out else empty
 
@@ -105,7 +133,7 @@ def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
                  query_block_rows: int = QUERY_BLOCK_ROWS,
                  stored_block_rows: int = STORED_BLOCK_ROWS,
                  stored_blocks: DataFrame | None = None,
-                 question_blocks: DataFrame | None = None) -> DataFrame:
+                 question_blocks: DataFrame | None = None, screen: bool = False) -> DataFrame:
     """Rows (query_id, rank, *keep, similarity): each question's k best stored rows.
 
     Questions or stored rows with a zero-length vector are left out.  The
@@ -148,7 +176,7 @@ def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
         + [T.StructField("similarity", T.DoubleType())])
     scored = (q_blocks.groupBy("_qb", "_sb")
               .cogroup(s_blocks.drop("_spread").groupBy("_qb", "_sb"))
-              .applyInPandas(_score_block(query_id, carry, order), out_schema))
+              .applyInPandas(_score_block(query_id, carry, order, screen), out_schema))
     if single_block:
         return scored.withColumnRenamed("_pos", "rank").select(query_id, "rank", *keep, "similarity")
     ks = q.select(query_id, "_k")
@@ -163,14 +191,19 @@ def approx_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
                  probes: int | None = None, seed: int = 7,
                  query_block_rows: int = QUERY_BLOCK_ROWS,
                  stored_block_rows: int = STORED_BLOCK_ROWS) -> DataFrame:
-    """Inverted-file retrieval: score each question only against the stored
-    rows of its ``probes`` nearest k-means clusters (cosine distance).
-
-    Clusters larger than a block are split into sub-blocks; every returned
-    similarity is exact, only rows in unprobed clusters can be missed.  A
-    stored table that fits in one block is scored exactly instead, which is
-    cheaper than clustering it (unless ``clusters`` is given).
+    """Near-best k stored rows per question, every returned similarity exact.
+
+    By default every block is screened with float32 matrix products and only
+    the k + margin best candidates per question are scored exactly, so rows
+    are lost only when float32 rounding reorders scores beyond the margin.
+    With ``clusters``, stored rows are also grouped by k-means (cosine) and a
+    question visits only the blocks of its ``probes`` nearest clusters, which
+    trades recall for work on very large tables.
     """
+    if clusters is None:
+        return top_k_cosine(questions, stored, query_id=query_id, query_vec=query_vec, k=k,
+                            vector=vector, keep=keep, order=order, query_block_rows=query_block_rows,
+                            stored_block_rows=stored_block_rows, screen=True)
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
@@ -178,11 +211,11 @@ def approx_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
     ship_code(spark)
     live = stored.filter(F.col(vector).isNotNull() & (norm(F.col(vector)) > 0))
     n = live.count()
-    c = clusters or max(1, int(round(math.sqrt(n))))
-    if c <= 1 or n == 0 or (clusters is None and n <= stored_block_rows):
+    c = clusters
+    if c <= 1 or n == 0:
         return top_k_cosine(questions, stored, query_id=query_id, query_vec=query_vec, k=k,
-                            vector=vector, keep=keep, order=order,
-                            query_block_rows=query_block_rows, stored_block_rows=stored_block_rows)
+                            vector=vector, keep=keep, order=order, query_block_rows=query_block_rows,
+                            stored_block_rows=stored_block_rows, screen=True)
     p = min(c, probes or max(2, math.ceil(c / 4)))
     model = KMeans(k=c, seed=seed, distanceMeasure="cosine", featuresCol="_features",
                    predictionCol="_cluster", maxIter=20).fit(
@@ -223,4 +256,4 @@ def approx_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
 
     return top_k_cosine(questions, stored, query_id=query_id, query_vec=query_vec, k=k, vector=vector,
                         keep=keep, order=order, stored_blocks=stored_blocks,
-                        question_blocks=question_blocks)
+                        question_blocks=question_blocks, screen=True)

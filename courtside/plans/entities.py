@@ -214,16 +214,18 @@ def refresh_stats(candidates: DataFrame, looked_up: DataFrame, reduced: bool = F
         "cached", (F.col("changed") - F.col("cached")).alias("fresh"))
 
 
-def refresh_embeddings(warehouse: Warehouse, team_mart: DataFrame, player_mart: DataFrame,
+def refresh_embeddings(warehouse: Warehouse, candidates: DataFrame,
                        stored: DataFrame | None, cache: EmbeddingCache, embedder,
                        model_id: str = DEFAULT_MODEL, run_time: dt.datetime | None = None,
                        vector_size: int = DEFAULT_VECTOR_SIZE, chunks: int = 1,
                        on_chunk_saved: Callable[[int], None] | None = None,
                        **embed_options) -> RefreshResult:
-    """Refresh the vector table; returns it with the changed count and stats."""
+    """Refresh the vector table from ``entity_candidates`` rows.
+
+    Returns the published table with the changed count and the stats.
+    """
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stored = stored_vectors(stored)
-    candidates = entity_candidates(team_mart, player_mart)
     classified = checkpointed(classify(reduce_candidates(candidates), stored))
     reduced = classified.drop("status")
     changes = classified.filter(F.col("status") != "unchanged")
