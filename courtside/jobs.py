@@ -608,3 +608,23 @@ def stream_question_retrieval(spark: SparkSession, landed: str) -> DataFrame:
         output, f"{wh.root}/_checkpoints/questions")
     query.awaitTermination()
     return question_retrieval.retrieved(spark, output)
+
+
+def nightly_refresh_marts(spark: SparkSession, landed: str) -> DataFrame:
+    """The nightly job on real data: stage every night but the last in one
+    catch-up, then run the last landing night as the nightly job does
+    (watermark, latest landing, upsert, both marts, one atomic publish)."""
+    wh = Warehouse.fresh(spark, "nightly-refresh")
+    team, player = _team_logs(spark, landed), _player_logs(spark, landed)
+    last = team.select(box_score.utc_date(F.col("EXTRACTED_AT")).alias("d")).unionByName(
+        player.select(box_score.utc_date(F.col("EXTRACTED_AT")).alias("d"))).agg(F.max("d")).first()[0]
+
+    def before(df):
+        return df.filter(box_score.utc_date(F.col("EXTRACTED_AT")) < F.lit(last))
+
+    def tonight(df):
+        return df.filter(box_score.utc_date(F.col("EXTRACTED_AT")) == F.lit(last))
+
+    wh.publish({incremental.TEAM.name: incremental.catch_up(before(team), incremental.TEAM),
+                incremental.PLAYER.name: incremental.catch_up(before(player), incremental.PLAYER)})
+    return incremental.refresh_marts_night(wh, tonight(team), tonight(player), tag=f"night{last:%Y%m%d}")

@@ -58,6 +58,7 @@ CASES = [
     ("build_prompts", answering_sql.BUILD_PROMPTS_SQL),
     ("cosine_similarity", answering_sql.COSINE_SIMILARITY_SQL),
     ("stream_team_log_upserts", marts_sql.FULL_REFRESH_TEAM_LOGS_SQL),
+    ("nightly_refresh_marts", incremental_sql.REFRESH_MARTS_SQL),
 ]
 
 
