@@ -64,7 +64,12 @@ def catch_up(landed: DataFrame, family: Staging) -> DataFrame:
     """Staging after running every landed night in date order, from empty."""
     staged = family.stage(landed, keep_landing_time=True).withColumn(NIGHT, utc_date(F.col(LANDED_AT)))
     per_night = latest_per_key(staged, [NIGHT, *family.key], LANDED_AT)
-    nights = per_night.groupBy(NIGHT).agg(F.max("game_date").alias("_night_max"))
+    # Each night's latest game date over its latest landings, from a narrow
+    # hash aggregate (rows tied on the landing time are identical, or the
+    # reduction above fails the job).
+    latest_dates = staged.groupBy(NIGHT, *family.key).agg(
+        F.max_by("game_date", LANDED_AT).alias("_game_date"))
+    nights = latest_dates.groupBy(NIGHT).agg(F.max("_game_date").alias("_night_max"))
     before = Window.orderBy(NIGHT).rowsBetween(Window.unboundedPreceding, -1)
     marks = nights.select(NIGHT, F.max("_night_max").over(before).alias("_mark"))
     kept = per_night.join(F.broadcast(marks), NIGHT).filter(
