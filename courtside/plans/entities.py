@@ -82,14 +82,16 @@ def stored_vectors(stored: DataFrame | None) -> DataFrame | None:
 def classify(reduced: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Reduced candidates with ``status``: 'unchanged', 'changed' or 'new'."""
     if stored is None:
-        return reduced.withColumn("status", F.lit("new"))
+        return reduced.withColumn("status", F.lit("new")).select(
+            *ENTITY_KEY, "entity_name", "summary", "games_played", "status")
     texts = stored.select("entity_type", "entity_id", "summary").distinct().withColumn("_same", F.lit(True))
     known = stored.select("entity_type", "entity_id").distinct().withColumn("_known", F.lit(True))
     flagged = reduced.join(texts, ["entity_type", "entity_id", "summary"], "left") \
         .join(known, ["entity_type", "entity_id"], "left")
     status = (F.when(F.col("_same"), F.lit("unchanged")).when(F.col("_known"), F.lit("changed"))
               .otherwise(F.lit("new")))
-    return flagged.withColumn("status", status).drop("_same", "_known")
+    return flagged.withColumn("status", status).select(
+        *ENTITY_KEY, "entity_name", "summary", "games_played", "status")
 
 
 def detect_changes(candidates: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from courtside import jobs
-from courtside.plans import answering_sql, incremental_sql, loading_sql, marts_sql
+from courtside.plans import answering_sql, entities_sql, incremental_sql, loading_sql, marts_sql
 
 TABLES = ("teams", "team_game_logs", "player_game_logs", "entity_vectors", "summary_cache", "questions")
 
@@ -59,6 +59,13 @@ CASES = [
     ("cosine_similarity", answering_sql.COSINE_SIMILARITY_SQL),
     ("stream_team_log_upserts", marts_sql.FULL_REFRESH_TEAM_LOGS_SQL),
     ("nightly_refresh_marts", incremental_sql.REFRESH_MARTS_SQL),
+    ("team_summary", entities_sql.TEAM_SUMMARY_SQL),
+    ("player_summary", entities_sql.PLAYER_SUMMARY_SQL),
+    ("format_stats", entities_sql.FORMAT_STATS_SQL),
+    ("entity_candidates", entities_sql.ENTITY_CANDIDATES_SQL),
+    ("detect_changes", entities_sql.DETECT_CHANGES_SQL),
+    ("embedding_cache_lookup", entities_sql.EMBEDDING_CACHE_LOOKUP_SQL),
+    ("embedding_refresh_stats", entities_sql.EMBEDDING_REFRESH_STATS_SQL),
 ]
 
 
