@@ -1,9 +1,10 @@
 """Landed log rows applied to staging as a stream.
 
-Each micro-batch is staged, reduced to the latest landing per key, merged
-with the current staging (the later landing of a key wins; identical rows
-count once; different rows landed at the same time fail the batch) and
-published as a new staging snapshot tagged with the batch id.  Progress is
+Each micro-batch is staged and merged with the current staging: for the
+keys the batch holds, the later landing wins (identical rows count once;
+different rows landed at the same time fail the batch); other staged rows
+are carried over.  The result is published as a new staging snapshot
+tagged with the batch id.  Progress is
 kept in the stream checkpoint; a batch replayed after a restart finds its
 tag committed and is skipped, so no row is lost or applied twice.  Readers
 keep reading the previous snapshot while a batch is written.
@@ -26,8 +27,16 @@ def apply_batch(warehouse: Warehouse, family: Staging, batch: DataFrame, batch_i
         return
     staged = family.stage(batch, keep_landing_time=True)
     current = warehouse.read(family.name)
-    rows = staged if current is None else current.unionByName(staged)
-    merged = latest_per_key(rows, family.key, LANDED_AT, family.name)
+    if current is None:
+        merged = latest_per_key(staged, family.key, LANDED_AT, family.name)
+    else:
+        # Only staged rows sharing a key with the batch take part in the
+        # reduction; the rest of staging is carried over untouched.
+        keys = staged.select(*family.key).distinct()
+        touched = current.join(keys, family.key, "left_semi")
+        kept = current.join(keys, family.key, "left_anti")
+        merged = kept.unionByName(latest_per_key(touched.unionByName(staged), family.key, LANDED_AT,
+                                                 family.name))
     warehouse.publish({family.name: merged}, tag=tag)
 
 
