@@ -150,8 +150,9 @@ def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
         .filter(F.col("_qvec").isNotNull() & (norm(F.col("_qvec")) > 0))
     s = stored.select(*keep, *[c for c in order if c not in keep], F.col(vector).alias("_vec")) \
         .filter(F.col("_vec").isNotNull() & (norm(F.col("_vec")) > 0))
-    # Spreads stored rows over blocks.
-    s = s.withColumn("_spread", F.xxhash64(*[F.col(c) for c in order]))
+    # Spreads stored rows over blocks; the row id keeps exact copies of one
+    # row from piling into a single block.
+    s = s.withColumn("_spread", F.xxhash64(*[F.col(c) for c in order], F.monotonically_increasing_id()))
 
     if question_blocks is None or stored_blocks is None:
         n_q = q.count()

@@ -103,3 +103,12 @@ def test_answer_questions_end_to_end(spark, sf001):
             assert r.prompt is None and r.answer == answering.NO_HITS_NOTICE
         else:
             assert r.prompt.startswith("You are a basketball data analyst") and r.answer
+
+
+def test_many_copies_of_one_stored_row_spread_over_blocks(spark):
+    copies = stored(spark, [(7, [1.0, 1.0])] * 300 + [(i, [float(i), 1.0]) for i in range(1, 20)])
+    q = questions(spark, [(1, "q", T0, 3, [1.0, 1.0])])
+    exact = answering.similarity_top_k(q, copies).collect()
+    blocked = answering.similarity_top_k(q, copies, stored_block_rows=50).collect()
+    assert sorted(map(tuple, exact)) == sorted(map(tuple, blocked))
+    assert [h.entity_id for h in sorted(blocked, key=lambda h: h.rank)] == [1, 7, 7]
