@@ -395,8 +395,9 @@ def _marts(spark: SparkSession, landed: str):
             marts.player_season_stats(_player_staging(spark, landed)))
 
 
-def _stored(spark: SparkSession, landed: str) -> DataFrame:
-    return entities.stored_vectors(read_landed(spark, landed, "entity_vectors"))
+def _stored(spark: SparkSession, landed: str) -> DataFrame | None:
+    """Stored vectors; None (every candidate new) when the table is absent."""
+    return entities.stored_vectors(landed_io.read_optional(spark, landed, "entity_vectors"))
 
 
 def format_stats(spark: SparkSession, landed: str) -> DataFrame:
@@ -475,14 +476,16 @@ def upsert_embeddings(spark: SparkSession, landed: str, run_time: dt.datetime |
         *entities.ENTITY_KEY, "entity_name", "summary",
         embedding.vector_size_checked(F.col("embedding"), DEFAULT_VECTOR_SIZE).alias("embedding"),
         F.lit(run_time).cast("timestamp_ntz").alias("embedded_at"))
-    return wh.replace("embeddings", entities.upsert_vectors(_stored(spark, landed), source))
+    stored = _stored(spark, landed)
+    table = source if stored is None else entities.upsert_vectors(stored, source)
+    return wh.replace("embeddings", table.select(*entities.VECTOR_COLUMNS))
 
 
 def _refresh(spark: SparkSession, landed: str, wh: Warehouse, **options) -> entities.RefreshResult:
     cache = entities.EmbeddingCache(wh, read_landed(spark, landed, "summary_cache"))
     candidates = entities.entity_candidates(*_marts(spark, landed))
     return entities.refresh_embeddings(
-        wh, candidates, read_landed(spark, landed, "entity_vectors"), cache,
+        wh, candidates, landed_io.read_optional(spark, landed, "entity_vectors"), cache,
         embedding.HashingEmbedder(embedding.DEFAULT_MODEL), **options)
 
 

@@ -107,3 +107,15 @@ def test_upsert_vectors_replaces_by_entity_and_variant(spark):
     got = sorted((r.entity_id, r.summary) for r in once.collect())
     assert got == [(1, "a2"), (2, "b"), (26, "z")]
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_absent_stored_table_means_all_new(spark, sf001):
+    import shutil
+    import tempfile
+    from courtside import jobs
+    landing = tempfile.mkdtemp(prefix="run-landing-")
+    for name in ("team_game_logs", "player_game_logs", "summary_cache"):
+        shutil.copy(f"{sf001}/{name}.parquet", f"{landing}/{name}.parquet")
+    changes = jobs.detect_changes(spark, landing)
+    assert {r.status for r in changes.collect()} == {"new"}
+    assert changes.count() == jobs.entity_candidates(spark, sf001).select(*entities.ENTITY_KEY).distinct().count()
