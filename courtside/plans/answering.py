@@ -149,7 +149,8 @@ def answer_questions(questions: DataFrame, stored: DataFrame, embedder=None, ans
     hits = similarity_top_k(asked, stored_table(stored), **block_options)
     contexts = assemble_context(asked, hits)
     prompts = build_prompts(asked, contexts, template)
-    answers = generate_answers(prompts, answerer)
+    # Answers are paid model output: computed once, then reused.
+    answers = checkpointed(generate_answers(prompts, answerer))
     out = contexts.select("question_id", "hit_count").join(prompts, "question_id", "left") \
         .join(answers, "question_id", "left")
     return out.select("question_id", "hit_count", "prompt",
