@@ -155,8 +155,9 @@ def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
     s = s.withColumn("_spread", F.xxhash64(*[F.col(c) for c in order], F.monotonically_increasing_id()))
 
     if question_blocks is None or stored_blocks is None:
-        n_q = q.count()
-        n_s = s.count()
+        sizes = {r["side"]: r["n"] for r in q.select(F.lit("q").alias("side")).unionByName(
+            s.select(F.lit("s").alias("side"))).groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+        n_q, n_s = sizes.get("q", 0), sizes.get("s", 0)
         qb = max(1, math.ceil(n_q / query_block_rows))
         sb = max(1, math.ceil(n_s / stored_block_rows))
         q_blocks = q.withColumn("_qb", F.pmod(F.xxhash64(F.col(query_id)), F.lit(qb))) \
