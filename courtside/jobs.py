@@ -631,3 +631,18 @@ def nightly_refresh_marts(spark: SparkSession, landed: str) -> DataFrame:
     wh.publish({incremental.TEAM.name: incremental.catch_up(before(team), incremental.TEAM),
                 incremental.PLAYER.name: incremental.catch_up(before(player), incremental.PLAYER)})
     return incremental.refresh_marts_night(wh, tonight(team), tonight(player), tag=f"night{last:%Y%m%d}")
+
+
+def repeat_embedding_refresh(spark: SparkSession, landed: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Refresh twice, the second time over the first refresh's vector table
+    and cache; returns the second refresh's counts (nothing changes, nothing
+    is embedded)."""
+    wh = Warehouse.fresh(spark, "repeat-refresh")
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    cache = entities.EmbeddingCache(wh, read_landed(spark, landed, "summary_cache"))
+    candidates = entities.entity_candidates(*_marts(spark, landed))
+    embedder = embedding.HashingEmbedder(embedding.DEFAULT_MODEL)
+    first = entities.refresh_embeddings(wh, candidates, landed_io.read_optional(spark, landed, "entity_vectors"),
+                                        cache, embedder, run_time=run_time)
+    second = entities.refresh_embeddings(wh, candidates, first.table, cache, embedder, run_time=run_time)
+    return second.stats

@@ -119,3 +119,9 @@ def test_absent_stored_table_means_all_new(spark, sf001):
     changes = jobs.detect_changes(spark, landing)
     assert {r.status for r in changes.collect()} == {"new"}
     assert changes.count() == jobs.entity_candidates(spark, sf001).select(*entities.ENTITY_KEY).distinct().count()
+
+
+def test_repeat_refresh_on_real_tables_changes_nothing(spark, sf001):
+    from courtside import jobs
+    s = jobs.repeat_embedding_refresh(spark, sf001).first()
+    assert (s.changed, s.cached, s.fresh) == (0, 0, 0) and s.unchanged == s.total > 0
