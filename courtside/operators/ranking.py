@@ -15,17 +15,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_within(value: str, partition: Sequence[str]) -> F.Column:
-    """rank() by descending value, NULLs first, inside each partition."""
-    w = Window.partitionBy(*partition).orderBy(F.col(value).desc_nulls_first())
+def _descending(col: F.Column, nulls_first: bool) -> F.Column:
+    return col.desc_nulls_first() if nulls_first else col.desc_nulls_last()
+
+
+def rank_within(value: str, partition: Sequence[str], nulls_first: bool = True) -> F.Column:
+    """rank() by descending value inside each partition (NULLs first by default)."""
+    w = Window.partitionBy(*partition).orderBy(_descending(F.col(value), nulls_first))
     return F.rank().over(w).cast("long")
 
 
-def rank_over_table(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out`` = 1 + number of rows with a strictly greater ``value``."""
+def rank_over_table(df: DataFrame, value: str, out: str, nulls_first: bool = True) -> DataFrame:
+    """Add ``out`` = 1 + number of rows ranked strictly before ``value``
+    (greater values, and NULLs when ``nulls_first``)."""
     tag = f"_{out}_value"
     hist = df.groupBy(F.col(value).alias(tag)).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.col(tag).desc_nulls_first()).rowsBetween(
+    before = Window.orderBy(_descending(F.col(tag), nulls_first)).rowsBetween(
         Window.unboundedPreceding, -1)
     ranks = hist.select(tag, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1)
                         .cast("long").alias(out))

@@ -49,11 +49,16 @@ PLAYER = Staging("stg_player_game_logs", stage_player_game_logs, PLAYER_STAGING_
                  PLAYER_STAGING_COLUMNS)
 
 
-def run_night(target: DataFrame | None, landed_night: DataFrame, family: Staging) -> DataFrame:
-    """One nightly run: watermark filter, latest landing per key, upsert."""
+def run_night(target: DataFrame | None, landed_night: DataFrame, family: Staging,
+              lookback_days: int = 0, full_refresh: bool = False) -> DataFrame:
+    """One nightly run: watermark filter, latest landing per key, upsert.
+
+    ``lookback_days`` also keeps rows dated up to that many days before the
+    watermark; ``full_refresh`` ignores the watermark for this run.
+    """
     staged = family.stage(landed_night, keep_landing_time=True)
-    mark = None if target is None else watermark(target)
-    kept = high_watermark_filter(staged, mark)
+    mark = None if target is None or full_refresh else watermark(target)
+    kept = high_watermark_filter(staged, mark, lookback_days=lookback_days)
     latest = latest_per_key(kept, family.key, LANDED_AT).select(*family.columns)
     if target is None:
         return latest

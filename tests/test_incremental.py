@@ -80,3 +80,23 @@ def test_warehouse_failed_publish_keeps_previous(spark):
         wh.publish({"u": spark.createDataFrame([(5,)], "x long"), "t": bad})
     assert [r.x for r in wh.read("t").collect()] == [1]
     assert wh.read("u") is None
+
+
+def test_night_run_lookback_and_full_refresh(spark):
+    staged = team_logs(spark, [team_row("G1", 1, "AAA", "2025-01-10", "AAA vs. BBB", "W", 1, 1.0, landed=night(11))])
+    target = incremental.run_night(None, staged, incremental.TEAM)
+    late = team_logs(spark, [team_row("G0", 1, "AAA", "2025-01-08", "AAA vs. BBB", "W", 2, 1.0, landed=night(12)),
+                             team_row("G9", 1, "AAA", "2025-01-01", "AAA vs. BBB", "W", 3, 1.0, landed=night(12))])
+    assert {r.game_id for r in incremental.run_night(target, late, incremental.TEAM).collect()} == {"G1"}
+    assert {r.game_id for r in incremental.run_night(target, late, incremental.TEAM, lookback_days=3).collect()} == \
+        {"G1", "G0"}
+    assert {r.game_id for r in incremental.run_night(target, late, incremental.TEAM, full_refresh=True).collect()} == \
+        {"G1", "G0", "G9"}
+
+
+def test_rank_null_placement(spark):
+    from courtside.operators.ranking import rank_over_table
+    df = spark.createDataFrame([(1, 5.0), (2, None), (3, 7.0)], "id long, v double")
+    first = {r.id: r.r for r in rank_over_table(df, "v", "r").collect()}
+    last = {r.id: r.r for r in rank_over_table(df, "v", "r", nulls_first=False).collect()}
+    assert first == {2: 1, 3: 2, 1: 3} and last == {3: 1, 1: 2, 2: 3}
