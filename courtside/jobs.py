@@ -361,17 +361,24 @@ def merge_upsert(spark: SparkSession, landed: str, cut: dt.datetime = DEFAULT_CU
     return wh.replace(incremental.TEAM.name, merged)
 
 
+def _incremental(spark: SparkSession, logs: DataFrame, family, purpose: str) -> DataFrame:
+    """Publish the staging history of every landed night and the staging the
+    last night left; the history answers "staging after night N" for any N."""
+    wh = Warehouse.fresh(spark, purpose)
+    with wh.transaction() as tx:
+        history = tx.write(f"{family.name}_history", incremental.catch_up_history(logs, family))
+        current = tx.write(family.name, history.filter(F.col("replaced_on").isNull()).select(*family.columns))
+    return current
+
+
 def incremental_team_logs(spark: SparkSession, landed: str) -> DataFrame:
     """Team staging after every landed night, run in date order."""
-    wh = Warehouse.fresh(spark, "incremental-team")
-    return wh.replace(incremental.TEAM.name, incremental.catch_up(_team_logs(spark, landed), incremental.TEAM))
+    return _incremental(spark, _team_logs(spark, landed), incremental.TEAM, "incremental-team")
 
 
 def incremental_player_logs(spark: SparkSession, landed: str) -> DataFrame:
     """Player staging after every landed night, run in date order."""
-    wh = Warehouse.fresh(spark, "incremental-player")
-    return wh.replace(incremental.PLAYER.name,
-                      incremental.catch_up(_player_logs(spark, landed), incremental.PLAYER))
+    return _incremental(spark, _player_logs(spark, landed), incremental.PLAYER, "incremental-player")
 
 
 def refresh_marts(spark: SparkSession, landed: str) -> DataFrame:

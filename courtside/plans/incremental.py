@@ -65,8 +65,9 @@ def run_night(target: DataFrame | None, landed_night: DataFrame, family: Staging
     return merge_upsert(target.select(*family.columns), latest, family.key, check_source=False)
 
 
-def catch_up(landed: DataFrame, family: Staging) -> DataFrame:
-    """Staging after running every landed night in date order, from empty."""
+def _kept_per_night(landed: DataFrame, family: Staging) -> DataFrame:
+    """Rows each landed night keeps (latest landing per key within the night,
+    dated after the watermark left by the nights before), with the night."""
     staged = family.stage(landed, keep_landing_time=True).withColumn(NIGHT, utc_date(F.col(LANDED_AT)))
     per_night = latest_per_key(staged, [NIGHT, *family.key], LANDED_AT)
     # Each night's latest game date over its latest landings, from a narrow
@@ -79,8 +80,34 @@ def catch_up(landed: DataFrame, family: Staging) -> DataFrame:
     marks = nights.select(NIGHT, F.max("_night_max").over(before).alias("_mark"))
     kept = per_night.join(F.broadcast(marks), NIGHT).filter(
         F.col("_mark").isNull() | (F.col("game_date") > F.col("_mark")))
-    newest = latest_per_key(kept.select(*family.columns, NIGHT), family.key, NIGHT)
-    return newest.select(*family.columns)
+    return kept.select(*family.columns, NIGHT)
+
+
+def catch_up(landed: DataFrame, family: Staging) -> DataFrame:
+    """Staging after running every landed night in date order, from empty."""
+    kept = _kept_per_night(landed, family)
+    return latest_per_key(kept, family.key, NIGHT).select(*family.columns)
+
+
+def catch_up_history(landed: DataFrame, family: Staging) -> DataFrame:
+    """Every row any night put into staging, with ``staged_on`` (that night)
+    and ``replaced_on`` (the night a later row of its key replaced it, NULL
+    while current).  Staging as it stood after any night is a filter on this
+    table (``staging_as_of``); the rows with no ``replaced_on`` are the
+    current staging.  A key holds at most one row per night, so the window
+    over a key's versions stays small.
+    """
+    kept = _kept_per_night(landed, family)
+    versions = Window.partitionBy(*family.key).orderBy(NIGHT)
+    return kept.select(*family.columns, F.col(NIGHT).alias("staged_on"),
+                       F.lead(NIGHT).over(versions).alias("replaced_on"))
+
+
+def staging_as_of(history: DataFrame, night, family: Staging) -> DataFrame:
+    """Staging as the run of ``night`` left it."""
+    live = (F.col("staged_on") <= F.lit(night)) & (
+        F.col("replaced_on").isNull() | (F.col("replaced_on") > F.lit(night)))
+    return history.filter(live).select(*family.columns)
 
 
 def publish_staging(warehouse: Warehouse, team_logs: DataFrame | None = None,

@@ -41,11 +41,13 @@ def test_catch_up_equals_nightly_runs(spark, warehouse):
     logs = team_logs(spark, rows)
     expected = sorted(incremental.catch_up(logs, incremental.TEAM).collect())
 
+    history = incremental.catch_up_history(logs, incremental.TEAM).cache()
     landed_nights = sorted({r[-1].date() for r in rows})
     target = None
     for d in landed_nights:
         tonight = logs.filter(F.to_date("EXTRACTED_AT") == F.lit(d))
         target = warehouse.replace("stg", incremental.run_night(target, tonight, incremental.TEAM))
+        assert sorted(target.collect()) == sorted(incremental.staging_as_of(history, d, incremental.TEAM).collect())
     assert sorted(target.collect()) == expected
 
 
