@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions import box_score, text, vectors
-from courtside.models import embedding
 from courtside.functions.rounding import rounded_quotient
-from courtside.operators.ordering import number_rows
+from courtside.models import embedding
 from courtside.operators import quality, upsert
+from courtside.operators.ordering import number_rows
 from courtside.plans import answering, entities, incremental, loading, marts, staging
 from courtside.schemas import (
-    DEFAULT_VECTOR_SIZE, EMBEDDINGS, PLAYER_MART_KEY, RAW_PLAYER_GAME_LOGS, RAW_TEAM_GAME_LOGS, RAW_TEAMS, TEAM_MART_KEY)
+    DEFAULT_VECTOR_SIZE, EMBEDDINGS, PLAYER_MART_KEY, RAW_PLAYER_GAME_LOGS, RAW_TEAM_GAME_LOGS, RAW_TEAMS,
+    TEAM_MART_KEY)
 from courtside.sources import csv_transfer
 from courtside.sources import landed as landed_io
 from courtside.sources.landed import read_landed
@@ -36,11 +37,11 @@ def _player_logs(spark: SparkSession, landed: str) -> DataFrame:
     return read_landed(spark, landed, "player_game_logs")
 
 
-def _team_staging(spark, landed):
+def _team_staging(spark: SparkSession, landed: str) -> DataFrame:
     return staging.full_refresh_team_logs(_team_logs(spark, landed))
 
 
-def _player_staging(spark, landed):
+def _player_staging(spark: SparkSession, landed: str) -> DataFrame:
     return staging.full_refresh_player_logs(_player_logs(spark, landed))
 
 
