@@ -98,3 +98,33 @@ def test_job_matches_reference_sql(spark, duck, sf001, name, sql):
     expected = duck.execute(sql)
     assert [d[0] for d in expected.description] == df.columns
     assert rows(df.collect()) == rows(expected.fetchall())
+
+
+# Queries that do not reduce landings per key run on the odd tables too
+# (nulls, repeated rows, repeated keys); the others fail there by design.
+ODD_CASES = [c for c in CASES if c[0] in {
+    "season_label", "parse_game_date", "win_flag", "home_away_flag", "cast_box_score", "rounded_ratio",
+    "stage_team_game_logs", "stage_player_game_logs", "exclude_dnp", "ingest_teams", "ingest_team_game_logs",
+    "ingest_player_game_logs", "keep_columns", "drop_columns", "normalize_columns", "csv_export", "csv_bulk_load",
+    "replace_table", "load_season", "enforce_schema", "primary_key_checks", "raw_quality_report",
+    "similarity_top_k", "assemble_context", "build_prompts", "cosine_similarity"}]
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"create view {t} as select * from '{odd}/{t}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("name,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, odd, name, sql):
+    df = getattr(jobs, name)(spark, odd)
+    assert rows(df.collect()) == rows(duck_odd.execute(sql).fetchall())
+
+
+def test_conflicting_landings_fail_the_reduction(spark, odd):
+    with pytest.raises(Exception, match="conflicting"):
+        jobs.full_refresh_team_logs(spark, odd)
