@@ -654,3 +654,13 @@ def repeat_embedding_refresh(spark: SparkSession, landed: str, run_time: dt.date
                                         cache, embedder, run_time=run_time)
     second = entities.refresh_embeddings(wh, candidates, first.table, cache, embedder, run_time=run_time)
     return second.stats
+
+
+def run_nightly(spark: SparkSession, warehouse_root: str, landed_night: str, night: str) -> DataFrame:
+    """The scheduled nightly job: apply one night's landed team and player
+    extracts (``landed_night``) to the staging kept at ``warehouse_root`` and
+    rebuild both marts, all published together.  Running a night that was
+    already published changes nothing.  Returns the team mart."""
+    wh = Warehouse(spark, warehouse_root)
+    return incremental.refresh_marts_night(wh, _team_logs(spark, landed_night), _player_logs(spark, landed_night),
+                                           tag=f"night{night}")

@@ -102,3 +102,31 @@ def test_rank_null_placement(spark):
     first = {r.id: r.r for r in rank_over_table(df, "v", "r").collect()}
     last = {r.id: r.r for r in rank_over_table(df, "v", "r", nulls_first=False).collect()}
     assert first == {2: 1, 3: 2, 1: 3} and last == {3: 1, 1: 2, 2: 3}
+
+
+def test_run_nightly_over_landing_folders_equals_catch_up(spark):
+    import os
+    import tempfile
+    from courtside import jobs
+    from tests.rows import player_logs, player_row
+    root = tempfile.mkdtemp(prefix="run-nightly-")
+    nights = {
+        "2025-01-02": ([team_row("G1", 1, "AAA", "2025-01-01", "AAA vs. BBB", "W", 100, 5.0, landed=night(2)),
+                        team_row("G1", 2, "BBB", "2025-01-01", "BBB @ AAA", "L", 95, -5.0, landed=night(2))],
+                       [player_row("G1", 7, 1, "AAA", 30.0, 20, 10, 4, 1, landed=night(2))]),
+        "2025-01-03": ([team_row("G2", 1, "AAA", "2025-01-02", "AAA @ BBB", "L", 90, -3.0, landed=night(3)),
+                        team_row("G1", 2, "BBB", "2025-01-01", "BBB @ AAA", "L", 96, -4.0, landed=night(3))],
+                       [player_row("G2", 7, 1, "AAA", 28.0, 12, 9, 2, 2, landed=night(3))]),
+    }
+    all_team, all_player = [], []
+    for day, (t_rows, p_rows) in nights.items():
+        folder = os.path.join(root, day)
+        team_logs(spark, t_rows).write.parquet(os.path.join(folder, "team_game_logs.parquet"))
+        player_logs(spark, p_rows).write.parquet(os.path.join(folder, "player_game_logs.parquet"))
+        all_team += t_rows
+        all_player += p_rows
+        mart = jobs.run_nightly(spark, os.path.join(root, "warehouse"), folder, day)
+    again = jobs.run_nightly(spark, os.path.join(root, "warehouse"), folder, day)
+    expected = incremental.refresh_marts(Warehouse.fresh(spark, "test-expected"), team_logs(spark, all_team),
+                                         player_logs(spark, all_player))
+    assert sorted(mart.collect()) == sorted(expected.collect()) == sorted(again.collect())
