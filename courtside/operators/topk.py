@@ -95,7 +95,7 @@ def _score_block(query_id: str, keep: Sequence[str], order: Sequence[str], scree
         stored = stored.sort_values(order, kind="stable", na_position="first").reset_index(drop=True)
         vs = _stack(stored["_vec"])
         vn = sequential_norms(vs)
-        out = []
+        qids, positions, picked, values = [], [], [], []
         for start in range(0, len(questions), SCORE_BATCH):
             batch = questions.iloc[start:start + SCORE_BATCH]
             qs = _stack(batch["_qvec"])
@@ -110,20 +110,24 @@ def _score_block(query_id: str, keep: Sequence[str], order: Sequence[str], scree
             for row, (qid, k) in enumerate(zip(batch[query_id], batch["_k"])):
                 if screen:
                     pool = best_k(rough[row], int(k) + SCREEN_MARGIN)
-                    exact = _exact_rows(qs[row], pool, vs, vn, qn[row])
                     scores = np.full(vs.shape[0], -np.inf)
-                    scores[pool] = exact
+                    scores[pool] = _exact_rows(qs[row], pool, vs, vn, qn[row])
                     idx = best_k(scores, min(int(k), len(pool)))
-                    values = scores[idx]
+                    best = scores[idx]
                 else:
                     idx = best_k(sims[row], int(k))
-                    values = sims[row, idx]
-                part = stored.loc[idx, keep].copy()
-                part.insert(0, "_pos", np.arange(1, len(idx) + 1))
-                part.insert(0, query_id, qid)
-                part["similarity"] = values
-                out.append(part)
-        return pd.concat(out, ignore_index=True) if out else empty
+                    best = sims[row, idx]
+                qids.append(np.full(len(idx), qid))
+                positions.append(np.arange(1, len(idx) + 1))
+                picked.append(idx)
+                values.append(best)
+        if not picked:
+            return empty
+        rows = stored.loc[np.concatenate(picked), keep].reset_index(drop=True)
+        rows.insert(0, "_pos", np.concatenate(positions))
+        rows.insert(0, query_id, np.concatenate(qids))
+        rows["similarity"] = np.concatenate(values)
+        return rows
 
     return kernel
 
