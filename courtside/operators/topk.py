@@ -174,6 +174,10 @@ def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
         s_blocks = stored_blocks(s) if callable(stored_blocks) else stored_blocks
         single_block = False
 
+    # Both sides must group on the same key types, or their rows hash to
+    # different partitions and the groups never meet.
+    q_blocks = q_blocks.withColumn("_qb", F.col("_qb").cast("int")).withColumn("_sb", F.col("_sb").cast("int"))
+    s_blocks = s_blocks.withColumn("_qb", F.col("_qb").cast("int")).withColumn("_sb", F.col("_sb").cast("int"))
     fields = {f.name: f.dataType for f in s.schema.fields}
     out_schema = T.StructType(
         [T.StructField(query_id, dict((f.name, f.dataType) for f in q.schema.fields)[query_id]),

@@ -112,3 +112,22 @@ def test_many_copies_of_one_stored_row_spread_over_blocks(spark):
     blocked = answering.similarity_top_k(q, copies, stored_block_rows=50).collect()
     assert sorted(map(tuple, exact)) == sorted(map(tuple, blocked))
     assert [h.entity_id for h in sorted(blocked, key=lambda h: h.rank)] == [1, 7, 7]
+
+
+def test_blocks_meet_without_partition_coalescing(spark, sf001):
+    q = answering.question_table(read_landed(spark, sf001, "questions"))
+    s = answering.stored_table(read_landed(spark, sf001, "entity_vectors"))
+    exact = sorted(map(tuple, answering.similarity_top_k(q, s).collect()))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                            "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for qb, sb in [(1000, 100), (50, 1000), (50, 60)]:
+            got = answering.similarity_top_k(q, s, query_block_rows=qb, stored_block_rows=sb).collect()
+            assert sorted(map(tuple, got)) == exact, (qb, sb)
+        approx = answering.approx_similarity_top_k(q, s, clusters=5, probes=5, stored_block_rows=40).collect()
+        assert sorted(map(tuple, approx)) == exact
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
