@@ -32,14 +32,6 @@ STORED_BLOCK_ROWS = 50_000
 SCORE_BATCH = 128
 
 
-def sequential_dots(queries: np.ndarray, stored: np.ndarray) -> np.ndarray:
-    """queries @ stored.T with each sum taken in element order."""
-    acc = np.zeros((queries.shape[0], stored.shape[0]), dtype=np.float64)
-    for i in range(queries.shape[1]):
-        acc += np.multiply.outer(queries[:, i], stored[:, i])
-    return acc
-
-
 def sequential_norms(vectors: np.ndarray) -> np.ndarray:
     acc = np.zeros(vectors.shape[0], dtype=np.float64)
     for i in range(vectors.shape[1]):
@@ -69,6 +61,9 @@ def best_k(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 SCREEN_MARGIN = 16
+# Largest difference between a BLAS dot product and the element-order sum,
+# as a cosine, with room to spare: 64 float64 additions err by < 1e-14.
+EXACT_SLACK = 1e-12
 
 
 def _exact_rows(q: np.ndarray, candidates: np.ndarray, vs: np.ndarray, vn: np.ndarray, qn: float) -> np.ndarray:
@@ -80,9 +75,11 @@ def _exact_rows(q: np.ndarray, candidates: np.ndarray, vs: np.ndarray, vn: np.nd
 
 
 def _score_block(query_id: str, keep: Sequence[str], order: Sequence[str], screen: bool = False):
-    """Block kernel.  With ``screen``, candidates are picked with float32
-    matrix products (k + margin per question) and only they are scored
-    exactly; otherwise every pair is scored exactly."""
+    """Block kernel.  Candidates are picked with matrix products and only
+    they are scored exactly (element-order sums).  Exact mode keeps every row
+    whose float64 score is within a proven error bound of the k-th best, so
+    its result equals scoring every pair exactly; with ``screen`` the pool is
+    the k + margin best float32 scores."""
     keep = list(keep)
     order = list(order)
 
@@ -106,17 +103,22 @@ def _score_block(query_id: str, keep: Sequence[str], order: Sequence[str], scree
                 rough = (qs.astype(np.float32) @ vs.astype(np.float32).T) / np.multiply.outer(
                     qn.astype(np.float32), vn.astype(np.float32))
             else:
-                sims = sequential_dots(qs, vs) / np.multiply.outer(qn, vn)
+                rough = (qs @ vs.T) / np.multiply.outer(qn, vn)
             for row, (qid, k) in enumerate(zip(batch[query_id], batch["_k"])):
+                k = int(k)
                 if screen:
-                    pool = best_k(rough[row], int(k) + SCREEN_MARGIN)
-                    scores = np.full(vs.shape[0], -np.inf)
-                    scores[pool] = _exact_rows(qs[row], pool, vs, vn, qn[row])
-                    idx = best_k(scores, min(int(k), len(pool)))
-                    best = scores[idx]
+                    pool = best_k(rough[row], k + SCREEN_MARGIN)
+                elif k >= vs.shape[0]:
+                    pool = np.arange(vs.shape[0])
                 else:
-                    idx = best_k(sims[row], int(k))
-                    best = sims[row, idx]
+                    # Every row that can be in the exact top k: within twice the
+                    # slack of the k-th best BLAS score.
+                    kth = np.partition(rough[row], vs.shape[0] - k)[vs.shape[0] - k]
+                    pool = np.nonzero(rough[row] >= kth - 2 * EXACT_SLACK)[0]
+                scores = np.full(vs.shape[0], -np.inf)
+                scores[pool] = _exact_rows(qs[row], pool, vs, vn, qn[row])
+                idx = best_k(scores, min(k, len(pool)))
+                best = scores[idx]
                 qids.append(np.full(len(idx), qid))
                 positions.append(np.arange(1, len(idx) + 1))
                 picked.append(idx)
@@ -162,8 +164,10 @@ def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
         sizes = {r["side"]: r["n"] for r in q.select(F.lit("q").alias("side")).unionByName(
             s.select(F.lit("s").alias("side"))).groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
         n_q, n_s = sizes.get("q", 0), sizes.get("s", 0)
-        qb = max(1, math.ceil(n_q / query_block_rows))
         sb = max(1, math.ceil(n_s / stored_block_rows))
+        # Enough (question block, stored block) pairs to keep every task slot busy.
+        slots = spark.sparkContext.defaultParallelism
+        qb = max(1, math.ceil(n_q / query_block_rows), min(max(n_q, 1), math.ceil(slots / sb)))
         q_blocks = q.withColumn("_qb", F.pmod(F.xxhash64(F.col(query_id)), F.lit(qb))) \
             .withColumn("_sb", F.explode(F.sequence(F.lit(0), F.lit(sb - 1))))
         s_blocks = s.withColumn("_sb", F.pmod(F.col("_spread"), F.lit(sb))) \
