@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.config import checkpointed, ship_code
-from courtside.models.calls import call_with_retry
+from courtside.models.calls import RequestBudget, call_with_retry
 from courtside.models.embedding import HashingEmbedder, embed_texts
 from courtside.operators.topk import top_k_cosine
 
@@ -124,16 +124,24 @@ class TopHitAnswerer:
 
 
 def generate_answers(prompts: DataFrame, answerer=None, max_tokens: int = MAX_ANSWER_TOKENS,
-                     tasks: int | None = None) -> DataFrame:
-    """(question_id, answer): one model call per prompt, retried when throttled."""
+                     tasks: int | None = None, requests_per_minute: int | None = None) -> DataFrame:
+    """(question_id, answer): one model call per prompt, retried when throttled.
+
+    ``requests_per_minute`` is the whole job's budget, split evenly between
+    the tasks (so there are never more tasks than requests).
+    """
     answerer = answerer or TopHitAnswerer()
     spark = prompts.sparkSession
     ship_code(spark)
     parallel = tasks or spark.sparkContext.defaultParallelism
+    if requests_per_minute is not None:
+        parallel = max(1, min(parallel, requests_per_minute))
+    share = None if requests_per_minute is None else max(1, requests_per_minute // parallel)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        budget = None if share is None else RequestBudget(share)
         for frame in frames:
-            answers = [call_with_retry(answerer.answer, p, max_tokens) for p in frame["prompt"]]
+            answers = [call_with_retry(answerer.answer, p, max_tokens, budget=budget) for p in frame["prompt"]]
             yield pd.DataFrame({"question_id": frame["question_id"], "answer": answers})
 
     schema = T.StructType([T.StructField("question_id", T.LongType()),

@@ -131,3 +131,12 @@ def test_blocks_meet_without_partition_coalescing(spark, sf001):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_generate_answers_one_per_prompt_under_a_budget(spark):
+    prompts = spark.createDataFrame(
+        [(i, f"Question: q{i}\n\nContext:\nE{i} (team):\nsummary {i}\n\nAnswer:") for i in range(12)],
+        "question_id long, prompt string")
+    got = {r.question_id: r.answer for r in answering.generate_answers(prompts, requests_per_minute=600, tasks=3)
+           .collect()}
+    assert got == {i: f"summary {i}" for i in range(12)}
