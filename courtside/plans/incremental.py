@@ -151,7 +151,7 @@ def refresh_marts_night(warehouse: Warehouse, team_night: DataFrame, player_nigh
     A failed run publishes nothing; the next run starts from the previous
     snapshot.  ``tag`` names the run so a finished run is not applied twice.
     """
-    if tag and tag in warehouse.committed_tags():
+    if tag and warehouse.has_committed(tag):
         return warehouse.read("mart_team_season_stats")
     team_stg = run_night(warehouse.read(TEAM.name), team_night, TEAM)
     player_stg = run_night(warehouse.read(PLAYER.name), player_night, PLAYER)

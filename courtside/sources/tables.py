@@ -74,6 +74,11 @@ class Warehouse:
         path = self.location(table)
         return None if path is None else self.spark.read.parquet(path)
 
+    def has_committed(self, tag: str) -> bool:
+        """True when a committed snapshot carries ``tag``; only snapshots with
+        that tag are checked, so the cost does not grow with history."""
+        return any(self._committed(snap) for snap in self._snapshots() if snap.endswith(f"-{tag}"))
+
     def committed_tags(self) -> set[str]:
         """Tags of committed snapshots (used to make replays idempotent)."""
         tags = set()

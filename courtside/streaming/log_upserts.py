@@ -23,7 +23,7 @@ from courtside.streaming.sources import stream_parquet
 
 def apply_batch(warehouse: Warehouse, family: Staging, batch: DataFrame, batch_id: int) -> None:
     tag = f"batch{batch_id:012d}"
-    if tag in warehouse.committed_tags():
+    if warehouse.has_committed(tag):
         return
     staged = family.stage(batch, keep_landing_time=True)
     current = warehouse.read(family.name)
