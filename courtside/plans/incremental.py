@@ -156,3 +156,43 @@ def refresh_marts_night(warehouse: Warehouse, team_night: DataFrame, player_nigh
     team_stg = run_night(warehouse.read(TEAM.name), team_night, TEAM)
     player_stg = run_night(warehouse.read(PLAYER.name), player_night, PLAYER)
     return _stage_and_build(warehouse, team_stg, player_stg, tag)
+
+
+SEASON_KEY = "season_key"
+
+
+def season_key(game_id: F.Column) -> F.Column:
+    """Season digits of a game id (its 4th and 5th characters); a key never
+    changes season, so corrections stay in their partition."""
+    return F.substring(game_id, 4, 2)
+
+
+def run_night_in_place(spark, staging_path: str, landed_night: DataFrame, family: Staging,
+                       lookback_days: int = 0) -> DataFrame:
+    """One nightly run on a staging table partitioned by season, rewriting
+    only the seasons the night touches (dynamic partition overwrite).
+
+    Other seasons' files are left as they are, so a night costs the size of
+    the seasons it touches, not of all staging.  The watermark is a max over
+    one column, answered from Parquet footers when aggregate push-down is on.
+    Until the write commits, the previous partitions stay readable.
+    Returns the staging table.
+    """
+    from courtside.config import checkpointed
+    from courtside.sources.landed import path_exists
+
+    staged = family.stage(landed_night, keep_landing_time=True)
+    current = spark.read.parquet(staging_path) if path_exists(spark, staging_path) else None
+    mark = None if current is None else watermark(current)
+    kept = high_watermark_filter(staged, mark, lookback_days=lookback_days)
+    latest = latest_per_key(kept, family.key, LANDED_AT).select(*family.columns) \
+        .withColumn(SEASON_KEY, season_key(F.col("game_id")))
+    if current is not None:
+        touched = [r[0] for r in latest.select(SEASON_KEY).distinct().collect()]
+        before = current.filter(F.col(SEASON_KEY).isin(touched))
+        # Materialised first: the job below overwrites the partitions it reads.
+        latest = checkpointed(merge_upsert(before.select(*family.columns, SEASON_KEY), latest,
+                                           [*family.key], check_source=False))
+    (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(SEASON_KEY).parquet(staging_path))
+    return spark.read.parquet(staging_path).select(*family.columns)

@@ -27,15 +27,19 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(landed_path(root, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """A landed table, or None when it was never landed.
 
     Only a missing path counts as absent; any other read error propagates.
     """
     path = landed_path(root, name)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path)
 

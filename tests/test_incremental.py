@@ -130,3 +130,46 @@ def test_run_nightly_over_landing_folders_equals_catch_up(spark):
     expected = incremental.refresh_marts(Warehouse.fresh(spark, "test-expected"), team_logs(spark, all_team),
                                          player_logs(spark, all_player))
     assert sorted(mart.collect()) == sorted(expected.collect()) == sorted(again.collect())
+
+
+def test_in_place_nightly_runs_rewrite_only_touched_seasons(spark):
+    import os
+    import tempfile
+    root = tempfile.mkdtemp(prefix="run-inplace-")
+    path = os.path.join(root, "stg_team_game_logs")
+    first = [team_row("0021900000001", 1, "AAA", "2020-01-01", "AAA vs. BBB", "W", 100, 5.0, season="22019",
+                      landed=dt.datetime(2020, 1, 2, 9)),
+             team_row("0022400000001", 1, "AAA", "2025-01-01", "AAA vs. BBB", "W", 101, 5.0,
+                      landed=dt.datetime(2025, 1, 2, 9))]
+    second = [team_row("0022400000002", 1, "AAA", "2025-01-05", "AAA @ BBB", "L", 90, -3.0,
+                       landed=dt.datetime(2025, 1, 6, 9)),
+              team_row("0022400000001", 1, "AAA", "2025-01-07", "AAA vs. BBB", "W", 111, 5.0,
+                       landed=dt.datetime(2025, 1, 8, 9))]
+    incremental.run_night_in_place(spark, path, team_logs(spark, first), incremental.TEAM)
+    old_season = os.path.join(path, "season_key=19")
+    files_before = sorted(os.listdir(old_season))
+    stamps_before = [os.path.getmtime(os.path.join(old_season, f)) for f in files_before]
+    got = incremental.run_night_in_place(spark, path, team_logs(spark, second), incremental.TEAM)
+    assert sorted(os.listdir(old_season)) == files_before
+    assert [os.path.getmtime(os.path.join(old_season, f)) for f in files_before] == stamps_before
+    expected = incremental.catch_up(team_logs(spark, first + second), incremental.TEAM)
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_in_place_runs_on_real_nights_equal_catch_up(spark, sf001):
+    import os
+    import tempfile
+    from courtside.functions.box_score import utc_date
+    from courtside.sources.landed import read_landed
+    logs = read_landed(spark, sf001, "player_game_logs")
+    nights = [r[0] for r in logs.select(utc_date(F.col("EXTRACTED_AT")).alias("d")).distinct()
+              .orderBy(F.col("d").desc()).limit(3).collect()][::-1]
+    path = os.path.join(tempfile.mkdtemp(prefix="run-inplace-"), "stg")
+    earlier = logs.filter(utc_date(F.col("EXTRACTED_AT")) < F.lit(nights[0]))
+    incremental.catch_up(earlier, incremental.PLAYER) \
+        .withColumn(incremental.SEASON_KEY, incremental.season_key(F.col("game_id"))) \
+        .write.partitionBy(incremental.SEASON_KEY).parquet(path)
+    for d in nights:
+        got = incremental.run_night_in_place(spark, path, logs.filter(utc_date(F.col("EXTRACTED_AT")) == F.lit(d)),
+                                             incremental.PLAYER)
+    assert sorted(got.collect()) == sorted(incremental.catch_up(logs, incremental.PLAYER).collect())
