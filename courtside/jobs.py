@@ -3,8 +3,11 @@
 Each job takes a session and the folder the nightly extracts land in (one
 Parquet table per source: ``teams``, ``team_game_logs``, ``player_game_logs``,
 ``entity_vectors``, ``summary_cache``, ``questions``) and returns a DataFrame.
-Jobs that publish tables write them to a new warehouse under the session's
-shared root (see ``courtside.config``) and return what they wrote, read back.
+Jobs that publish tables return what they wrote, read back.  Full rebuilds
+and raw loads publish into the session's shared warehouse, so a rerun
+replaces the previous version; jobs whose result depends on earlier state
+(incremental replays, streams, the embedding cache) start from a new
+warehouse so their result depends only on the landed tables.
 """
 
 from __future__ import annotations
@@ -111,13 +114,13 @@ def exclude_dnp(spark: SparkSession, landed: str) -> DataFrame:
 
 def full_refresh_team_logs(spark: SparkSession, landed: str) -> DataFrame:
     """Rebuild and publish team staging from every landed row."""
-    wh = Warehouse.fresh(spark, "full-refresh-team")
+    wh = Warehouse.shared(spark)
     return wh.replace("stg_team_game_logs", _team_staging(spark, landed))
 
 
 def full_refresh_player_logs(spark: SparkSession, landed: str) -> DataFrame:
     """Rebuild and publish player staging from every landed row."""
-    wh = Warehouse.fresh(spark, "full-refresh-player")
+    wh = Warehouse.shared(spark)
     return wh.replace("stg_player_game_logs", _player_staging(spark, landed))
 
 
@@ -125,13 +128,13 @@ def full_refresh_player_logs(spark: SparkSession, landed: str) -> DataFrame:
 
 def team_season_stats(spark: SparkSession, landed: str) -> DataFrame:
     """Build and publish the team season mart from rebuilt staging."""
-    wh = Warehouse.fresh(spark, "team-mart")
+    wh = Warehouse.shared(spark)
     return wh.replace("mart_team_season_stats", marts.team_season_stats(_team_staging(spark, landed)))
 
 
 def player_season_stats(spark: SparkSession, landed: str) -> DataFrame:
     """Build and publish the player mart from rebuilt staging."""
-    wh = Warehouse.fresh(spark, "player-mart")
+    wh = Warehouse.shared(spark)
     return wh.replace("mart_player_season_stats",
                       marts.player_season_stats(_player_staging(spark, landed)))
 
@@ -216,7 +219,7 @@ def leaderboard_order(spark: SparkSession, landed: str) -> DataFrame:
 
 def ingest_teams(spark: SparkSession, landed: str) -> DataFrame:
     """Conform the landed team list and publish RAW_TEAMS if it is valid."""
-    wh = Warehouse.fresh(spark, "ingest-teams")
+    wh = Warehouse.shared(spark)
     rows = loading.ingest_teams(read_landed(spark, landed, "teams"))
     loading.validate({RAW_TEAMS.name: (rows, RAW_TEAMS)})
     return wh.replace(RAW_TEAMS.name, quality.enforce(rows, RAW_TEAMS))
@@ -225,7 +228,7 @@ def ingest_teams(spark: SparkSession, landed: str) -> DataFrame:
 def ingest_team_game_logs(spark: SparkSession, landed: str,
                           season: str = loading.DEFAULT_SEASON) -> DataFrame:
     """Conform one season's team logs and publish RAW_TEAM_GAME_LOGS if valid."""
-    wh = Warehouse.fresh(spark, "ingest-team-logs")
+    wh = Warehouse.shared(spark)
     rows = loading.ingest_team_game_logs(_team_logs(spark, landed), season)
     loading.validate({RAW_TEAM_GAME_LOGS.name: (rows, RAW_TEAM_GAME_LOGS)})
     return wh.replace(RAW_TEAM_GAME_LOGS.name, quality.enforce(rows, RAW_TEAM_GAME_LOGS))
@@ -234,7 +237,7 @@ def ingest_team_game_logs(spark: SparkSession, landed: str,
 def ingest_player_game_logs(spark: SparkSession, landed: str,
                             season: str = loading.DEFAULT_SEASON) -> DataFrame:
     """Conform one season's player logs and publish RAW_PLAYER_GAME_LOGS if valid."""
-    wh = Warehouse.fresh(spark, "ingest-player-logs")
+    wh = Warehouse.shared(spark)
     rows = loading.ingest_player_game_logs(_player_logs(spark, landed), season)
     loading.validate({RAW_PLAYER_GAME_LOGS.name: (rows, RAW_PLAYER_GAME_LOGS)})
     return wh.replace(RAW_PLAYER_GAME_LOGS.name, quality.enforce(rows, RAW_PLAYER_GAME_LOGS))
@@ -281,14 +284,14 @@ def csv_bulk_load(spark: SparkSession, landed: str) -> DataFrame:
 
 def replace_table(spark: SparkSession, landed: str) -> DataFrame:
     """Replace RAW_TEAM_GAME_LOGS with every landed team row; rows loaded."""
-    wh = Warehouse.fresh(spark, "replace-table")
+    wh = Warehouse.shared(spark)
     rows = loading.ingest_team_game_logs(_team_logs(spark, landed), season=None)
     return loading.replace_table(wh, RAW_TEAM_GAME_LOGS.name, rows, RAW_TEAM_GAME_LOGS)
 
 
 def load_season(spark: SparkSession, landed: str, season: str = loading.DEFAULT_SEASON) -> DataFrame:
     """Load one season into the three raw tables; rows now in each."""
-    wh = Warehouse.fresh(spark, "load-season")
+    wh = Warehouse.shared(spark)
     return loading.load_season(wh, read_landed(spark, landed, "teams"), _team_logs(spark, landed),
                                _player_logs(spark, landed), season)
 

@@ -32,6 +32,12 @@ class Warehouse:
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
+    @classmethod
+    def shared(cls, spark: SparkSession, name: str = "main") -> "Warehouse":
+        """The session's long-lived warehouse: publishing a table here replaces
+        the version an earlier run published."""
+        return cls(spark, f"{warehouse_root(spark)}/{name}")
+
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Warehouse":
         """A new, empty warehouse under the session's shared root."""
@@ -63,7 +69,7 @@ class Warehouse:
         """Path of the current version of ``table``, or None when absent."""
         for snap in self._snapshots():
             path = f"{self.root}/snapshots/{snap}/{table}"
-            if self._committed(snap) and self._exists(path):
+            if self._exists(path) and self._committed(snap):
                 return path
         return None
 
