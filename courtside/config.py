@@ -79,21 +79,37 @@ def ship_code(spark: SparkSession) -> None:
 
     Python-backed stages (model calls, block scoring) unpickle functions of
     this package on the executors.  The package is zipped once per session
-    and distributed with ``addPyFile``, as ``--py-files`` would.
+    and distributed with ``addPyFile``, as ``--py-files`` would.  On a
+    cluster the archive is written to the shared checkpoint folder; only a
+    ``local`` session keeps it in a temporary folder of its own.
     """
     if spark.conf.get(_SHIPPED_CONF, "false") == "true":
         return
+    import io
     import os
+    import uuid
     import zipfile
     package = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="courtside-code-")
-    archive = os.path.join(folder, "courtside.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    if spark.sparkContext.master.startswith("local"):
+        archive = os.path.join(tempfile.mkdtemp(prefix="courtside-code-"), "courtside.zip")
+        with open(archive, "wb") as f:
+            f.write(buffer.getvalue())
+    else:
+        archive = f"{ensure_checkpoint_dir(spark).rstrip('/')}/courtside-code-{uuid.uuid4().hex[:8]}/courtside.zip"
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(archive)
+        out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
+        try:
+            out.write(bytearray(buffer.getvalue()))
+        finally:
+            out.close()
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, "true")
 
