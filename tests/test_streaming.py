@@ -50,3 +50,17 @@ def test_stream_retrieval_equals_batch(spark, sf001):
     expected = sorted(map(tuple, answering.similarity_top_k(answering.question_table(qs),
                                                             answering.stored_table(stored)).collect()))
     assert got == expected
+
+
+def test_in_place_stream_upserts_equal_full_refresh(spark, sf001):
+    logs = read_landed(spark, sf001, "player_game_logs")
+    landing = split_into_files(logs, 4)
+    root = tempfile.mkdtemp(prefix="run-stream-inplace-")
+    path, checkpoint = os.path.join(root, "stg"), os.path.join(root, "_cp")
+    log_upserts.stream_upserts_in_place(spark, landing, incremental.PLAYER, path, checkpoint,
+                                        max_files_per_trigger=1).awaitTermination()
+    # Re-applying a batch leaves staging as it is.
+    before = sorted(spark.read.parquet(path).select(*incremental.PLAYER.columns).collect())
+    log_upserts.apply_batch_in_place(spark, path, incremental.PLAYER, spark.read.parquet(landing).limit(500))
+    after = sorted(spark.read.parquet(path).select(*incremental.PLAYER.columns).collect())
+    assert before == after == sorted(staging.full_refresh_player_logs(logs).collect())
