@@ -659,11 +659,27 @@ def repeat_embedding_refresh(spark: SparkSession, landed: str, run_time: dt.date
     return second.stats
 
 
-def run_nightly(spark: SparkSession, warehouse_root: str, landed_night: str, night: str) -> DataFrame:
+def run_nightly(spark: SparkSession, warehouse_root: str, landed_night: str, night: str,
+                in_place: bool = False) -> DataFrame:
     """The scheduled nightly job: apply one night's landed team and player
     extracts (``landed_night``) to the staging kept at ``warehouse_root`` and
-    rebuild both marts, all published together.  Running a night that was
-    already published changes nothing.  Returns the team mart."""
+    rebuild both marts.  Running a night that was already applied changes
+    nothing.  Returns the team mart.
+
+    By default staging and marts are published together in one snapshot.
+    With ``in_place`` staging is kept partitioned by season under
+    ``warehouse_root/staging`` and a night rewrites only the seasons it
+    touches; the marts are then published as one snapshot.
+    """
     wh = Warehouse(spark, warehouse_root)
-    return incremental.refresh_marts_night(wh, _team_logs(spark, landed_night), _player_logs(spark, landed_night),
-                                           tag=f"night{night}")
+    team_night, player_night = _team_logs(spark, landed_night), _player_logs(spark, landed_night)
+    if not in_place:
+        return incremental.refresh_marts_night(wh, team_night, player_night, tag=f"night{night}")
+    team = incremental.run_night_in_place(spark, f"{wh.root}/staging/{incremental.TEAM.name}", team_night,
+                                          incremental.TEAM)
+    player = incremental.run_night_in_place(spark, f"{wh.root}/staging/{incremental.PLAYER.name}",
+                                            player_night, incremental.PLAYER)
+    with wh.transaction(f"marts{night}") as tx:
+        tx.write("mart_player_season_stats", marts.player_season_stats(player))
+        team_mart = tx.write("mart_team_season_stats", marts.team_season_stats(team))
+    return team_mart

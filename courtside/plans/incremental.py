@@ -163,8 +163,11 @@ SEASON_KEY = "season_key"
 
 def season_key(game_id: F.Column) -> F.Column:
     """Season digits of a game id (its 4th and 5th characters); a key never
-    changes season, so corrections stay in their partition."""
-    return F.substring(game_id, 4, 2)
+    changes season, so corrections stay in their partition.  Ids too short
+    to hold them share the partition 'none' (an empty value would become
+    Spark's NULL partition, which a season filter cannot select)."""
+    digits = F.substring(game_id, 4, 2)
+    return F.when(F.length(digits) == 2, digits).otherwise(F.lit("none"))
 
 
 def run_night_in_place(spark, staging_path: str, landed_night: DataFrame, family: Staging,

@@ -126,7 +126,10 @@ def test_run_nightly_over_landing_folders_equals_catch_up(spark):
         all_team += t_rows
         all_player += p_rows
         mart = jobs.run_nightly(spark, os.path.join(root, "warehouse"), folder, day)
+        in_place = jobs.run_nightly(spark, os.path.join(root, "warehouse-in-place"), folder, day, in_place=True)
     again = jobs.run_nightly(spark, os.path.join(root, "warehouse"), folder, day)
+    again_in_place = jobs.run_nightly(spark, os.path.join(root, "warehouse-in-place"), folder, day, in_place=True)
+    assert sorted(in_place.collect()) == sorted(again_in_place.collect()) == sorted(mart.collect())
     expected = incremental.refresh_marts(Warehouse.fresh(spark, "test-expected"), team_logs(spark, all_team),
                                          player_logs(spark, all_player))
     assert sorted(mart.collect()) == sorted(expected.collect()) == sorted(again.collect())
