@@ -125,3 +125,23 @@ def test_repeat_refresh_on_real_tables_changes_nothing(spark, sf001):
     from courtside import jobs
     s = jobs.repeat_embedding_refresh(spark, sf001).first()
     assert (s.changed, s.cached, s.fresh) == (0, 0, 0) and s.unchanged == s.total > 0
+
+
+def test_cache_update_job_adds_one_row_per_missed_text(spark, sf001):
+    import duckdb
+    from courtside import jobs
+    from courtside.plans import entities_sql
+    con = duckdb.connect()
+    for t in ("team_game_logs", "player_game_logs", "entity_vectors", "summary_cache"):
+        con.execute(f"create view {t} as select * from '{sf001}/{t}.parquet'")
+    missed = {r[0] for r in con.execute(
+        f"select distinct summary from ({entities_sql.EMBEDDING_CACHE_LOOKUP_SQL}) l where not cached").fetchall()}
+    landed = con.execute("select count(*) from summary_cache").fetchone()[0]
+    out = jobs.embedding_cache_update(spark, sf001)
+    assert out.count() == landed + len(missed)
+    new = out.join(spark.read.parquet(f"{sf001}/summary_cache.parquet")
+                   .select(F.col("SUMMARY").alias("summary"), F.col("CACHED_AT").alias("cached_at")),
+                   ["summary", "cached_at"], "left_anti").collect()
+    assert sorted(r.summary for r in new) == sorted(missed)
+    embedder = HashingEmbedder(MODEL)
+    assert all(r.model_id == MODEL and list(r.embedding) == embedder.vector(r.summary) for r in new)
