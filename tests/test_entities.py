@@ -145,3 +145,23 @@ def test_cache_update_job_adds_one_row_per_missed_text(spark, sf001):
     assert sorted(r.summary for r in new) == sorted(missed)
     embedder = HashingEmbedder(MODEL)
     assert all(r.model_id == MODEL and list(r.embedding) == embedder.vector(r.summary) for r in new)
+
+
+def test_upsert_job_keeps_unreplaced_stored_rows(spark, sf001):
+    import duckdb
+    from courtside import jobs
+    from courtside.plans import entities_sql
+    con = duckdb.connect()
+    for t in ("team_game_logs", "player_game_logs", "entity_vectors"):
+        con.execute(f"create view {t} as select * from '{sf001}/{t}.parquet'")
+    changes = con.execute(f"select entity_type, entity_id, entity_variant, summary from "
+                          f"({entities_sql.DETECT_CHANGES_SQL}) d").fetchall()
+    kept = con.execute(f"""select ENTITY_TYPE, ENTITY_ID, SUMMARY from entity_vectors e where not exists (
+        select 1 from ({entities_sql.DETECT_CHANGES_SQL}) d
+        where d.entity_type = e.ENTITY_TYPE and d.entity_id = e.ENTITY_ID)""").fetchall()
+    run = dt.datetime(2026, 1, 1, 12)
+    out = jobs.upsert_embeddings(spark, sf001, run_time=run).collect()
+    fresh = sorted((r.entity_type, r.entity_id, r.entity_variant, r.summary) for r in out if r.embedded_at == run)
+    stayed = sorted((r.entity_type, r.entity_id, r.summary) for r in out if r.embedded_at != run)
+    assert fresh == sorted(changes) and stayed == sorted(kept)
+    assert all(r.entity_variant is None for r in out if r.embedded_at != run)
