@@ -165,3 +165,25 @@ def test_upsert_job_keeps_unreplaced_stored_rows(spark, sf001):
     stayed = sorted((r.entity_type, r.entity_id, r.summary) for r in out if r.embedded_at != run)
     assert fresh == sorted(changes) and stayed == sorted(kept)
     assert all(r.entity_variant is None for r in out if r.embedded_at != run)
+
+
+def test_refresh_job_matches_change_list(spark, sf001):
+    import duckdb
+    from courtside import jobs
+    from courtside.plans import entities_sql
+    con = duckdb.connect()
+    for t in ("team_game_logs", "player_game_logs", "entity_vectors", "summary_cache"):
+        con.execute(f"create view {t} as select * from '{sf001}/{t}.parquet'")
+    candidates = con.execute(f"select distinct entity_type, entity_id from ({entities_sql.ENTITY_CANDIDATES_SQL}) c").fetchall()
+    changes = con.execute(f"select entity_type, entity_id, entity_variant, summary from "
+                          f"({entities_sql.DETECT_CHANGES_SQL}) d").fetchall()
+    run = dt.datetime(2026, 1, 1, 12)
+    out = jobs.refresh_embeddings(spark, sf001, run_time=run).collect()
+    fresh = sorted((r.entity_type, r.entity_id, r.entity_variant, r.summary) for r in out if r.embedded_at == run)
+    assert fresh == sorted(changes)
+    known = set(candidates)
+    leftovers = [r for r in out if r.embedded_at != run and (r.entity_type, r.entity_id) not in known]
+    stored_left = con.execute("select count(*) from entity_vectors where (ENTITY_TYPE, ENTITY_ID) not in "
+                              f"(select (entity_type, entity_id) from ({entities_sql.ENTITY_CANDIDATES_SQL}) c)"
+                              ).fetchone()[0]
+    assert len(leftovers) == stored_left
