@@ -325,13 +325,8 @@ def primary_key_checks(spark: SparkSession, landed: str) -> DataFrame:
 
 def raw_quality_report(spark: SparkSession, landed: str) -> DataFrame:
     """Rows, distinct rows, repeated and conflicting keys and bad rows per table."""
-    parts = []
-    for spec, df in _landed_targets(spark, landed):
-        repeats = quality.repeat_summary(df, spec.key, spec.name)
-        schema = quality.schema_report(df, spec).select("table_name", "bad_rows")
-        parts.append(repeats.join(schema, "table_name"))
-    return _union(parts).select("table_name", "rows", "distinct_rows", "repeated_keys",
-                                "conflicting_keys", "bad_rows")
+    return _union(quality.repeat_summary(df, spec.key, spec.name, spec)
+                  for spec, df in _landed_targets(spark, landed))
 
 
 # -- incremental staging ---------------------------------------------------------

@@ -123,12 +123,25 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], table_name: str) -> DataF
                          F.col("row_count").cast("long"), F.col("distinct_rows").cast("long"))
 
 
-def repeat_summary(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
-    """One row: rows, distinct_rows, repeated_keys, conflicting_keys."""
-    groups = key_groups(df, keys)
-    return groups.agg(
+def repeat_summary(df: DataFrame, keys: Sequence[str], table_name: str,
+                   spec: TableSpec | None = None) -> DataFrame:
+    """One row: rows, distinct_rows, repeated_keys, conflicting_keys, and
+    with ``spec`` also bad_rows, all from one scan.
+
+    Whether a row breaks the schema depends only on its values, so the flag
+    travels through the whole-row grouping.
+    """
+    keys = list(keys)
+    bad = bad_row(df, spec) if spec is not None else F.lit(False)
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"), F.max(bad).alias("_bad"))
+    groups = rows.groupBy(*keys).agg(
+        F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.when(F.col("_bad"), F.col("_n")).otherwise(F.lit(0))).alias("_bad_rows"))
+    out = groups.agg(
         F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum("distinct_rows"), F.lit(0)).cast("long").alias("distinct_rows"),
         F.count_if(F.col("row_count") > 1).alias("repeated_keys"),
         F.count_if(F.col("distinct_rows") > 1).alias("conflicting_keys"),
+        F.coalesce(F.sum("_bad_rows"), F.lit(0)).cast("long").alias("bad_rows"),
     ).select(F.lit(table_name).alias("table_name"), "*")
+    return out if spec is not None else out.drop("bad_rows")
