@@ -140,3 +140,20 @@ def test_generate_answers_one_per_prompt_under_a_budget(spark):
     got = {r.question_id: r.answer for r in answering.generate_answers(prompts, requests_per_minute=600, tasks=3)
            .collect()}
     assert got == {i: f"summary {i}" for i in range(12)}
+
+
+def test_cluster_probing_keeps_recall_on_clustered_vectors(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    centers = rng.normal(size=(6, 16))
+    rows = []
+    for i in range(600):
+        c = centers[i % 6]
+        rows.append((i, (c + 0.05 * rng.normal(size=16)).astype(float).tolist()))
+    s = stored(spark, rows)
+    qrows = [(j, "q", T0, 5, (centers[j % 6] + 0.05 * rng.normal(size=16)).astype(float).tolist())
+             for j in range(60)]
+    q = questions(spark, qrows)
+    exact = answering.similarity_top_k(q, s).collect()
+    probed = answering.approx_similarity_top_k(q, s, clusters=6, probes=2, stored_block_rows=50).collect()
+    assert recall(exact, probed) >= 0.9
