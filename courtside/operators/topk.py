@@ -61,11 +61,16 @@ def best_k(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 SCREEN_MARGIN = 16
-# Largest difference between a BLAS dot product and the element-order sum,
-# as a cosine, with room to spare: 64 float64 additions err by < 1e-14.
+# Least allowance for the difference between a BLAS dot product and the
+# element-order sum, as a cosine.  Either sum of d products errs by at most
+# about d * eps / 2 of |q||v|, so the allowance also grows as 2 * d * eps.
 EXACT_SLACK = 1e-12
 
 
+def exact_slack(dimension: int) -> float:
+    return max(EXACT_SLACK, 2.0 * dimension * float(np.finfo(np.float64).eps))
+
+
 def _exact_rows(q: np.ndarray, candidates: np.ndarray, vs: np.ndarray, vn: np.ndarray, qn: float) -> np.ndarray:
     dots = np.zeros(candidates.shape[0], dtype=np.float64)
     sub = vs[candidates]
@@ -114,7 +119,7 @@ def _score_block(query_id: str, keep: Sequence[str], order: Sequence[str], scree
                     # Every row that can be in the exact top k: within twice the
                     # slack of the k-th best BLAS score.
                     kth = np.partition(rough[row], vs.shape[0] - k)[vs.shape[0] - k]
-                    pool = np.nonzero(rough[row] >= kth - 2 * EXACT_SLACK)[0]
+                    pool = np.nonzero(rough[row] >= kth - 2 * exact_slack(vs.shape[1]))[0]
                 scores = np.full(vs.shape[0], -np.inf)
                 scores[pool] = _exact_rows(qs[row], pool, vs, vn, qn[row])
                 idx = best_k(scores, min(k, len(pool)))

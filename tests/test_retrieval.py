@@ -157,3 +157,19 @@ def test_cluster_probing_keeps_recall_on_clustered_vectors(spark):
     exact = answering.similarity_top_k(q, s).collect()
     probed = answering.approx_similarity_top_k(q, s, clusters=6, probes=2, stored_block_rows=50).collect()
     assert recall(exact, probed) >= 0.9
+
+
+def test_exact_kernel_equals_full_sequential_scoring_on_near_ties():
+    import numpy as np
+    from courtside.operators.topk import best_k, exact_slack, sequential_norms
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=3072).astype(np.float32).astype(np.float64)
+    stored = np.vstack([base + 1e-7 * rng.normal(size=3072) for _ in range(40)]).astype(np.float32).astype(np.float64)
+    q = base.copy()
+    vn, qn = sequential_norms(stored), sequential_norms(q[None, :])[0]
+    full = np.array([sum(q[i] * v[i] for i in range(len(q))) for v in stored]) / (qn * vn)
+    rough = (q @ stored.T) / (qn * vn)
+    k = 5
+    kth = np.partition(rough, len(rough) - k)[len(rough) - k]
+    pool = np.nonzero(rough >= kth - 2 * exact_slack(3072))[0]
+    assert set(best_k(full, k)) <= set(pool)
