@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bpe, decontamination, piece_counts, simhash, token_store
+from courtside.llm import bloom_lm, bpe, decontamination, piece_counts, simhash, substring_dedup, token_store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,29 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_ids").cast("long").alias("n_near_items"))
+
+
+def line_frequency_quality(spark, folder):
+    raise NotImplementedError
+
+
+def personal_data_spans(spark, folder):
+    raise NotImplementedError
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop from all documents what lies in a 50-word passage that an earlier document has too."""
+    kept = substring_dedup.drop_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def recurring_line_templates(spark, folder):
+    raise NotImplementedError
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents; those whose key's checksum leaves 2 modulo 7 are held out of training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = bloom_lm.score(docs, bloom_lm.train(docs, ~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
