@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bloom_lm, bpe, decontamination, piece_counts, simhash, substring_dedup, token_store
+from courtside.llm import bloom_lm, bpe, decontamination, line_templates, piece_counts, quality_rules, simhash, substring_dedup, token_store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,8 +51,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_ids").cast("long").alias("n_near_items"))
 
 
-def line_frequency_quality(spark, folder):
-    raise NotImplementedError
+def line_frequency_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of all documents and whether each passes the quality rules."""
+    return quality_rules.judge(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_furniture_words")
 
 
 def personal_data_spans(spark, folder):
@@ -65,8 +68,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
-def recurring_line_templates(spark, folder):
-    raise NotImplementedError
+def recurring_line_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines whose template stands in 20 or more otherwise different ones."""
+    return line_templates.drop_recurring_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines_dropped", "text")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
