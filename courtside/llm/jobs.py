@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bloom_lm, bpe, decontamination, line_templates, piece_counts, quality_rules, simhash, substring_dedup, token_store
+from courtside.llm import bloom_lm, bpe, decontamination, line_templates, personal_data, piece_counts, quality_rules, simhash, substring_dedup, token_store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,8 +58,14 @@ def line_frequency_quality(spark: SparkSession, folder: str) -> DataFrame:
         "n_furniture_words")
 
 
-def personal_data_spans(spark, folder):
-    raise NotImplementedError
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents: counts, a digest of the fixed formats' spans, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    formats = F.concat(*personal_data.FORMATS)
+    return found.select(
+        "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.FORMATS),
+        F.sha2(F.array_join(formats, ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(F.concat(formats, "id"), ",").alias("spans"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
