@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 
 from courtside.llm.batches import keyed_texts, map_texts
 
-# Entries of the per-process table of word ids; a full table is emptied and refilled.
-CACHE_ENTRIES = 500_000
+# Entries of the per-process table of word ids.  A full table is kept as the
+# older one, from which words in use come back, and a new one is begun.
+CACHE_ENTRIES = 250_000
 
 # The characters that stand for bytes in byte-level vocabularies: printable
 # Latin-1 characters stand for themselves, the other bytes follow from U+0100.
@@ -59,7 +60,8 @@ class BoundaryBpe:
             re.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")") if self.special else None
         # White space may be cut away beforehand only where the vocabulary never sees it.
         self.drops_space = not any("Ġ" in piece for piece, _ in self._pieces("a b"))
-        self._chunks: dict[bytes, list[int]] = {}
+        self._recent: dict[bytes, tuple[int, ...]] = {}
+        self._older: dict[bytes, tuple[int, ...]] = {}
 
     def _bare(self, token: str) -> str:
         return token[:-len(self.suffix)] if self.suffix and token.endswith(self.suffix) else token
@@ -71,8 +73,10 @@ class BoundaryBpe:
 
     def fragments(self, piece: str) -> list[str]:
         """Cut one pre-tokenised piece wherever its byte pair occurs in no token."""
+        if self.joined.issuperset(zip(piece, piece[1:])):
+            return [piece]
         cuts = [i for i, pair in enumerate(zip(piece, piece[1:]), 1) if pair not in self.joined]
-        return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, None])] if cuts else [piece]
+        return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, None])]
 
     def _encode_piece(self, piece: str) -> list[int]:
         *inner, last = self.fragments(piece)
@@ -80,12 +84,9 @@ class BoundaryBpe:
         return ids + [token.id for token in self.merge_last.tokenize(last)]
 
     def _encode_chunk(self, chunk: str) -> list[int]:
-        word = chunk.rstrip(".,;:!?")
-        if self.drops_space and word.isalpha() and max(word) <= "ÿ":
-            # A Western word, perhaps with punctuation: its pieces are known without the library's rules.
-            if len(word) < len(chunk):
-                return self._encode_cached(word.encode()) + self._encode_cached(chunk[len(word):].encode())
-            return self._encode_piece(word.lower().encode().decode("latin-1").translate(BYTE_SYMBOLS))
+        if self.drops_space and chunk.isalpha() and max(chunk) <= "ÿ":
+            # The library's rules leave a Western word in one piece.
+            return self._encode_piece(chunk.lower().encode().decode("latin-1").translate(BYTE_SYMBOLS))
         ids: list[int] = []
         for part in self._special_re.split(chunk) if self._special_re else [chunk]:
             if part in self.special:
@@ -95,14 +96,18 @@ class BoundaryBpe:
                     ids += self._encode_piece(piece)
         return ids
 
-    def _encode_cached(self, chunk: bytes) -> list[int]:
-        found = self._chunks.get(chunk)
+    def _encode_cached(self, chunk: bytes) -> tuple[int, ...]:
+        word = chunk.rstrip(b".,;:!?")
+        if word and len(word) < len(chunk) and word.decode("utf-8", "replace").isalpha():
+            # Punctuation after a word is a piece of its own.
+            return self._encode_cached(word) + self._encode_cached(chunk[len(word):])
+        found = self._recent.get(chunk)
         if found is None:
-            found = self._encode_chunk(chunk.decode("utf-8", "replace"))
+            found = self._older.get(chunk) or tuple(self._encode_chunk(chunk.decode("utf-8", "replace")))
             if len(chunk) <= 64:
-                if len(self._chunks) >= CACHE_ENTRIES:
-                    self._chunks.clear()
-                self._chunks[chunk] = found
+                if len(self._recent) >= CACHE_ENTRIES:
+                    self._recent, self._older = {}, self._recent
+                self._recent[chunk] = found
         return found
 
     def encode(self, body: bytes) -> list[int]:
@@ -110,7 +115,7 @@ class BoundaryBpe:
         if not self.drops_space:
             return self._encode_chunk(body.decode("utf-8", "replace"))
         ids: list[int] = []
-        known = self._chunks
+        known = self._recent
         for chunk in body.split():
             ids += known.get(chunk) or self._encode_cached(chunk)
         return ids
