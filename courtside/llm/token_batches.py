@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from courtside.config import ensure_checkpoint_dir
 
-BATCH_TOKENS = 1 << 21
+BATCH_TOKENS = 1 << 19
 PIECES_KEPT = 64  # pieces a worker process keeps between batches
 
 
