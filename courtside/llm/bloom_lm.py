@@ -41,7 +41,7 @@ class LogFrequencyFilter:
 
     @staticmethod
     def _places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-        first = mix(grams + np.uint64((level + 1) * int(_MULTIPLIER) % 2**64))
+        first = mix(mix(grams) + np.uint64((level + 1) * int(_MULTIPLIER) % 2**64))
         step = mix(first) | np.uint64(1)
         for i in range(PROBES):
             yield ((first + np.uint64(i) * step) % np.uint64(size)).astype(np.int64)
