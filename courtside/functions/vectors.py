@@ -20,9 +20,10 @@ def norm(a: Column) -> Column:
 
 
 def cosine(a: Column, b: Column, norm_a: Column | None = None, norm_b: Column | None = None) -> Column:
-    """Cosine similarity; NULL when either length is 0; unequal sizes fail."""
+    """Cosine similarity in [-1, 1]; NULL when either length is 0; unequal sizes fail."""
     na = norm(a) if norm_a is None else norm_a
     nb = norm(b) if norm_b is None else norm_b
     checked = F.when(F.size(a) == F.size(b), dot(a, b)).otherwise(
         F.raise_error(F.lit("vectors of different sizes")).cast("double"))
-    return F.when((na == 0) | (nb == 0), F.lit(None).cast("double")).otherwise(checked / (na * nb))
+    return F.when((na == 0) | (nb == 0), F.lit(None).cast("double")).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), checked / (na * nb))))

@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.config import checkpointed
 from courtside.functions import box_score, text, vectors
 from courtside.functions.rounding import rounded_quotient
 from courtside.models import embedding
@@ -482,6 +483,7 @@ def upsert_embeddings(spark: SparkSession, landed: str, run_time: dt.datetime |
         *entities.ENTITY_KEY, "entity_name", "summary",
         embedding.vector_size_checked(F.col("embedding"), DEFAULT_VECTOR_SIZE).alias("embedding"),
         F.lit(run_time).cast("timestamp_ntz").alias("embedded_at"))
+    source = checkpointed(source)  # the upsert reads it more than once; each text is embedded once
     stored = _stored(spark, landed)
     table = source if stored is None else entities.upsert_vectors(stored, source)
     return wh.replace("embeddings", table.select(*entities.VECTOR_COLUMNS))

@@ -16,7 +16,7 @@ class Throttled(Exception):
         self.retry_after = retry_after
 
 
-_RETRY_HINT = re.compile(r"retry after ([0-9.]+)", re.IGNORECASE)
+_RETRY_HINT = re.compile(r"(?:retry after |retryDelay\W*)([0-9.]+)", re.IGNORECASE)
 
 
 def is_throttled(error: Exception) -> bool:

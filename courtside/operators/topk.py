@@ -158,7 +158,7 @@ def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
     order = list(order)
     carry = keep + [c for c in order if c not in keep]
     q = questions.select(F.col(query_id), F.col(k).alias("_k"), F.col(query_vec).alias("_qvec")) \
-        .filter(F.col("_qvec").isNotNull() & (norm(F.col("_qvec")) > 0))
+        .filter((F.col("_k") >= 1) & F.col("_qvec").isNotNull() & (norm(F.col("_qvec")) > 0))
     s = stored.select(*keep, *[c for c in order if c not in keep], F.col(vector).alias("_vec")) \
         .filter(F.col("_vec").isNotNull() & (norm(F.col("_vec")) > 0))
     # Spreads stored rows over blocks; the row id keeps exact copies of one

@@ -162,15 +162,21 @@ class RefreshResult:
     stats: DataFrame
 
 
-def fill_cache(cache: EmbeddingCache, texts: DataFrame, embedder, model_id: str, chunks: int = 1,
+CHUNK_TEXTS = 2_000
+
+
+def fill_cache(cache: EmbeddingCache, texts: DataFrame, embedder, model_id: str, chunks: int | None = None,
                on_chunk_saved: Callable[[int], None] | None = None, **embed_options) -> None:
     """Embed the texts missing from the cache, appending one chunk at a time.
 
-    Texts are split into ``chunks`` groups by a hash of the text.  Before
+    Texts are split into ``chunks`` groups by a hash of the text, by default
+    into groups of about ``CHUNK_TEXTS``, so a failure loses little paid work.  Before
     each chunk the cache is read again, so texts saved by an earlier,
     stopped run are not embedded twice.
     """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    texts = checkpointed(texts.select("summary").distinct())
+    chunks = chunks or max(1, -(-texts.count() // CHUNK_TEXTS))
     for chunk in range(chunks):
         wanted = texts.select("summary").distinct()
         if chunks > 1:
@@ -219,7 +225,7 @@ def refresh_stats(candidates: DataFrame, looked_up: DataFrame, reduced: bool = F
 def refresh_embeddings(warehouse: Warehouse, candidates: DataFrame,
                        stored: DataFrame | None, cache: EmbeddingCache, embedder,
                        model_id: str = DEFAULT_MODEL, run_time: dt.datetime | None = None,
-                       vector_size: int = DEFAULT_VECTOR_SIZE, chunks: int = 1,
+                       vector_size: int = DEFAULT_VECTOR_SIZE, chunks: int | None = None,
                        on_chunk_saved: Callable[[int], None] | None = None,
                        **embed_options) -> RefreshResult:
     """Refresh the vector table from ``entity_candidates`` rows.

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.config import checkpointed
 from courtside.functions.box_score import utc_date
 from courtside.operators.latest import latest_per_key
 from courtside.operators.upsert import high_watermark_filter, merge_upsert, watermark
@@ -65,22 +66,42 @@ def run_night(target: DataFrame | None, landed_night: DataFrame, family: Staging
     return merge_upsert(target.select(*family.columns), latest, family.key, check_source=False)
 
 
+def _night_marks(staged: DataFrame, family: Staging) -> DataFrame:
+    """The watermark each night starts from: latest game date staged before it.
+
+    What a night stages depends on its own watermark, so the marks are worked
+    out from the first night on: every pass settles at least one more night,
+    and two passes do unless a key lands twice in a night with different
+    dates.  There is one row per night.
+    """
+    dates = checkpointed(staged.select(NIGHT, *family.key, LANDED_AT, "game_date"))
+    nights = dates.select(NIGHT).distinct()
+    before = Window.orderBy(NIGHT).rowsBetween(Window.unboundedPreceding, -1)
+    marks, settled = None, None
+    while True:
+        latest = _after_mark(dates, marks).groupBy(NIGHT, *family.key).agg(
+            F.max_by("game_date", LANDED_AT).alias("_game_date"))
+        found = nights.join(latest.groupBy(NIGHT).agg(F.max("_game_date").alias("_night_max")), NIGHT, "left") \
+            .select(NIGHT, F.max("_night_max").over(before).alias("_mark"))
+        rows = sorted(found.collect(), key=lambda r: r[NIGHT])
+        if rows == settled:
+            return marks
+        marks, settled = staged.sparkSession.createDataFrame(rows, found.schema), rows
+
+
+def _after_mark(rows: DataFrame, marks: DataFrame | None) -> DataFrame:
+    if marks is None:
+        return rows
+    return rows.join(F.broadcast(marks), NIGHT).filter(
+        F.col("_mark").isNull() | (F.col("game_date") > F.col("_mark"))).drop("_mark")
+
+
 def _kept_per_night(landed: DataFrame, family: Staging) -> DataFrame:
-    """Rows each landed night keeps (latest landing per key within the night,
-    dated after the watermark left by the nights before), with the night."""
+    """Rows each landed night keeps: dated after the watermark left by the
+    nights before, then the latest landing per key, with the night."""
     staged = family.stage(landed, keep_landing_time=True).withColumn(NIGHT, utc_date(F.col(LANDED_AT)))
-    per_night = latest_per_key(staged, [NIGHT, *family.key], LANDED_AT)
-    # Each night's latest game date over its latest landings, from a narrow
-    # hash aggregate (rows tied on the landing time are identical, or the
-    # reduction above fails the job).
-    latest_dates = staged.groupBy(NIGHT, *family.key).agg(
-        F.max_by("game_date", LANDED_AT).alias("_game_date"))
-    nights = latest_dates.groupBy(NIGHT).agg(F.max("_game_date").alias("_night_max"))
-    before = Window.orderBy(NIGHT).rowsBetween(Window.unboundedPreceding, -1)
-    marks = nights.select(NIGHT, F.max("_night_max").over(before).alias("_mark"))
-    kept = per_night.join(F.broadcast(marks), NIGHT).filter(
-        F.col("_mark").isNull() | (F.col("game_date") > F.col("_mark")))
-    return kept.select(*family.columns, NIGHT)
+    kept = _after_mark(staged, _night_marks(staged, family))
+    return latest_per_key(kept, [NIGHT, *family.key], LANDED_AT).select(*family.columns, NIGHT)
 
 
 def catch_up(landed: DataFrame, family: Staging) -> DataFrame:
@@ -165,9 +186,10 @@ def season_key(game_id: F.Column) -> F.Column:
     """Season digits of a game id (its 4th and 5th characters); a key never
     changes season, so corrections stay in their partition.  Ids too short
     to hold them share the partition 'none' (an empty value would become
-    Spark's NULL partition, which a season filter cannot select)."""
+    Spark's NULL partition, which a season filter cannot select).  The
+    leading letter keeps partition values text when they are read back."""
     digits = F.substring(game_id, 4, 2)
-    return F.when(F.length(digits) == 2, digits).otherwise(F.lit("none"))
+    return F.when(F.length(digits) == 2, F.concat(F.lit("s"), digits)).otherwise(F.lit("none"))
 
 
 def run_night_in_place(spark, staging_path: str, landed_night: DataFrame, family: Staging,
@@ -181,7 +203,6 @@ def run_night_in_place(spark, staging_path: str, landed_night: DataFrame, family
     Until the write commits, the previous partitions stay readable.
     Returns the staging table.
     """
-    from courtside.config import checkpointed
     from courtside.sources.landed import path_exists
 
     staged = family.stage(landed_night, keep_landing_time=True)

@@ -14,10 +14,7 @@ def _catch_up(stage_sql: str, table: str, key: str) -> str:
         f", EXTRACTED_AT as extracted_at, cast(timezone('UTC', EXTRACTED_AT) as date) as night from {table}")
     return f"""
 select * exclude (extracted_at, night, mark) from (
-  select r.*, m.mark from (
-    select * from ({with_night}) s
-    qualify row_number() over (partition by night, {key} order by extracted_at desc) = 1
-  ) r join (
+  select r.*, m.mark from ({with_night}) r join (
     select night, max(night_max) over (order by night rows between unbounded preceding and 1 preceding) as mark
     from (select night, max(game_date) as night_max from (
             select * from ({with_night}) s
@@ -25,6 +22,7 @@ select * exclude (extracted_at, night, mark) from (
           group by night) n
   ) m using (night)
   where m.mark is null or r.game_date > m.mark
+  qualify row_number() over (partition by night, {key} order by extracted_at desc) = 1
 ) k qualify row_number() over (partition by {key} order by night desc) = 1
 """
 

@@ -70,3 +70,9 @@ def test_player_summary_text(spark):
     got = spark.createDataFrame([row], schema).select(text.player_summary()).first()[0]
     assert got == ("Renée O'Dell Jr. (BBB) played 10 games averaging 20.0 PPG, 5.5 RPG, 3.0 APG, 1.0 SPG, 0.5 BPG "
                    "with a N/A true shooting percentage and +0.0 plus/minus. Shoots 50.0% FG, N/A 3PT, 75.0% FT.")
+
+
+def test_cosine_stays_in_range(spark):
+    from courtside.functions.vectors import cosine
+    vectors = spark.range(500).selectExpr("transform(sequence(1, 64), i -> cast(rand(7) + i * id AS float)) AS v")
+    assert vectors.select(cosine(F.col("v"), F.col("v")).alias("c")).where("c > 1 OR c < -1").count() == 0

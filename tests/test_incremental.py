@@ -149,7 +149,7 @@ def test_in_place_nightly_runs_rewrite_only_touched_seasons(spark):
               team_row("0022400000001", 1, "AAA", "2025-01-07", "AAA vs. BBB", "W", 111, 5.0,
                        landed=dt.datetime(2025, 1, 8, 9))]
     incremental.run_night_in_place(spark, path, team_logs(spark, first), incremental.TEAM)
-    old_season = os.path.join(path, "season_key=19")
+    old_season = os.path.join(path, "season_key=s19")
     files_before = sorted(os.listdir(old_season))
     stamps_before = [os.path.getmtime(os.path.join(old_season, f)) for f in files_before]
     got = incremental.run_night_in_place(spark, path, team_logs(spark, second), incremental.TEAM)
@@ -176,3 +176,29 @@ def test_in_place_runs_on_real_nights_equal_catch_up(spark, sf001):
         got = incremental.run_night_in_place(spark, path, logs.filter(utc_date(F.col("EXTRACTED_AT")) == F.lit(d)),
                                              incremental.PLAYER)
     assert sorted(got.collect()) == sorted(incremental.catch_up(logs, incremental.PLAYER).collect())
+
+
+def test_second_landing_in_a_night_does_not_lose_the_first(spark):
+    """Rows dated too early, or undated, are dropped before the latest landing of a key is taken."""
+    def row(game, date, points, landed):
+        return team_row(game, 1, "AAA", date, "AAA vs. BBB", "W", points, 1.0, landed=landed)
+    soon = dt.timedelta(minutes=5)
+    first = [row("G1", "2025-01-01", 100, night(2))]
+    second = [row("G2", "2025-01-03", 101, night(4)), row("G2", None, 102, night(4) + soon),
+              row("G3", "2025-01-02", 103, night(4)), row("G3", "2024-12-01", 104, night(4) + soon)]
+    third = [row("G4", "2025-01-03", 105, night(5)), row("G5", "2025-01-04", 106, night(5))]
+    found = incremental.catch_up(team_logs(spark, first + second + third), incremental.TEAM)
+    target = None
+    for rows in (first, second, third):
+        target = incremental.run_night(target, team_logs(spark, rows), incremental.TEAM)
+    points = {r.game_id: r.points for r in found.collect()}
+    assert points == {r.game_id: r.points for r in target.collect()} == {"G1": 100, "G2": 101, "G3": 103, "G5": 106}
+
+
+def test_in_place_run_keeps_one_row_for_early_seasons_and_short_ids(spark, tmp_path):
+    path = str(tmp_path / "staging")
+    for day, games in ((2, ["0020500001", "X1"]), (3, ["0020500002"])):
+        rows = [team_row(g, 1, "AAA", f"2006-01-{day:02d}", "AAA vs. BBB", "W", 100, 1.0,
+                         landed=dt.datetime(2006, 1, day + 1, 9)) for g in games]
+        staged = incremental.run_night_in_place(spark, path, team_logs(spark, rows), incremental.TEAM)
+    assert sorted(r.game_id for r in staged.collect()) == ["0020500001", "0020500002", "X1"]
