@@ -584,7 +584,7 @@ def answer_questions(spark: SparkSession, landed: str) -> DataFrame:
 
 
 def approx_similarity_top_k(spark: SparkSession, landed: str) -> DataFrame:
-    """Near-best k stored rows per question, probing the nearest clusters only."""
+    """The k best stored rows per question, with candidates picked in single precision."""
     return answering.approx_similarity_top_k(_questions(spark, landed), _vectors(spark, landed))
 
 

@@ -1,11 +1,12 @@
 """Top-k cosine retrieval: every question against every stored vector, in blocks.
 
-Questions and stored rows are cut into blocks; each (question block, stored
-block) pair is one cogroup task that scores its block as a matrix in NumPy
-and emits at most k rows per question, so no (question, stored row) pair is
-ever a Spark row.  Blocks have a fixed maximum size, so a task's memory does
-not grow with the tables; a question's candidates from all stored blocks
-(k per block) are merged by a window at the end.
+Stored rows are numbered once in tie order, and only numbers and vectors are
+dealt into blocks.  Each (question block, stored block) pair is one cogroup
+task that scores its block as a matrix in NumPy and emits at most k rows per
+question, so no (question, stored row) pair is ever a Spark row.  Blocks are
+sized by bytes, so a task's memory grows neither with the tables nor with the
+vectors.  A window merges each question's candidates from all blocks, and the
+other columns are joined to the final hits alone.
 
 Scores are exact cosines in double: float elements are widened, products
 (exact in double) are summed in element order, and lengths are computed the
@@ -24,12 +25,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.config import ship_code
+from courtside.config import checkpointed, ship_code
 from courtside.functions.vectors import norm
 
-QUERY_BLOCK_ROWS = 4096
-STORED_BLOCK_ROWS = 50_000
-SCORE_BATCH = 128
+BLOCK_BYTES = 96 << 20  # one block's vectors and their scores, as doubles
+SCORE_BATCH = 128       # questions scored at once
+
+
+def block_rows(dimension: int) -> int:
+    """Rows of one block: each takes its vector and a score for every question of a batch."""
+    return max(1, BLOCK_BYTES // (8 * (dimension + SCORE_BATCH)))
 
 
 def sequential_norms(vectors: np.ndarray) -> np.ndarray:
@@ -60,15 +65,14 @@ def best_k(scores: np.ndarray, k: int) -> np.ndarray:
     return chosen[order][:k]
 
 
-SCREEN_MARGIN = 16
-# Least allowance for the difference between a BLAS dot product and the
-# element-order sum, as a cosine.  Either sum of d products errs by at most
-# about d * eps / 2 of |q||v|, so the allowance also grows as 2 * d * eps.
-EXACT_SLACK = 1e-12
-
+def rounding_slack(dimension: int, precision: type = np.float64) -> float:
+    """Bound on the error of a matrix-product cosine in ``precision``.
 
-def exact_slack(dimension: int) -> float:
-    return max(EXACT_SLACK, 2.0 * dimension * float(np.finfo(np.float64).eps))
+    Rounding the unit vectors and summing d products each err by at most about
+    d * eps / 2; the bound allows for twice that, and for the exact score's own
+    rounding.
+    """
+    return max(1e-12, 2.0 * (dimension + 4) * float(np.finfo(precision).eps))
 
 
 def _exact_rows(q: np.ndarray, candidates: np.ndarray, vs: np.ndarray, vn: np.ndarray, qn: float) -> np.ndarray:
@@ -79,200 +83,141 @@ def _exact_rows(q: np.ndarray, candidates: np.ndarray, vs: np.ndarray, vn: np.nd
     return dots / (qn * vn[candidates])
 
 
-def _score_block(query_id: str, keep: Sequence[str], order: Sequence[str], screen: bool = False):
-    """Block kernel.  Candidates are picked with matrix products and only
-    they are scored exactly (element-order sums).  Exact mode keeps every row
-    whose float64 score is within a proven error bound of the k-th best, so
-    its result equals scoring every pair exactly; with ``screen`` the pool is
-    the k + margin best float32 scores."""
-    keep = list(keep)
-    order = list(order)
+def _score_block(query_id: str, precision: type):
+    """Block kernel.  Candidates are picked with matrix products in
+    ``precision`` and only they are scored exactly (element-order sums).  Every
+    row within the rounding bound of the k-th best stays a candidate, so the
+    result equals scoring every pair exactly."""
 
     def kernel(questions: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({query_id: pd.Series(dtype="int64"), "_pos": pd.Series(dtype="int64"),
-                              **{c: stored[c].iloc[:0] if c in stored else [] for c in keep},
-                              "similarity": pd.Series(dtype="float64")})
-        if questions.empty or stored.empty:
-            return empty
-        stored = stored.sort_values(order, kind="stable", na_position="first").reset_index(drop=True)
-        vs = _stack(stored["_vec"])
-        vn = sequential_norms(vs)
-        qids, positions, picked, values = [], [], [], []
-        for start in range(0, len(questions), SCORE_BATCH):
-            batch = questions.iloc[start:start + SCORE_BATCH]
-            qs = _stack(batch["_qvec"])
-            if qs.shape[1] != vs.shape[1]:
-                raise ValueError(f"vectors of different sizes: {qs.shape[1]} and {vs.shape[1]}")
-            qn = sequential_norms(qs)
-            if screen:
-                rough = (qs.astype(np.float32) @ vs.astype(np.float32).T) / np.multiply.outer(
-                    qn.astype(np.float32), vn.astype(np.float32))
-            else:
-                rough = (qs @ vs.T) / np.multiply.outer(qn, vn)
-            for row, (qid, k) in enumerate(zip(batch[query_id], batch["_k"])):
-                k = int(k)
-                if screen:
-                    pool = best_k(rough[row], k + SCREEN_MARGIN)
-                elif k >= vs.shape[0]:
-                    pool = np.arange(vs.shape[0])
-                else:
-                    # Every row that can be in the exact top k: within twice the
-                    # slack of the k-th best BLAS score.
-                    kth = np.partition(rough[row], vs.shape[0] - k)[vs.shape[0] - k]
-                    pool = np.nonzero(rough[row] >= kth - 2 * exact_slack(vs.shape[1]))[0]
-                scores = np.full(vs.shape[0], -np.inf)
-                scores[pool] = _exact_rows(qs[row], pool, vs, vn, qn[row])
-                idx = best_k(scores, min(k, len(pool)))
-                best = scores[idx]
-                qids.append(np.full(len(idx), qid))
-                positions.append(np.arange(1, len(idx) + 1))
-                picked.append(idx)
-                values.append(best)
+        qids, picked, values = [], [], []
+        if len(questions) and len(stored):
+            stored = stored.sort_values("_no")
+            numbers, vs = stored["_no"].to_numpy(), _stack(stored["_vec"])
+            vn = sequential_norms(vs)
+            units = (vs / vn[:, None]).astype(precision)
+            slack = rounding_slack(vs.shape[1], precision)
+            for start in range(0, len(questions), SCORE_BATCH):
+                batch = questions.iloc[start:start + SCORE_BATCH]
+                qs = _stack(batch["_qvec"])
+                if qs.shape[1] != vs.shape[1]:
+                    raise ValueError(f"vectors of different sizes: {qs.shape[1]} and {vs.shape[1]}")
+                qn = sequential_norms(qs)
+                rough = (qs / qn[:, None]).astype(precision) @ units.T
+                for row, (qid, k) in enumerate(zip(batch[query_id], batch["_k"])):
+                    k = min(int(k), len(vs))
+                    kth = np.partition(rough[row], len(vs) - k)[len(vs) - k]
+                    pool = np.nonzero(rough[row] >= kth - 2 * slack)[0]
+                    scores = _exact_rows(qs[row], pool, vs, vn, qn[row])
+                    best = best_k(scores, k)
+                    qids.append(np.full(len(best), qid))
+                    picked.append(numbers[pool[best]])
+                    values.append(scores[best])
         if not picked:
-            return empty
-        rows = stored.loc[np.concatenate(picked), keep].reset_index(drop=True)
-        rows.insert(0, "_pos", np.concatenate(positions))
-        rows.insert(0, query_id, np.concatenate(qids))
-        rows["similarity"] = np.concatenate(values)
-        return rows
+            return pd.DataFrame({query_id: [], "_no": [], "similarity": []})
+        return pd.DataFrame({query_id: np.concatenate(qids), "_no": np.concatenate(picked),
+                             "similarity": np.concatenate(values)})
 
     return kernel
 
 
-def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, query_vec: str, k: str,
-                 vector: str, keep: Sequence[str], order: Sequence[str],
-                 query_block_rows: int = QUERY_BLOCK_ROWS,
-                 stored_block_rows: int = STORED_BLOCK_ROWS,
-                 stored_blocks: DataFrame | None = None,
-                 question_blocks: DataFrame | None = None, screen: bool = False) -> DataFrame:
-    """Rows (query_id, rank, *keep, similarity): each question's k best stored rows.
+def _numbered(stored: DataFrame, vector: str, keep: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Stored rows that have a direction, with their number ``_no`` in tie order."""
+    live = stored.select(*dict.fromkeys([*keep, *order]), F.col(vector).alias("_vec")) \
+        .filter(F.col("_vec").isNotNull() & (norm(F.col("_vec")) > 0))
+    # Kept, because every reader must see the same numbers.
+    return checkpointed(live.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+                        .withColumn("_no", F.monotonically_increasing_id()))
 
-    Questions or stored rows with a zero-length vector are left out.  The
-    default blocks cover every stored row for every question (exact);
-    ``stored_blocks``/``question_blocks`` may instead assign stored rows to
-    blocks and questions to the blocks they probe (see ``approx_top_k``).
-    """
-    spark = questions.sparkSession
-    ship_code(spark)
-    keep = list(keep)
-    order = list(order)
-    carry = keep + [c for c in order if c not in keep]
-    q = questions.select(F.col(query_id), F.col(k).alias("_k"), F.col(query_vec).alias("_qvec")) \
+
+def _askable(questions: DataFrame, query_id: str, query_vec: str, k: str) -> DataFrame:
+    """Questions that want at least one row and have a direction."""
+    return questions.select(F.col(query_id), F.col(k).alias("_k"), F.col(query_vec).alias("_qvec")) \
         .filter((F.col("_k") >= 1) & F.col("_qvec").isNotNull() & (norm(F.col("_qvec")) > 0))
-    s = stored.select(*keep, *[c for c in order if c not in keep], F.col(vector).alias("_vec")) \
-        .filter(F.col("_vec").isNotNull() & (norm(F.col("_vec")) > 0))
-    # Spreads stored rows over blocks; the row id keeps exact copies of one
-    # row from piling into a single block.
-    s = s.withColumn("_spread", F.xxhash64(*[F.col(c) for c in order], F.monotonically_increasing_id()))
-
-    if question_blocks is None or stored_blocks is None:
-        sizes = {r["side"]: r["n"] for r in q.select(F.lit("q").alias("side")).unionByName(
-            s.select(F.lit("s").alias("side"))).groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-        n_q, n_s = sizes.get("q", 0), sizes.get("s", 0)
-        sb = max(1, math.ceil(n_s / stored_block_rows))
-        # Enough (question block, stored block) pairs to keep every task slot busy.
-        slots = spark.sparkContext.defaultParallelism
-        qb = max(1, math.ceil(n_q / query_block_rows), min(max(n_q, 1), math.ceil(slots / sb)))
-        q_blocks = q.withColumn("_qb", F.pmod(F.xxhash64(F.col(query_id)), F.lit(qb))) \
-            .withColumn("_sb", F.explode(F.sequence(F.lit(0), F.lit(sb - 1))))
-        s_blocks = s.withColumn("_sb", F.pmod(F.col("_spread"), F.lit(sb))) \
-            .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-        single_block = sb == 1
-    else:
-        q_blocks = question_blocks(q) if callable(question_blocks) else question_blocks
-        s_blocks = stored_blocks(s) if callable(stored_blocks) else stored_blocks
-        single_block = False
 
+
+def _ranked_hits(asked: DataFrame, numbered: DataFrame, q_blocks: DataFrame, s_blocks: DataFrame,
+                 query_id: str, keep: Sequence[str], precision: type) -> DataFrame:
+    """Score block pairs that share ``_qb`` and ``_sb``, merge them and look the hits up."""
     # Both sides must group on the same key types, or their rows hash to
     # different partitions and the groups never meet.
-    q_blocks = q_blocks.withColumn("_qb", F.col("_qb").cast("int")).withColumn("_sb", F.col("_sb").cast("int"))
-    s_blocks = s_blocks.withColumn("_qb", F.col("_qb").cast("int")).withColumn("_sb", F.col("_sb").cast("int"))
-    fields = {f.name: f.dataType for f in s.schema.fields}
-    out_schema = T.StructType(
-        [T.StructField(query_id, dict((f.name, f.dataType) for f in q.schema.fields)[query_id]),
-         T.StructField("_pos", T.LongType())]
-        + [T.StructField(c, fields[c]) for c in carry]
-        + [T.StructField("similarity", T.DoubleType())])
-    scored = (q_blocks.groupBy("_qb", "_sb")
-              .cogroup(s_blocks.drop("_spread").groupBy("_qb", "_sb"))
-              .applyInPandas(_score_block(query_id, carry, order, screen), out_schema))
-    if single_block:
-        return scored.withColumnRenamed("_pos", "rank").select(query_id, "rank", *keep, "similarity")
-    ks = q.select(query_id, "_k")
-    w = Window.partitionBy(query_id).orderBy(
-        F.col("similarity").desc(), *[F.col(c).asc_nulls_first() for c in order])
-    ranked = scored.drop("_pos").join(ks, query_id).withColumn("rank", F.row_number().over(w).cast("long"))
-    return ranked.filter(F.col("rank") <= F.col("_k")).select(query_id, "rank", *keep, "similarity")
-
-
-def approx_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, query_vec: str, k: str,
-                 vector: str, keep: Sequence[str], order: Sequence[str], clusters: int | None = None,
-                 probes: int | None = None, seed: int = 7,
-                 query_block_rows: int = QUERY_BLOCK_ROWS,
-                 stored_block_rows: int = STORED_BLOCK_ROWS) -> DataFrame:
-    """Near-best k stored rows per question, every returned similarity exact.
-
-    By default every block is screened with float32 matrix products and only
-    the k + margin best candidates per question are scored exactly, so rows
-    are lost only when float32 rounding reorders scores beyond the margin.
-    With ``clusters``, stored rows are also grouped by k-means (cosine) and a
-    question visits only the blocks of its ``probes`` nearest clusters, which
-    trades recall for work on very large tables.
+    keys = [F.col(c).cast("int").alias(c) for c in ("_qb", "_sb")]
+    schema = T.StructType([T.StructField(query_id, asked.schema[query_id].dataType),
+                           T.StructField("_no", T.LongType()), T.StructField("similarity", T.DoubleType())])
+    scored = (q_blocks.select(query_id, "_k", "_qvec", *keys).groupBy("_qb", "_sb")
+              .cogroup(s_blocks.select("_no", "_vec", *keys).groupBy("_qb", "_sb"))
+              .applyInPandas(_score_block(query_id, precision), schema))
+    best = Window.partitionBy(query_id).orderBy(F.col("similarity").desc(), "_no")
+    hits = (scored.join(asked.select(query_id, "_k"), query_id)
+            .withColumn("rank", F.row_number().over(best).cast("long")).filter(F.col("rank") <= F.col("_k")))
+    return hits.select(query_id, "rank", "_no", "similarity") \
+        .join(numbered.select("_no", *keep), "_no").select(query_id, "rank", *keep, "similarity")
+
+
+def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, query_vec: str, k: str,
+                 vector: str, keep: Sequence[str], order: Sequence[str],
+                 query_block_rows: int | None = None, stored_block_rows: int | None = None,
+                 precision: type = np.float64) -> DataFrame:
+    """Rows (query_id, rank, *keep, similarity): each question's k best stored rows.
+
+    Questions or stored rows with a zero-length vector are left out, as are
+    questions with k below 1.  ``precision`` is that of the matrix products
+    that pick candidates; the result is exact with either.
+    """
+    ship_code(questions.sparkSession)
+    asked, numbered = _askable(questions, query_id, query_vec, k), _numbered(stored, vector, keep, order)
+    n_s, dimension = numbered.agg(F.count("*"), F.coalesce(F.max(F.size("_vec")), F.lit(1))).first()
+    n_q = asked.count()
+    sb = max(1, math.ceil(n_s / (stored_block_rows or block_rows(dimension))))
+    # Enough (question block, stored block) pairs to keep every task slot busy.
+    slots = questions.sparkSession.sparkContext.defaultParallelism
+    qb = max(1, math.ceil(n_q / (query_block_rows or block_rows(dimension))), min(n_q, math.ceil(slots / sb)))
+    q_blocks = asked.withColumn("_qb", F.pmod(F.xxhash64(query_id), F.lit(qb))) \
+        .withColumn("_sb", F.explode(F.sequence(F.lit(0), F.lit(sb - 1))))
+    s_blocks = numbered.withColumn("_sb", F.pmod(F.xxhash64("_no"), F.lit(sb))) \
+        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    return _ranked_hits(asked, numbered, q_blocks, s_blocks, query_id, keep, precision)
+
+
+def probed_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, query_vec: str, k: str,
+                 vector: str, keep: Sequence[str], order: Sequence[str], clusters: int, probes: int,
+                 seed: int = 7, query_block_rows: int | None = None,
+                 stored_block_rows: int | None = None) -> DataFrame:
+    """Best k rows among each question's ``probes`` nearest of ``clusters`` clusters.
+
+    Stored rows are grouped by k-means (cosine).  Fewer probes trade recall for
+    work; every returned similarity is exact.  ``stored`` must hold rows that
+    have a direction.
     """
-    if clusters is None:
-        return top_k_cosine(questions, stored, query_id=query_id, query_vec=query_vec, k=k,
-                            vector=vector, keep=keep, order=order, query_block_rows=query_block_rows,
-                            stored_block_rows=stored_block_rows, screen=True)
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    spark = questions.sparkSession
-    ship_code(spark)
-    live = stored.filter(F.col(vector).isNotNull() & (norm(F.col(vector)) > 0))
-    n = live.count()
-    c = clusters
-    if c <= 1 or n == 0:
-        return top_k_cosine(questions, stored, query_id=query_id, query_vec=query_vec, k=k,
-                            vector=vector, keep=keep, order=order, query_block_rows=query_block_rows,
-                            stored_block_rows=stored_block_rows, screen=True)
-    p = min(c, probes or max(2, math.ceil(c / 4)))
-    model = KMeans(k=c, seed=seed, distanceMeasure="cosine", featuresCol="_features",
-                   predictionCol="_cluster", maxIter=20).fit(
-        live.select(array_to_vector(F.col(vector)).alias("_features")))
+    ship_code(questions.sparkSession)
+    asked, numbered = _askable(questions, query_id, query_vec, k), _numbered(stored, vector, keep, order)
+    features = numbered.withColumn("_features", array_to_vector(F.col("_vec")))
+    model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", featuresCol="_features",
+                   predictionCol="_cluster", maxIter=20).fit(features)
     # One centre per cluster: a bounded table, shipped with the probe function.
     centers = np.vstack(model.clusterCenters())
     centers = centers / np.linalg.norm(centers, axis=1, keepdims=True)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def nearest(vectors: pd.Series) -> pd.Series:
-        out = []
-        for v in vectors:
-            sims = centers @ np.asarray(v, dtype=np.float64)
-            out.append(np.argsort(-sims, kind="stable")[:p].astype(np.int32).tolist())
-        return pd.Series(out)
-
-    assigned = model.transform(live.withColumn("_features", array_to_vector(F.col(vector)))) \
-        .drop("_features")
-    sizes = {r["_cluster"]: r["count"] for r in assigned.groupBy("_cluster").count().collect()}
-    subs = {cl: max(1, math.ceil(cnt / stored_block_rows)) for cl, cnt in sizes.items()}
-    widest = max(subs.values())
-    sub_map = F.create_map(*[x for cl, s in subs.items() for x in (F.lit(cl), F.lit(s))])
-    n_q = questions.filter(F.col(query_vec).isNotNull()).count()
-    qb = max(1, math.ceil(n_q / query_block_rows))
-
-    def stored_blocks(s: DataFrame) -> DataFrame:
-        withc = model.transform(s.withColumn("_features", array_to_vector(F.col("_vec")))).drop("_features")
-        return withc.withColumn(
-            "_sb", F.col("_cluster") * widest + F.pmod(F.col("_spread"), F.element_at(sub_map, F.col("_cluster")))
-        ).drop("_cluster").withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-
-    def question_blocks(q: DataFrame) -> DataFrame:
-        probed = q.withColumn("_cluster", F.explode(nearest(F.col("_qvec"))))
-        probed = probed.withColumn("_sub", F.explode(F.sequence(
-            F.lit(0), F.coalesce(F.element_at(sub_map, F.col("_cluster")), F.lit(1)) - 1)))
-        return probed.withColumn("_sb", F.col("_cluster") * widest + F.col("_sub")) \
-            .drop("_cluster", "_sub").withColumn("_qb", F.pmod(F.xxhash64(F.col(query_id)), F.lit(qb)))
-
-    return top_k_cosine(questions, stored, query_id=query_id, query_vec=query_vec, k=k, vector=vector,
-                        keep=keep, order=order, stored_blocks=stored_blocks,
-                        question_blocks=question_blocks, screen=True)
+        return pd.Series([np.argsort(-(centers @ np.asarray(v, dtype=np.float64)), kind="stable")[:probes]
+                          .astype(np.int32).tolist() for v in vectors])
+
+    placed = model.transform(features).select("_no", "_vec", "_cluster")
+    sizes = {r["_cluster"]: r["count"] for r in placed.groupBy("_cluster").count().collect()}
+    rows = block_rows(centers.shape[1])
+    # A large cluster is cut into several blocks; its questions visit them all.
+    cuts = {c: math.ceil(n / (stored_block_rows or rows)) for c, n in sizes.items()}
+    widest = max(cuts.values())
+    cut = F.element_at(F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair]), F.col("_cluster"))
+    qb = max(1, math.ceil(asked.count() / (query_block_rows or rows)))
+    s_blocks = placed.withColumn("_sb", F.col("_cluster") * widest + F.pmod(F.xxhash64("_no"), cut)) \
+        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    q_blocks = asked.withColumn("_cluster", F.explode(nearest(F.col("_qvec")))) \
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce(cut, F.lit(1)) - 1))) \
+        .withColumn("_sb", F.col("_cluster") * widest + F.col("_part")) \
+        .withColumn("_qb", F.pmod(F.xxhash64(query_id), F.lit(qb)))
+    return _ranked_hits(asked, numbered, q_blocks, s_blocks, query_id, keep, np.float32)

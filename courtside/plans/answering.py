@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from courtside.config import checkpointed, ship_code
 from courtside.models.calls import RequestBudget, call_with_retry
 from courtside.models.embedding import HashingEmbedder, embed_texts
-from courtside.operators.topk import top_k_cosine
+from courtside.operators.topk import probed_top_k, top_k_cosine
 
 DEFAULT_TOP_K = 5
 MAX_ANSWER_TOKENS = 1024
@@ -166,8 +167,14 @@ def answer_questions(questions: DataFrame, stored: DataFrame, embedder=None, ans
                       .otherwise(F.col("answer")).alias("answer"))
 
 
-def approx_similarity_top_k(questions: DataFrame, stored: DataFrame, **options) -> DataFrame:
-    """Like ``similarity_top_k``, probing only the nearest clusters of stored rows."""
-    from courtside.operators.topk import approx_top_k
-    return approx_top_k(questions, stored, query_id="question_id", query_vec="question_vector",
-                        k="k", vector="embedding", keep=HIT_COLUMNS, order=TIE_ORDER, **options)
+def approx_similarity_top_k(questions: DataFrame, stored: DataFrame, **block_options) -> DataFrame:
+    """Like ``similarity_top_k``, with candidates picked in single precision."""
+    return similarity_top_k(questions, stored, precision=np.float32, **block_options)
+
+
+def probed_similarity_top_k(questions: DataFrame, stored: DataFrame, clusters: int, probes: int,
+                            **block_options) -> DataFrame:
+    """Like ``similarity_top_k``, among the ``probes`` nearest of ``clusters`` clusters of stored rows."""
+    return probed_top_k(questions, stored, query_id="question_id", query_vec="question_vector", k="k",
+                        vector="embedding", keep=HIT_COLUMNS, order=TIE_ORDER, clusters=clusters,
+                        probes=probes, **block_options)

@@ -55,8 +55,8 @@ def test_blocked_and_approximate_match_exact(spark, sf001):
     blocked = answering.similarity_top_k(q, s, query_block_rows=37, stored_block_rows=41).collect()
     assert sorted(map(tuple, exact)) == sorted(map(tuple, blocked))
     approx = answering.approx_similarity_top_k(q, s, query_block_rows=50, stored_block_rows=60).collect()
-    assert recall(exact, approx) >= 0.9
-    clustered = answering.approx_similarity_top_k(q, s, clusters=6, probes=6, stored_block_rows=30).collect()
+    assert sorted(map(tuple, approx)) == sorted(map(tuple, exact))
+    clustered = answering.probed_similarity_top_k(q, s, clusters=6, probes=6, stored_block_rows=30).collect()
     assert recall(exact, clustered) == 1.0
 
 
@@ -126,7 +126,7 @@ def test_blocks_meet_without_partition_coalescing(spark, sf001):
         for qb, sb in [(1000, 100), (50, 1000), (50, 60)]:
             got = answering.similarity_top_k(q, s, query_block_rows=qb, stored_block_rows=sb).collect()
             assert sorted(map(tuple, got)) == exact, (qb, sb)
-        approx = answering.approx_similarity_top_k(q, s, clusters=5, probes=5, stored_block_rows=40).collect()
+        approx = answering.probed_similarity_top_k(q, s, clusters=5, probes=5, stored_block_rows=40).collect()
         assert sorted(map(tuple, approx)) == exact
     finally:
         for k, v in saved.items():
@@ -155,21 +155,27 @@ def test_cluster_probing_keeps_recall_on_clustered_vectors(spark):
              for j in range(60)]
     q = questions(spark, qrows)
     exact = answering.similarity_top_k(q, s).collect()
-    probed = answering.approx_similarity_top_k(q, s, clusters=6, probes=2, stored_block_rows=50).collect()
+    probed = answering.probed_similarity_top_k(q, s, clusters=6, probes=2, stored_block_rows=50).collect()
     assert recall(exact, probed) >= 0.9
 
 
-def test_exact_kernel_equals_full_sequential_scoring_on_near_ties():
+@pytest.mark.parametrize("precision", ["float64", "float32"])
+def test_candidates_hold_the_best_rows_on_near_ties(precision):
     import numpy as np
-    from courtside.operators.topk import best_k, exact_slack, sequential_norms
+    import pandas as pd
+    from courtside.operators.topk import _score_block, best_k, sequential_norms
     rng = np.random.default_rng(3)
     base = rng.normal(size=3072).astype(np.float32).astype(np.float64)
-    stored = np.vstack([base + 1e-7 * rng.normal(size=3072) for _ in range(40)]).astype(np.float32).astype(np.float64)
-    q = base.copy()
-    vn, qn = sequential_norms(stored), sequential_norms(q[None, :])[0]
-    full = np.array([sum(q[i] * v[i] for i in range(len(q))) for v in stored]) / (qn * vn)
-    rough = (q @ stored.T) / (qn * vn)
-    k = 5
-    kth = np.partition(rough, len(rough) - k)[len(rough) - k]
-    pool = np.nonzero(rough >= kth - 2 * exact_slack(3072))[0]
-    assert set(best_k(full, k)) <= set(pool)
+    near = np.vstack([base + 1e-4 * rng.normal(size=3072) for _ in range(40)]).astype(np.float32).astype(np.float64)
+    vn, qn = sequential_norms(near), sequential_norms(base[None, :])[0]
+    full = np.array([sum(base[i] * v[i] for i in range(len(base))) for v in near]) / (qn * vn)
+    got = _score_block("q", getattr(np, precision))(pd.DataFrame({"q": [1], "_k": [5], "_qvec": [base]}),
+                                                    pd.DataFrame({"_no": range(40), "_vec": list(near)}))
+    assert got["_no"].tolist() == best_k(full, 5).tolist()
+
+
+def test_no_rows_for_questions_without_k_and_for_an_empty_table(spark):
+    q = questions(spark, [(1, "none", T0, 0, [1.0, 0.0]), (2, "one", T0, 1, [1.0, 0.0])])
+    assert [(h.question_id, h.entity_id) for h in answering.similarity_top_k(q, golden(spark)).collect()] == [(2, 1)]
+    assert answering.similarity_top_k(q, golden(spark).limit(0)).collect() == []
+    assert answering.similarity_top_k(q.limit(0), golden(spark)).collect() == []
