@@ -27,6 +27,7 @@ from courtside.config import ship_code
 from courtside.models.calls import RequestBudget, batches, call_with_retry
 
 BATCH_SIZE = 50
+REQUESTS_PER_MINUTE = 3000
 DEFAULT_MODEL = "embed-model-a"
 STAND_IN_MODEL = "hash-64"
 
@@ -57,12 +58,13 @@ class HashingEmbedder:
 
 
 def embed_texts(texts: DataFrame, text_col: str, embedder, batch_size: int = BATCH_SIZE,
-                requests_per_minute: int | None = None, tasks: int | None = None,
+                requests_per_minute: int | None = REQUESTS_PER_MINUTE, tasks: int | None = None,
                 max_retries: int = 5) -> DataFrame:
     """(text, embedding) for every distinct non-NULL text of ``text_col``.
 
     ``requests_per_minute`` is the whole job's budget; each of ``tasks``
     tasks gets an equal share (so there are never more tasks than requests).
+    None lifts the budget.
     """
     spark = texts.sparkSession
     ship_code(spark)

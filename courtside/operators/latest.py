@@ -18,8 +18,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
                    what: str = "rows") -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
-    The highest and the lowest row among those at the greatest time are both
-    carried through the aggregate; when they differ the rows conflict.
+    Only the row itself crosses the shuffle whole.  The highest and the lowest
+    hash of the rows at the greatest time go with it; when they differ the rows
+    conflict.
     """
     keys = list(keys)
     values = [c for c in df.columns if c not in keys]
@@ -31,15 +32,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
     else:
         stamp = F.col(order_col).cast("long")
     row = F.struct(*[F.col(c) for c in values])
+    # Hashing passes over NULLs, so where they are is hashed too.
+    mark = F.xxhash64(*values, *[F.col(c).isNull() for c in values])
     best = df.groupBy(*keys).agg(
-        F.max(F.struct(stamp.alias("t"), row.alias("r"))).alias("_hi"),
-        F.min(F.struct((-stamp).alias("t"), row.alias("r"))).alias("_lo"),
+        F.max(F.struct(stamp.alias("t"), row.alias("r"))).alias("_best"),
+        F.max(F.struct(stamp.alias("t"), mark.alias("h"))).alias("_hi"),
+        F.min(F.struct((-stamp).alias("t"), mark.alias("h"))).alias("_lo"),
     )
     conflict = F.concat(
         F.lit(f"conflicting {what} share the latest {order_col} for key "),
         F.concat_ws("|", *[F.col(k).cast("string") for k in keys]))
     checked = best.select(
         *keys,
-        F.when(F.col("_hi.r") == F.col("_lo.r"), F.col("_hi.r"))
+        F.when(F.col("_hi.h") == F.col("_lo.h"), F.col("_best.r"))
         .otherwise(F.raise_error(conflict)).alias("_r"))
     return checked.select(*keys, *[F.col("_r")[c].alias(c) for c in values]).select(*df.columns)

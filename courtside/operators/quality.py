@@ -117,8 +117,14 @@ def key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
-    """Key values held by more than one row."""
-    groups = key_groups(df, keys).filter(F.col("row_count") > 1)
+    """Key values held by more than one row.
+
+    Keys alone are counted first; only rows whose key repeats are compared whole.
+    """
+    repeated = (df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    groups = key_groups(df.join(repeated, same_key, "left_semi"), keys)
     return groups.select(F.lit(table_name).alias("table_name"), key_text(keys).alias("key_value"),
                          F.col("row_count").cast("long"), F.col("distinct_rows").cast("long"))
 

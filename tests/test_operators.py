@@ -90,3 +90,9 @@ def test_not_null_counts(spark):
     df = spark.createDataFrame([(1, None), (None, None)], "a long, b long")
     got = {r.column_name: (r.null_count, r.passed) for r in quality.not_null_counts(df, "m", ["a", "b"]).collect()}
     assert got == {"a": (1, False), "b": (2, False)}
+
+
+def test_rows_that_differ_only_in_where_a_null_is_conflict(spark):
+    rows = spark.createDataFrame([(1, 5, 7, None), (1, 5, None, 7)], "key long, t long, a long, b long")
+    with pytest.raises(Exception, match="conflicting rows"):
+        latest_per_key(rows, ["key"], "t").collect()
