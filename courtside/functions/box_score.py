@@ -22,6 +22,17 @@ def season_label(season_id: Column) -> Column:
     return F.concat(year, F.lit("-"), F.substring(next_year, -2, 2))
 
 
+def game_season(game_id: Column) -> Column:
+    """'0022400000017' -> '2024-25': a game id's 4th and 5th characters end its start year.
+
+    46 to 99 lie in the 1900s, 00 to 45 in the 2000s; ids without two digits there give NULL.
+    """
+    digits = F.substring(game_id, 4, 2)
+    year = F.when(digits.rlike("^[0-9]{2}$"), digits.cast("int"))
+    year = year + F.when(year >= 46, 1900).otherwise(2000)
+    return F.concat(year.cast("string"), F.lit("-"), F.substring((year + 1).cast("string"), -2, 2))
+
+
 def parse_game_date(text: Column) -> Column:
     """Game-date text to a date; NULL stays NULL and any other text fails.
 

@@ -23,7 +23,7 @@ from courtside.functions.rounding import rounded_quotient
 from courtside.models import embedding
 from courtside.operators import quality, upsert
 from courtside.operators.ordering import number_rows
-from courtside.plans import answering, entities, incremental, loading, marts, staging
+from courtside.plans import answering, backfill, entities, incremental, kept_vectors, loading, marts, relevance, staging
 from courtside.schemas import (
     DEFAULT_VECTOR_SIZE, EMBEDDINGS, PLAYER_MART_KEY, RAW_PLAYER_GAME_LOGS, RAW_TEAM_GAME_LOGS, RAW_TEAMS,
     TEAM_MART_KEY)
@@ -191,6 +191,18 @@ def player_qualified_ranks(spark: SparkSession, landed: str, min_games: int = ma
         *PLAYER_MART_KEY, "games_played", "ppg", "true_shooting_pct", "ppg_rank", "ts_pct_rank")
 
 
+def player_season_splits(spark: SparkSession, landed: str, min_games: int = marts.MIN_QUALIFIED_GAMES) -> DataFrame:
+    """Build and publish the player mart that keeps seasons apart."""
+    return Warehouse.shared(spark).replace(
+        "mart_player_season_splits", marts.player_season_splits(_player_staging(spark, landed), min_games))
+
+
+def rolling_team_form(spark: SparkSession, landed: str, window_games: int = 10) -> DataFrame:
+    """Build and publish each team's form over its last games, after every game."""
+    return Warehouse.shared(spark).replace(
+        "mart_rolling_team_form", marts.rolling_team_form(_team_staging(spark, landed), window_games))
+
+
 def leaderboards(team_mart: DataFrame, player_mart: DataFrame) -> DataFrame:
     """Team board by win rate and player board by ppg, with positions."""
     teams = team_mart.select(
@@ -398,8 +410,9 @@ def not_null_checks(spark: SparkSession, landed: str) -> DataFrame:
 # -- summaries and embeddings ------------------------------------------------------
 
 def _marts(spark: SparkSession, landed: str):
+    """What summaries are made of; the player text shows no rank, so none is worked out."""
     return (marts.team_season_stats(_team_staging(spark, landed)),
-            marts.player_season_stats(_player_staging(spark, landed)))
+            marts.player_aggregates(_player_staging(spark, landed)))
 
 
 def _stored(spark: SparkSession, landed: str) -> DataFrame | None:
@@ -425,7 +438,7 @@ def team_summary(spark: SparkSession, landed: str) -> DataFrame:
 
 def player_summary(spark: SparkSession, landed: str) -> DataFrame:
     """One descriptive sentence per player and team."""
-    return entities.player_summaries(marts.player_season_stats(_player_staging(spark, landed)))
+    return entities.player_summaries(marts.player_aggregates(_player_staging(spark, landed)))
 
 
 def entity_candidates(spark: SparkSession, landed: str) -> DataFrame:
@@ -588,6 +601,36 @@ def approx_similarity_top_k(spark: SparkSession, landed: str) -> DataFrame:
     return answering.approx_similarity_top_k(_questions(spark, landed), _vectors(spark, landed))
 
 
+def _retrieve_from_marts(spark: SparkSession, landed: str, wh: Warehouse):
+    """Questions, the vector table of the current marts, and the hits of every question."""
+    embedder = embedding.HashingEmbedder()
+    rows = checkpointed(entities.reduce_candidates(entities.entity_candidates(*_marts(spark, landed))))
+    vectors = embedding.embed_texts(rows, "summary", embedder)
+    table = wh.replace("embeddings", rows.join(vectors, rows["summary"] == vectors["text"]).select(
+        *entities.ENTITY_KEY, "entity_name", "summary", "embedding"))
+    asked = _questions(spark, landed)
+    return asked, table, checkpointed(answering.retrieve_for_texts(asked, table, embedder))
+
+
+def embed_then_ask(spark: SparkSession, landed: str) -> DataFrame:
+    """Embed the current marts and all questions with one model, retrieve, and publish the answers.
+
+    Returns the hits; answers are kept in the table ``answers``.
+    """
+    wh = Warehouse.fresh(spark, "embed-then-ask")
+    asked, _, hits = _retrieve_from_marts(spark, landed, wh)
+    with wh.transaction() as tx:
+        tx.write("answers", answering.answer_from_hits(asked, hits))
+        found = tx.write("hits", hits)
+    return found
+
+
+def retrieval_relevance(spark: SparkSession, landed: str) -> DataFrame:
+    """For every question that names a team or player: are the retrieved summaries about them?"""
+    return relevance.retrieval_relevance(
+        *_retrieve_from_marts(spark, landed, Warehouse.fresh(spark, "retrieval-relevance")))
+
+
 # -- streaming ------------------------------------------------------------------------
 
 def _stream_upserts(spark: SparkSession, landed: str, table: str, family) -> DataFrame:
@@ -680,3 +723,20 @@ def run_nightly(spark: SparkSession, warehouse_root: str, landed_night: str, nig
         tx.write("mart_player_season_stats", marts.player_season_stats(player))
         team_mart = tx.write("mart_team_season_stats", marts.team_season_stats(team))
     return team_mart
+
+
+def run_backfill(spark: SparkSession, warehouse_root: str, landed: str, first: str, last: str) -> DataFrame:
+    """Reload whole seasons into the staging kept at ``warehouse_root`` and rebuild both marts."""
+    return backfill.backfill_seasons(Warehouse(spark, warehouse_root), _team_logs(spark, landed),
+                                     _player_logs(spark, landed), first, last)
+
+
+def run_embedding_refresh(spark: SparkSession, warehouse_root: str, embedder=None,
+                          run_time: dt.datetime | None = None) -> entities.RefreshResult:
+    """Update the vectors kept at ``warehouse_root`` from the marts published there.
+
+    Scheduled after each mart rebuild; embeds only summaries that changed.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    return kept_vectors.refresh_kept_vectors(
+        wh, entities.EmbeddingCache(wh), embedder or embedding.HashingEmbedder(embedding.DEFAULT_MODEL), run_time)

@@ -1,8 +1,8 @@
 """Competition ranks ("1, 1, 3") on descending values, NULL counting as greatest.
 
-``rank_over_table`` ranks across a whole table without sending every row to
-one task: it counts rows per distinct value, ranks that small histogram with
-a running sum, and joins the ranks back.  Ranked values are rounded, so the
+``rank_over_table`` ranks across a whole table, or within groups of any size,
+without sending a group's rows to one task: it counts rows per distinct value,
+ranks that small histogram with a running sum, and joins the ranks back.  Ranked values are rounded, so the
 histogram has few rows; adaptive execution broadcasts it when its measured
 size allows and shuffles otherwise.
 """
@@ -25,14 +25,16 @@ def rank_within(value: str, partition: Sequence[str], nulls_first: bool = True)
     return F.rank().over(w).cast("long")
 
 
-def rank_over_table(df: DataFrame, value: str, out: str, nulls_first: bool = True) -> DataFrame:
+def rank_over_table(df: DataFrame, value: str, out: str, nulls_first: bool = True,
+                    within: Sequence[str] = ()) -> DataFrame:
     """Add ``out`` = 1 + number of rows ranked strictly before ``value``
-    (greater values, and NULLs when ``nulls_first``)."""
-    tag = f"_{out}_value"
-    hist = df.groupBy(F.col(value).alias(tag)).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_descending(F.col(tag), nulls_first)).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = hist.select(tag, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1)
+    (greater values, and NULLs when ``nulls_first``), among the rows that
+    share the columns ``within``."""
+    tags = {c: f"_{out}_{c}" for c in (*within, value)}
+    hist = df.groupBy(*[F.col(c).alias(tag) for c, tag in tags.items()]).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*[tags[c] for c in within]).orderBy(
+        _descending(F.col(tags[value]), nulls_first)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hist.select(*tags.values(), (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1)
                         .cast("long").alias(out))
-    joined = df.join(ranks, df[value].eqNullSafe(ranks[tag]), "left")
-    return joined.drop(tag)
+    same = [df[c].eqNullSafe(ranks[tag]) for c, tag in tags.items()]
+    return df.join(ranks, same, "left").drop(*tags.values())

@@ -83,7 +83,14 @@ def _exact_rows(q: np.ndarray, candidates: np.ndarray, vs: np.ndarray, vn: np.nd
     return dots / (qn * vn[candidates])
 
 
-def _score_block(query_id: str, precision: type):
+def _rounded(scores: np.ndarray, places: int | None) -> np.ndarray:
+    """Scores at ``places`` decimal places, half away from zero; None leaves them whole."""
+    if places is None:
+        return scores
+    return np.sign(scores) * np.floor(np.abs(scores) * 10.0 ** places + 0.5) / 10.0 ** places
+
+
+def _score_block(query_id: str, precision: type, places: int | None):
     """Block kernel.  Candidates are picked with matrix products in
     ``precision`` and only they are scored exactly (element-order sums).  Every
     row within the rounding bound of the k-th best stays a candidate, so the
@@ -96,7 +103,8 @@ def _score_block(query_id: str, precision: type):
             numbers, vs = stored["_no"].to_numpy(), _stack(stored["_vec"])
             vn = sequential_norms(vs)
             units = (vs / vn[:, None]).astype(precision)
-            slack = rounding_slack(vs.shape[1], precision)
+            # Rounding can lift a score to the k-th best from just below it.
+            slack = rounding_slack(vs.shape[1], precision) + (0 if places is None else 10.0 ** -places)
             for start in range(0, len(questions), SCORE_BATCH):
                 batch = questions.iloc[start:start + SCORE_BATCH]
                 qs = _stack(batch["_qvec"])
@@ -108,7 +116,7 @@ def _score_block(query_id: str, precision: type):
                     k = min(int(k), len(vs))
                     kth = np.partition(rough[row], len(vs) - k)[len(vs) - k]
                     pool = np.nonzero(rough[row] >= kth - 2 * slack)[0]
-                    scores = _exact_rows(qs[row], pool, vs, vn, qn[row])
+                    scores = _rounded(_exact_rows(qs[row], pool, vs, vn, qn[row]), places)
                     best = best_k(scores, k)
                     qids.append(np.full(len(best), qid))
                     picked.append(numbers[pool[best]])
@@ -137,7 +145,7 @@ def _askable(questions: DataFrame, query_id: str, query_vec: str, k: str) -> Dat
 
 
 def _ranked_hits(asked: DataFrame, numbered: DataFrame, q_blocks: DataFrame, s_blocks: DataFrame,
-                 query_id: str, keep: Sequence[str], precision: type) -> DataFrame:
+                 query_id: str, keep: Sequence[str], precision: type, places: int | None = None) -> DataFrame:
     """Score block pairs that share ``_qb`` and ``_sb``, merge them and look the hits up."""
     # Both sides must group on the same key types, or their rows hash to
     # different partitions and the groups never meet.
@@ -146,7 +154,7 @@ def _ranked_hits(asked: DataFrame, numbered: DataFrame, q_blocks: DataFrame, s_b
                            T.StructField("_no", T.LongType()), T.StructField("similarity", T.DoubleType())])
     scored = (q_blocks.select(query_id, "_k", "_qvec", *keys).groupBy("_qb", "_sb")
               .cogroup(s_blocks.select("_no", "_vec", *keys).groupBy("_qb", "_sb"))
-              .applyInPandas(_score_block(query_id, precision), schema))
+              .applyInPandas(_score_block(query_id, precision, places), schema))
     best = Window.partitionBy(query_id).orderBy(F.col("similarity").desc(), "_no")
     hits = (scored.join(asked.select(query_id, "_k"), query_id)
             .withColumn("rank", F.row_number().over(best).cast("long")).filter(F.col("rank") <= F.col("_k")))
@@ -157,12 +165,13 @@ def _ranked_hits(asked: DataFrame, numbered: DataFrame, q_blocks: DataFrame, s_b
 def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, query_vec: str, k: str,
                  vector: str, keep: Sequence[str], order: Sequence[str],
                  query_block_rows: int | None = None, stored_block_rows: int | None = None,
-                 precision: type = np.float64) -> DataFrame:
+                 precision: type = np.float64, places: int | None = None) -> DataFrame:
     """Rows (query_id, rank, *keep, similarity): each question's k best stored rows.
 
     Questions or stored rows with a zero-length vector are left out, as are
     questions with k below 1.  ``precision`` is that of the matrix products
-    that pick candidates; the result is exact with either.
+    that pick candidates; the result is exact with either.  With ``places``
+    similarities are rounded before rows are ranked.
     """
     ship_code(questions.sparkSession)
     asked, numbered = _askable(questions, query_id, query_vec, k), _numbered(stored, vector, keep, order)
@@ -176,7 +185,7 @@ def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
         .withColumn("_sb", F.explode(F.sequence(F.lit(0), F.lit(sb - 1))))
     s_blocks = numbered.withColumn("_sb", F.pmod(F.xxhash64("_no"), F.lit(sb))) \
         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    return _ranked_hits(asked, numbered, q_blocks, s_blocks, query_id, keep, precision)
+    return _ranked_hits(asked, numbered, q_blocks, s_blocks, query_id, keep, precision, places)
 
 
 def probed_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, query_vec: str, k: str,

@@ -155,7 +155,11 @@ def answer_questions(questions: DataFrame, stored: DataFrame, embedder=None, ans
     """(question_id, hit_count, prompt, answer) for every question."""
     # Checkpointed so question vectors from a paid model are computed once.
     asked = checkpointed(embed_missing_questions(question_table(questions), embedder))
-    hits = similarity_top_k(asked, stored_table(stored), **block_options)
+    return answer_from_hits(asked, similarity_top_k(asked, stored_table(stored), **block_options), answerer, template)
+
+
+def answer_from_hits(asked: DataFrame, hits: DataFrame, answerer=None, template: str = DEFAULT_TEMPLATE) -> DataFrame:
+    """(question_id, hit_count, prompt, answer) for every question, given its retrieved rows."""
     contexts = assemble_context(asked, hits)
     prompts = build_prompts(asked, contexts, template)
     # Answers are paid model output: computed once, then reused.
@@ -178,3 +182,19 @@ def probed_similarity_top_k(questions: DataFrame, stored: DataFrame, clusters: i
     return probed_top_k(questions, stored, query_id="question_id", query_vec="question_vector", k="k",
                         vector="embedding", keep=HIT_COLUMNS, order=TIE_ORDER, clusters=clusters,
                         probes=probes, **block_options)
+
+
+VARIANT_HIT_COLUMNS = ("entity_type", "entity_id", "entity_variant", "entity_name", "summary")
+
+
+def retrieve_for_texts(questions: DataFrame, vectors: DataFrame, embedder, **block_options) -> DataFrame:
+    """Hits of questions embedded by the model that made ``vectors``, ranked by similarity at 6 decimal places.
+
+    A question's own stored vector is not used: it may come from another model.
+    """
+    texts = embed_texts(questions, "question", embedder)
+    asked = checkpointed(questions.join(texts, questions["question"] == texts["text"]).select(
+        "question_id", "k", F.col("embedding").alias("question_vector")))
+    return top_k_cosine(asked, vectors, query_id="question_id", query_vec="question_vector", k="k",
+                        vector="embedding", keep=VARIANT_HIT_COLUMNS,
+                        order=("entity_type", "entity_id", "entity_variant"), places=6, **block_options)

@@ -7,13 +7,15 @@ partial + final hash aggregate.  Means and ratios are rounded exactly (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.rounding import mean_parts, rounded_mean, rounded_quotient
+from courtside.functions.box_score import game_season
+from courtside.functions.rounding import mean_parts, micro_units, rounded_mean, rounded_quotient
 from courtside.operators.ranking import rank_over_table, rank_within
 from courtside.plans.staging import exclude_dnp
-from courtside.schemas import PLAYER_MART_COLUMNS, PLAYER_MART_KEY, TEAM_MART_COLUMNS, TEAM_MART_KEY
+from courtside.schemas import (
+    PLAYER_MART_COLUMNS, PLAYER_MART_KEY, PLAYER_SEASON_COLUMNS, PLAYER_SEASON_KEY, TEAM_MART_COLUMNS, TEAM_MART_KEY)
 
 MIN_QUALIFIED_GAMES = 10
 
@@ -96,11 +98,11 @@ def team_season_stats(staged_teams: DataFrame) -> DataFrame:
     return add_team_ranks(team_season_aggregates(staged_teams)).select(*TEAM_MART_COLUMNS)
 
 
-def player_aggregates(staged_players: DataFrame) -> DataFrame:
-    """Per player and team, seasons blended: games, wins, means, shooting ratios."""
+def player_aggregates(staged_players: DataFrame, key: tuple[str, ...] = PLAYER_MART_KEY) -> DataFrame:
+    """Games, wins, means and shooting ratios per ``key``: by default per player and team, seasons blended."""
     played = exclude_dnp(staged_players)
     parts = [p for out, src, _ in PLAYER_MEANS for p in mean_parts(F.col(src), out)]
-    agg = played.groupBy(*PLAYER_MART_KEY).agg(
+    agg = played.groupBy(*key).agg(
         F.count(F.lit(1)).alias("games_played"),
         F.count_if(F.col("is_win")).alias("wins"),
         F.sum("points").alias("_pts"),
@@ -115,7 +117,7 @@ def player_aggregates(staged_players: DataFrame) -> DataFrame:
     pa_num = F.col("_fga") * 100 + F.col("_fta") * 44 + F.col("_tov") * 100
     pa_den = F.col("games_played") * 100
     return agg.select(
-        *PLAYER_MART_KEY,
+        *key,
         "games_played",
         "wins",
         *[rounded_mean(out, places).alias(out) for out, _, places in PLAYER_MEANS],
@@ -124,10 +126,11 @@ def player_aggregates(staged_players: DataFrame) -> DataFrame:
     )
 
 
-def add_player_ranks(player_stats: DataFrame, min_games: int = MIN_QUALIFIED_GAMES) -> DataFrame:
-    """Ranks over the whole table; shown only for players with ``min_games``."""
-    ranked = rank_over_table(player_stats, "ppg", "_ppg_rank")
-    ranked = rank_over_table(ranked, "true_shooting_pct", "_ts_rank")
+def add_player_ranks(player_stats: DataFrame, min_games: int = MIN_QUALIFIED_GAMES,
+                     within: tuple[str, ...] = ()) -> DataFrame:
+    """Ranks over the whole table, or ``within`` groups; shown only for players with ``min_games``."""
+    ranked = rank_over_table(player_stats, "ppg", "_ppg_rank", within=within)
+    ranked = rank_over_table(ranked, "true_shooting_pct", "_ts_rank", within=within)
     qualified = F.col("games_played") >= min_games
     return ranked.withColumn("ppg_rank", F.when(qualified, F.col("_ppg_rank"))) \
         .withColumn("ts_pct_rank", F.when(qualified, F.col("_ts_rank"))) \
@@ -137,3 +140,31 @@ def add_player_ranks(player_stats: DataFrame, min_games: int = MIN_QUALIFIED_GAM
 def player_season_stats(staged_players: DataFrame, min_games: int = MIN_QUALIFIED_GAMES) -> DataFrame:
     """The 22-column player mart."""
     return add_player_ranks(player_aggregates(staged_players), min_games).select(*PLAYER_MART_COLUMNS)
+
+
+def player_season_splits(staged_players: DataFrame, min_games: int = MIN_QUALIFIED_GAMES) -> DataFrame:
+    """The player mart with a row per season; ranks compare players of one season."""
+    by_season = staged_players.withColumn("season", game_season(F.col("game_id")))
+    return add_player_ranks(player_aggregates(by_season, PLAYER_SEASON_KEY), min_games,
+                            within=("season",)).select(*PLAYER_SEASON_COLUMNS)
+
+
+def rolling_team_form(staged_teams: DataFrame, window_games: int = 10) -> DataFrame:
+    """Record, scoring and margin over each team's last games of the season, after every game.
+
+    The window holds the row's own game and up to ``window_games - 1`` before
+    it.  Games without a date have no place in the order and are left out.  A
+    window partition is one team's season, so it stays small.
+    """
+    last = Window.partitionBy("team_id", "season").orderBy("game_date", "game_id").rowsBetween(1 - window_games, 0)
+    form = staged_teams.filter(F.col("game_date").isNotNull()).select(
+        "game_id", "team_id", "team_abbreviation", "team_name", "season", "game_date",
+        F.count(F.lit(1)).over(last).alias("games"), F.count_if("is_win").over(last).alias("wins"),
+        *[part for out, column in (("avg_points", "points"), ("avg_plus_minus", "plus_minus")) for part in
+          (F.sum(micro_units(F.col(column))).over(last).alias(f"{out}__n"),
+           F.count(column).over(last).alias(f"{out}__c"))])
+    return form.select(
+        "game_id", "team_id", "team_abbreviation", "team_name", "season", "game_date", "games", "wins",
+        (F.col("games") - F.col("wins")).alias("losses"),
+        rounded_quotient(F.col("wins"), F.col("games"), 3).alias("win_pct"),
+        rounded_mean("avg_points", 1).alias("avg_points"), rounded_mean("avg_plus_minus", 1).alias("avg_plus_minus"))

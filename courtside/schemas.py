@@ -198,3 +198,6 @@ PLAYER_MART_COLUMNS = list(PLAYER_MART_KEY) + [
     "avg_plus_minus", "fg_pct", "fg3_pct", "ft_pct", "true_shooting_pct",
     "possession_actions_per_game", "wins", "avg_fantasy_pts", "ppg_rank", "ts_pct_rank",
 ]
+
+PLAYER_SEASON_KEY = (*PLAYER_MART_KEY, "season")
+PLAYER_SEASON_COLUMNS = [*PLAYER_SEASON_KEY, *PLAYER_MART_COLUMNS[len(PLAYER_MART_KEY):]]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.schemas import PLAYER_LOG_ALLOWLIST, TableSpec
@@ -48,16 +48,38 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """Read an extract in CSV, JSON or Parquet.
 
     CSV is read by header with every column as text, so extra or reordered
-    columns are harmless; types are applied when conforming.
+    columns are harmless; JSON values are read as text too.  Types are applied
+    when conforming (see ``text_fields_typed``).
     """
     if fmt == "csv":
         return spark.read.csv(path, header=True, inferSchema=False, escape='"',
                               multiLine=True, nullValue="")
     if fmt == "json":
-        return spark.read.json(path)
+        return spark.read.json(path, primitivesAsString=True)
     return spark.read.format(fmt).load(path)
 
 
+def text_fields_typed(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Columns that arrive as text, made ready for ``conform``: empty text is NULL, a count may be written '12.0'.
+
+    A count with a fraction other than zero fails the job.
+    """
+    whole = {c.name.upper() for c in spec.columns if c.dtype.simpleString() == "bigint"}
+
+    def typed(field) -> Column:
+        value = F.col(f"`{field.name}`")
+        if field.dataType.simpleString() != "string":
+            return value
+        value = F.when(value != "", value)
+        if field.name.upper() in whole:
+            number = value.cast("decimal(38,6)")
+            value = F.when(number.isNull() | (number == F.floor(number)), number.cast("long")).otherwise(
+                F.raise_error(F.concat(F.lit(f"{field.name} is not a whole number: "), value)).cast("long"))
+        return value.alias(field.name)
+
+    return df.select(*[typed(field) for field in df.schema.fields])
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Upper-case every column name; idempotent, values untouched."""
     return df.toDF(*[c.upper() for c in df.columns])
