@@ -13,6 +13,13 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def _sequences(n: int) -> Column:
+    """All runs of ``n`` neighbouring ``words``, each joined by spaces."""
+    runs = F.transform(F.sequence(F.lit(1), F.size("words") - (n - 1)),
+                       lambda at: F.array_join(F.slice("words", at, n), " "))
+    return F.when(F.size("words") >= n, runs).otherwise(F.array().cast("array<string>"))
+
+
 def named_entities(questions: DataFrame, entities: DataFrame) -> DataFrame:
     """Distinct ``question_id, entity_type, entity_id`` of the entities whose name a question holds as whole words.
 
@@ -25,10 +32,7 @@ def named_entities(questions: DataFrame, entities: DataFrame) -> DataFrame:
     # One number for each length a name has, bounded by the longest name.
     lengths = sorted(r[0] for r in names.select(F.size(F.split("name", " "))).distinct().collect())
     asked = questions.select("question_id", F.split(plain_words(F.col("question")), " ").alias("words"))
-    held = [F.when(F.size("words") >= n, F.transform(
-        F.sequence(F.lit(1), F.size("words") - (n - 1)),
-        lambda at, n=n: F.array_join(F.slice("words", at, n), " "))).otherwise(F.array().cast("array<string>"))
-        for n in lengths]
+    held = [_sequences(n) for n in lengths]
     phrases = asked.select("question_id", F.explode(F.array_distinct(
         F.concat(*held) if held else F.array().cast("array<string>"))).alias("name"))
     return phrases.join(names, "name").select("question_id", "entity_type", "entity_id").distinct()

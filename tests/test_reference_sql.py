@@ -34,6 +34,8 @@ CASES = [
     ("possession_actions", marts_sql.POSSESSION_ACTIONS_SQL),
     ("player_qualified_ranks", marts_sql.PLAYER_QUALIFIED_RANKS_SQL),
     ("leaderboard_order", marts_sql.LEADERBOARD_ORDER_SQL),
+    ("player_season_splits", marts_sql.PLAYER_SEASON_SPLITS_SQL),
+    ("rolling_team_form", marts_sql.ROLLING_TEAM_FORM_SQL),
     ("ingest_teams", loading_sql.INGEST_TEAMS_SQL),
     ("ingest_team_game_logs", loading_sql.INGEST_TEAM_GAME_LOGS_SQL),
     ("ingest_player_game_logs", loading_sql.INGEST_PLAYER_GAME_LOGS_SQL),
