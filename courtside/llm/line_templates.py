@@ -7,9 +7,9 @@ template.  A template's fixed words are those that most of its lines have in
 the same place; lines that share fewer than half of them are left alone.
 
 A template is boilerplate when it stands in many documents that otherwise
-differ.  Where most of its documents also share the line before it and the
-line after it, it is part of a copied text; such copies are for document-level
-deduplication to settle, and no line of them is dropped here.
+differ.  Documents that share the nearest lines of their own around it are
+copies of one text and count once; such copies are for document-level
+deduplication to settle.
 """
 
 from __future__ import annotations
@@ -35,62 +35,57 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def parse_line(line: bytes) -> tuple[int, list[int]] | None:
-    """Leaf of a line in the template tree and hashes of its compared words; None for a blank line."""
+def parse_line(line: bytes) -> tuple[int, int, bytes] | None:
+    """Leaf of a line in the template tree, the line's own hash, and its words; None for a blank line."""
     words = line.split()
     if not words:
         return None
-    n = len(words)
-    step = max(1, n / COMPARED_WORDS)
-    compared = [words[int(i * step)] for i in range(min(n, COMPARED_WORDS))]
-    lead, compared = ([FIELD if word.translate(None, DIGITS) != word else word for word in part]
-                      for part in (words[:LEADING_WORDS], compared))
-    leaf = xxhash.xxh3_64_intdigest(b"%d " % n + b" ".join(lead))
-    return _signed(leaf), [xxhash.xxh32_intdigest(word) for word in compared]
-
-
-def _previous_other(leaves: list[int]) -> list[int]:
-    """For each line, the leaf of the nearest line before it that has another leaf; 0 at the start."""
-    out, last, other = [], 0, 0
-    for leaf in leaves:
-        if leaf != last:
-            last, other = leaf, last
-        out.append(other)
-    return out
+    if line.translate(None, DIGITS) != line:
+        words = [FIELD if word.translate(None, DIGITS) != word else word for word in words]
+    leaf = xxhash.xxh3_64_intdigest(b"%d " % len(words) + b" ".join(words[:LEADING_WORDS]))
+    joined = b" ".join(words)
+    return _signed(leaf), _signed(xxhash.xxh3_64_intdigest(joined)), joined
 
 
 def parse_lines(texts: DataFrame) -> DataFrame:
-    """One row per line with words: ``doc_id, line_no, leaf, before, after, compared``."""
+    """One row per line with words: ``doc_id, at, leaf, line, words``."""
     def process(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, body in rows:
-            found = [(i, *parsed) for i, line in enumerate(body.translate(ASCII_LOWER).split(b"\n"))
-                     if (parsed := parse_line(line))]
-            leaves = [leaf for _, leaf, _ in found]
-            around = zip(_previous_other(leaves), reversed(_previous_other(leaves[::-1])))
-            for (i, leaf, compared), (before, after) in zip(found, around):
-                yield key, i, leaf, before, after, compared
+            for at, line in enumerate(body.translate(ASCII_LOWER).split(b"\n")):
+                if parsed := parse_line(line):
+                    yield key, at, *parsed
 
-    return map_texts(texts, process, "doc_id long, line_no int, leaf long, before long, after long, compared array<long>")
+    return map_texts(texts, process, "doc_id long, at int, leaf long, line long, words binary")
 
 
-def recurring_lines(lines: DataFrame, min_docs: int) -> DataFrame:
-    """``doc_id, line_no`` of the lines whose template is boilerplate."""
-    crowded = count_documents(lines, "leaf").where(F.col("n_docs") >= min_docs).select("leaf")
-    lines = checkpointed(lines.join(crowded, "leaf"))
+def fitting_lines(parsed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``line, leaf`` of the distinct lines in ``crowded`` leaves that fit their leaf's template."""
+    step = f"greatest(1, size(words) / {COMPARED_WORDS})"
+    lines = checkpointed(parsed.join(crowded, "leaf").withColumn("words", F.split(F.col("words").cast("string"), " "))
+                         .select("leaf", "line", F.expr(f"transform(sequence(0, least(size(words), {COMPARED_WORDS}) - 1), "
+                                                        f"i -> words[int(i * {step})])").alias("words")))
     # The word that most lines of a leaf have in a place is fixed there, if over half have it.
-    places = lines.select("leaf", F.posexplode("compared").alias("place", "word"))
+    places = lines.select("leaf", F.posexplode("words").alias("place", "word"))
     voted = (places.groupBy("leaf", "place", "word").count()
              .groupBy("leaf", "place").agg(F.max_by("word", "count").alias("word"), F.max("count").alias("most"),
                                            F.sum("count").alias("all")))
-    templates = voted.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct(
-        "place", F.when(2 * F.col("most") > F.col("all"), F.col("word"))))).alias("fixed"))
-    agree = F.expr("size(filter(compared, (word, i) -> word = fixed[i]))")
-    n_fixed = F.expr("size(filter(map_values(fixed), word -> word is not null))")
-    matched = (lines.join(templates, "leaf").where((n_fixed > 0) & (2 * agree >= n_fixed))
-               .select("doc_id", "line_no", "leaf", "before", "after"))
-    matched = checkpointed(matched)
-    boilerplate = recurring_apart(matched, ["leaf"], min_docs)
-    return matched.join(boilerplate, "leaf").select("doc_id", "line_no")
+    fixed = F.when(2 * F.col("most") > F.col("all"), F.col("word")).alias("word")
+    templates = voted.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", fixed))).alias("fixed"))
+    agree = F.expr("size(filter(words, (word, i) -> word = fixed[i].word))")
+    n_fixed = F.expr("size(filter(fixed, x -> x.word is not null))")
+    return (lines.dropDuplicates(["line"]).join(templates, "leaf")
+            .where((n_fixed > 0) & (2 * agree >= n_fixed)).select("line", "leaf"))
+
+
+def recurring_lines(parsed: DataFrame, min_docs: int) -> DataFrame:
+    """``doc_id, at`` of the lines whose template is boilerplate."""
+    lines = checkpointed(parsed.drop("words"))
+    crowded = count_documents(lines, "leaf").where(F.col("n_docs") >= min_docs).select("leaf")
+    # A line that does not fit its leaf's template is a template of its own.
+    fitting = fitting_lines(parsed, crowded).withColumnRenamed("leaf", "template")
+    lines = checkpointed(lines.drop("leaf").join(fitting, "line", "left")
+                         .select("doc_id", "at", F.coalesce("template", "line").alias("template")))
+    return lines.join(recurring_apart(lines, ["template"], min_docs), "template").select("doc_id", "at")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 20, id_col: str = "doc_id",
@@ -105,7 +100,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 20, id_col: str = "doc
     row_key = F.xxhash64(F.col(id_col), F.col(text_col))
     texts = docs.select(row_key.alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
     dropped = (recurring_lines(parse_lines(texts), min_docs).groupBy("doc_id")
-               .agg(F.collect_set("line_no").alias("_dropped_lines")).withColumnRenamed("doc_id", "_row_key"))
+               .agg(F.collect_set("at").alias("_dropped_lines")).withColumnRenamed("doc_id", "_row_key"))
     marked = docs.withColumn("_row_key", row_key).join(dropped, "_row_key", "left")
     kept = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1),
                                  lambda line, i: ~F.array_contains("_dropped_lines", i)), "\n")

@@ -78,11 +78,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
                 F.expr(f"transform(lines, line -> struct({LINE_HASH} AS line, "
                        f"size(split(trim(line), '{SPACE}')) AS n))").alias("lines")))
     measured = checkpointed(measured)
-    # A neighbour equal to the line itself says nothing; 0 stands for the text's start or end.
-    each = (measured.select(F.col("row_key").alias("doc_id"), "host", "lines", F.posexplode("lines").alias("at", "here"))
-            .select("doc_id", "host", "here.line", "here.n",
-                    F.expr("nullif(coalesce(get(lines, at - 1).line, 0), here.line)").alias("before"),
-                    F.expr("nullif(coalesce(get(lines, at + 1).line, 0), here.line)").alias("after")))
+    each = (measured.select(F.col("row_key").alias("doc_id"), "host", F.posexplode("lines").alias("at", "here"))
+            .select("doc_id", "host", "at", "here.line"))
     furniture = recurring_apart(each, ["host", "line"], max_docs_per_host)
     cut = (measured.dropDuplicates(["row_key"]).select("row_key", "host", F.explode("lines").alias("here"))
            .select("row_key", "host", "here.line", "here.n").join(furniture, ["host", "line"])

@@ -159,6 +159,20 @@ def test_quality_rules(spark):
     assert kept.count() == 60 and "Copyright" not in kept.where("doc_id = 1").first().text
 
 
+def test_page_frames_of_several_lines_go(spark):
+    frame = [words(6, s) for s in range(50, 54)]
+    pages = ["\n".join([*frame[:2], words(80, 300 + i), *frame[2:]]) for i in range(30)]
+    # One article in many copies holds the last notice too; its other lines stay.
+    article = [words(60, 60), words(60, 61)]
+    texts = [*pages, *["\n".join([article[0], frame[3], article[1]])] * 60]
+    docs = table(spark, texts).withColumn("source", F.lit("host"))
+    expected = [page.split("\n")[2] for page in pages] + ["\n".join(article)] * 60
+    cut = rows(line_templates.drop_recurring_lines(docs))
+    kept = rows(quality_rules.keep_good_documents(docs))
+    assert [cut[i].text for i in range(90)] == expected
+    assert [kept[i].text for i in range(90)] == expected
+
+
 def test_personal_data_offsets_and_learned_ids(spark):
     # All personal data here is made up for the test.
     texts = [None, "", "é a@b.example_c@d.example +1 (555) 010-9999 x 4111 1111 1111 1111 y 1.2.3.4.5 300.1.1.1"]
