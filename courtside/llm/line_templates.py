@@ -3,8 +3,9 @@
 Lines are parsed by a tree of fixed depth, as log parsers do: the first level
 splits by the number of words, the next ones by the leading words, with words
 that hold a digit read as one variable field.  Lines in one leaf share a
-template.  A template's fixed words are those that most of its lines have in
-the same place; lines that share fewer than half of them are left alone.
+template.  Its fixed words are the leading ones and those that most of the
+leaf's lines have in the same place.  A line fits the template if at least half
+of all its words are fixed ones; any other line stands for itself.
 
 A template is boilerplate when it stands in many documents that otherwise
 differ.  Documents that share the nearest lines of their own around it are
@@ -25,7 +26,6 @@ from courtside.llm.batches import ASCII_LOWER, map_texts
 from courtside.llm.recurrence import count_documents, recurring_apart
 
 LEADING_WORDS = 3
-COMPARED_WORDS = 8  # evenly spaced over the line; all words of a short line
 
 DIGITS = b"0123456789"
 FIELD = b"<*>"
@@ -60,10 +60,8 @@ def parse_lines(texts: DataFrame) -> DataFrame:
 
 def fitting_lines(parsed: DataFrame, crowded: DataFrame) -> DataFrame:
     """``line, leaf`` of the distinct lines in ``crowded`` leaves that fit their leaf's template."""
-    step = f"greatest(1, size(words) / {COMPARED_WORDS})"
-    lines = checkpointed(parsed.join(crowded, "leaf").withColumn("words", F.split(F.col("words").cast("string"), " "))
-                         .select("leaf", "line", F.expr(f"transform(sequence(0, least(size(words), {COMPARED_WORDS}) - 1), "
-                                                        f"i -> words[int(i * {step})])").alias("words")))
+    behind = F.slice(F.split(F.col("words").cast("string"), " "), LEADING_WORDS + 1, F.lit(2**31 - 1))
+    lines = checkpointed(parsed.join(crowded, "leaf").select("leaf", "line", behind.alias("words")))
     # The word that most lines of a leaf have in a place is fixed there, if over half have it.
     places = lines.select("leaf", F.posexplode("words").alias("place", "word"))
     voted = (places.groupBy("leaf", "place", "word").count()
@@ -72,9 +70,10 @@ def fitting_lines(parsed: DataFrame, crowded: DataFrame) -> DataFrame:
     fixed = F.when(2 * F.col("most") > F.col("all"), F.col("word")).alias("word")
     templates = voted.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", fixed))).alias("fixed"))
     agree = F.expr("size(filter(words, (word, i) -> word = fixed[i].word))")
-    n_fixed = F.expr("size(filter(fixed, x -> x.word is not null))")
-    return (lines.dropDuplicates(["line"]).join(templates, "leaf")
-            .where((n_fixed > 0) & (2 * agree >= n_fixed)).select("line", "leaf"))
+    # Lines without words behind the leading ones have no entry in ``templates``: all of them is fixed.
+    return (lines.dropDuplicates(["line"]).join(templates, "leaf", "left")
+            .where((F.size("words") == 0) | (2 * (LEADING_WORDS + agree) >= LEADING_WORDS + F.size("words")))
+            .select("line", "leaf"))
 
 
 def recurring_lines(parsed: DataFrame, min_docs: int) -> DataFrame:

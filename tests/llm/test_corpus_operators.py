@@ -159,6 +159,17 @@ def test_quality_rules(spark):
     assert kept.count() == 60 and "Copyright" not in kept.where("doc_id = 1").first().text
 
 
+def test_sentences_with_a_common_start_stay(spark):
+    # The second line of each text is fixed in places 4 to 12 of 40 only, the third in 20 of 40.
+    few, many = words(9, 70), words(17, 71)
+    texts = ["\n".join([f"one of the {words(9, 400 + i)}", f"this is how {few} {words(28, 500 + i)}",
+                        f"all of our {many} {words(20, 600 + i)}", words(30, 700 + i)]) for i in range(30)]
+    found = rows(line_templates.drop_recurring_lines(table(spark, texts)))
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        assert found[i].text == "\n".join([*lines[:2], lines[3]])
+
+
 def test_page_frames_of_several_lines_go(spark):
     frame = [words(6, s) for s in range(50, 54)]
     pages = ["\n".join([*frame[:2], words(80, 300 + i), *frame[2:]]) for i in range(30)]
