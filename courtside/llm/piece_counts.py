@@ -6,6 +6,9 @@ vocabulary in which every node knows where to go on when the next byte has no
 edge (its failure link) and how many pieces that step finishes.  One pass over
 a word's bytes then gives its number of pieces; no piece is ever built and no
 byte is read twice.
+
+A word's last byte is a symbol of its own, the complement of the byte: only
+pieces that may end a word can take it.
 """
 
 from __future__ import annotations
@@ -21,7 +24,6 @@ from courtside.llm.batches import ASCII_LOWER, keyed_texts, map_texts
 from courtside.llm.bpe import BYTE_SYMBOLS, CACHE_ENTRIES
 
 ROOT = 0
-END = 256  # the symbol after a word's last byte
 
 
 class LongestMatchCounter:
@@ -83,9 +85,12 @@ def load(path: str) -> LongestMatchCounter:
     byte_of = {chr(symbol): byte for byte, symbol in BYTE_SYMBOLS.items()}
     pieces = set()
     for token in model["vocab"]:
-        final = bool(suffix) and token.endswith(suffix)
-        bare = token[:-len(suffix)] if final else token
-        pieces.add(tuple(byte_of.get(c, ord(c)) for c in bare) + (END,) * final)
+        final = token.endswith(suffix)
+        bare = [byte_of.get(c, ord(c)) for c in token.removesuffix(suffix)]
+        if final and bare:
+            pieces.add((*bare[:-1], ~bare[-1]))
+        if not final or not suffix:
+            pieces.add(tuple(bare))
     return LongestMatchCounter(pieces)
 
 
@@ -106,7 +111,7 @@ def count_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
             for word in words:
                 n = known.get(word)
                 if n is None:
-                    n = count((*word, END)) or 1
+                    n = count((*word[:-1], ~word[-1])) or 1
                     if len(word) <= 64:
                         if len(known) >= CACHE_ENTRIES:
                             known.clear()

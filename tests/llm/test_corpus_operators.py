@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on small made-up texts."""
 
+import json
 import zlib
 from collections import Counter
 
@@ -54,6 +55,16 @@ def test_piece_counts_equal_greedy_splitting():
         assert counter.count(text.encode()) == n
 
 
+def test_words_end_in_final_pieces(spark, tmp_path):
+    path = tmp_path / "vocabulary.json"
+    vocab = ["t", "h", "e", "th", "the", "e</w>", "h</w>", "the</w>", "thet"]
+    path.write_text(json.dumps({"model": {"end_of_word_suffix": "</w>", "vocab": {t: i for i, t in enumerate(vocab)}}}))
+    # the|e, thet|h|e, the|h, and thet|h|e|h; no piece ends in t.
+    texts = ["thee", "thethe", "theh", "thetheh", "thet", "the thee"]
+    found = rows(piece_counts.count_pieces(table(spark, texts), str(path)))
+    assert [found[i].n_pieces for i in range(6)] == [2, 3, 2, 4, 1, 3]
+
+
 def test_token_store_keyed_access(spark, odd_texts):
     docs = table(spark, odd_texts).unionByName(table(spark, ["again"]))  # key 0 twice
     manifest = token_store.write_store(docs, bpe.default_tokenizer(), token_store.new_folder(spark), end_id=2, shards=3)
