@@ -42,7 +42,6 @@ VALID = {
 
 # A token that could be an identifier: no white space, with a digit in it.
 CANDIDATE = r"(?<![^\\s])[^\\s0-9]*+[0-9][^\\s]*+"
-# Learned identifiers also hold a letter: the formats have already ruled on bare numbers.
 MIN_CHARS, MIN_DIGITS = 6, 3
 
 ROUNDS = 3
@@ -95,8 +94,7 @@ def _tokens(found: DataFrame) -> DataFrame:
             .select("row_key", "other.start", "other.finish", F.expr(known).alias("known"),
                     before.alias("pattern"), F.xxhash64("other.value").alias("value"),
                     ((F.length("other.value") >= MIN_CHARS)
-                     & (F.length(F.regexp_replace("other.value", "[^0-9]", "")) >= MIN_DIGITS)
-                     & F.col("other.value").rlike("[A-Za-z]")).alias("id_like"))
+                     & (F.length(F.regexp_replace("other.value", "[^0-9]", "")) >= MIN_DIGITS)).alias("id_like"))
             .where(F.col("pattern") != ""))
 
 

@@ -205,6 +205,12 @@ def test_personal_data_offsets_and_learned_ids(spark):
     assert found[15].id == ["id:13:23"] and found[16].id == []
 
 
+def test_bare_numbers_are_learned(spark):
+    # All personal data here is made up for the test.
+    texts = [f"reach me via mail{i}@host.example today" for i in range(12)] + ["reach me via 078-05-1120 today"]
+    assert rows(personal_data.find_personal_data(table(spark, texts)))[12].id == ["id:13:24"]
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).limit(0)
     path = bpe.default_tokenizer()
