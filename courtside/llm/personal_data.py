@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card and phone numbers have formats of their
 own.  They are also the seeds for finding identifiers that have none: the word
-before a seed is a lexical pattern, a pattern that mostly stands before known
+before a seed is a lexical pattern, whatever signs or numbers stand between; a pattern that mostly stands before known
 personal data lends its confidence to the other values it precedes, and those
 values in turn support the further patterns they follow.  A few rounds of this
 exchange over the whole corpus settle the scores; what trusted patterns
@@ -40,6 +40,10 @@ VALID = {
     "phone": f"length({DIGITS}) BETWEEN 9 AND 15",
 }
 
+# The last word with a letter in the text ``gap``, with the signs behind it left
+# out.  Read backwards, so that one pass finds it in texts without white space.
+LAST_WORD = r"reverse(regexp_extract(reverse(gap), '^[^\\p{L}]*+([^\\s]{1,40}+)', 1))"
+
 # A token that could be an identifier: no white space, with a digit in it.
 CANDIDATE = r"(?<![^\\s])[^\\s0-9]*+[0-9][^\\s]*+"
 MIN_CHARS, MIN_DIGITS = 6, 3
@@ -49,22 +53,24 @@ TRUST = 0.6      # confidence from which a pattern is believed
 MIN_VALUES = 5   # distinct values a pattern must have been seen with
 
 
-def _spans(present: str, pattern: str) -> str:
+def _spans(present: str, pattern: str, word: str = "''") -> str:
     """SQL for all matches of ``pattern`` in ``body`` as (start, finish, value, lead).
 
-    The texts between the matches give the offsets.  ``lead`` is the end of the
-    text between a match and the one before it.
+    The texts between the matches give the offsets.  ``lead`` is the ``word``
+    of the nearest ``gap`` before the match that has one.
     """
     return f"""CASE WHEN {present} THEN
     transform(array(struct(split(body, '{pattern}', -1) AS gaps, regexp_extract_all(body, '{pattern}', 0) AS values)), m ->
       aggregate(
-        zip_with(slice(m.gaps, 1, size(m.values)), m.values, (gap, value) -> struct(gap, value)),
-        struct(0 AS at, cast(array() AS array<struct<start:int,finish:int,value:string,lead:string>>) AS found),
+        zip_with(slice(m.gaps, 1, size(m.values)), m.values, (gap, value) -> struct(gap, value, {word} AS word)),
+        struct(0 AS at, '' AS lead, cast(array() AS array<struct<start:int,finish:int,value:string,lead:string>>) AS found),
         (seen, x) -> struct(
           seen.at + length(x.gap) + length(x.value) AS at,
+          CASE WHEN x.word = '' THEN seen.lead ELSE x.word END AS lead,
           array_append(seen.found, struct(seen.at + length(x.gap) AS start,
                                           seen.at + length(x.gap) + length(x.value) AS finish,
-                                          x.value AS value, right(x.gap, 40) AS lead)) AS found),
+                                          x.value AS value,
+                                          CASE WHEN x.word = '' THEN seen.lead ELSE x.word END AS lead)) AS found),
         seen -> seen.found))[0]
     ELSE array() END"""
 
@@ -82,14 +88,14 @@ def find_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                         F.coalesce(F.col(text_col), F.lit("")).alias("body"))
     formats = [F.expr(f"filter({_spans(*search)}, found -> {VALID[kind]})").alias(kind)
                for kind, search in FORMATS.items()]
-    return texts.select("doc_id", "row_key", *formats, F.expr(_spans(HAS_DIGITS, CANDIDATE)).alias("others"))
+    return texts.select("doc_id", "row_key", *formats, F.expr(_spans(HAS_DIGITS, CANDIDATE, LAST_WORD)).alias("others"))
 
 
 def _tokens(found: DataFrame) -> DataFrame:
     """One row per possible identifier: where it is, its pattern and value, and whether a format covers it."""
     known = " OR ".join(f"exists({kind}, x -> x.start < other.finish AND other.start < x.finish)" for kind in FORMATS)
     # The word before the token, without punctuation; tokens at a text's start have no pattern.
-    before = F.regexp_replace(F.regexp_extract(F.lower("other.lead"), r"(\S+)\s*$", 1), r"^\W+|\W+$", "")
+    before = F.regexp_replace(F.lower("other.lead"), r"^[^\p{L}\p{N}]+", "")
     return (found.select("row_key", *FORMATS, F.explode("others").alias("other"))
             .select("row_key", "other.start", "other.finish", F.expr(known).alias("known"),
                     before.alias("pattern"), F.xxhash64("other.value").alias("value"),

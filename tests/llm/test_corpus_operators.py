@@ -211,6 +211,14 @@ def test_bare_numbers_are_learned(spark):
     assert rows(personal_data.find_personal_data(table(spark, texts)))[12].id == ["id:13:24"]
 
 
+def test_context_words_of_any_script_and_distance(spark):
+    # All personal data here is made up for the test.
+    for lead in ("напишите на", "token = \"", "code #", "via 12 / 7 -", f"mark {'- ' * 20_000}"):
+        texts = [f"{lead} mail{i}@host.example x" for i in range(12)] + [f"{lead} AB-1234567 x"]
+        at = len(lead) + 1
+        assert rows(personal_data.find_personal_data(table(spark, texts)))[12].id == [f"id:{at}:{at + 10}"]
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).limit(0)
     path = bpe.default_tokenizer()
