@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from courtside.config import ensure_checkpoint_dir
 from courtside.llm import bpe, decontamination, line_templates, quality_rules, simhash
 
+ROW = "_row_no"
+
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that pass the quality rules, without their hosts' page furniture."""
@@ -29,17 +31,21 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each near-duplicate group, by ``doc_id``; those without one come last."""
+    rows = _numbered(spark, docs)
+    groups = simhash.near_duplicate_groups(rows, shingle_words=4, max_bits=4, id_col=ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = (groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+             .groupBy("component_id").agg(F.min(order)[ROW].alias(ROW)))
+    return rows.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
+    rows = _numbered(spark, docs)
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaking = decontamination.contamination(docs, items).where("n_hit > 0").select("doc_id")
-    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+    leaking = decontamination.contamination(rows, items, id_col=ROW).where("n_hit > 0").select(F.col("doc_id").alias(ROW))
+    return rows.join(leaking, ROW, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,6 +68,16 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     return docs
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, as ``doc_id`` may be missing or repeated.
+
+    The rows are written with their numbers: counted anew, they could differ.
+    """
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/numbered-rows-{uuid.uuid4().hex[:12]}"
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """``n_chars`` follows a text that was cut."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from courtside.llm import (bloom_lm, bpe, decontamination, line_templates, personal_data, piece_counts, quality_rules,
                            simhash, substring_dedup, token_store)
 
@@ -219,6 +220,18 @@ def test_context_words_of_any_script_and_distance(spark):
         assert rows(personal_data.find_personal_data(table(spark, texts)))[12].id == [f"id:{at}:{at + 10}"]
 
 
+def test_pipeline_keeps_and_drops_rows_without_a_key(spark, tmp_path):
+    leak = words(12, 80)
+    spark.createDataFrame([(1, leak)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(None, words(60, 81)), (None, words(60, 82)), (5, words(60, 83)), (5, words(60, 83)), (None, words(60, 83)),
+             (None, f"{words(60, 84)} {leak}"), (6, f"{words(60, 85)} {leak}")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    once = corpus_pipeline.near_dedup(spark, docs, str(tmp_path))
+    assert sorted(map(str, once.collect())) == sorted(map(str, docs.limit(3).collect() + docs.collect()[5:]))
+    clean = corpus_pipeline.decontaminate(spark, docs, str(tmp_path))
+    assert sorted(map(str, clean.collect())) == sorted(map(str, docs.collect()[:5]))
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).limit(0)
     path = bpe.default_tokenizer()
