@@ -60,10 +60,10 @@ def test_words_end_in_final_pieces(spark, tmp_path):
     path = tmp_path / "vocabulary.json"
     vocab = ["t", "h", "e", "th", "the", "e</w>", "h</w>", "the</w>", "thet"]
     path.write_text(json.dumps({"model": {"end_of_word_suffix": "</w>", "vocab": {t: i for i, t in enumerate(vocab)}}}))
-    # the|e, thet|h|e, the|h, and thet|h|e|h; no piece ends in t.
-    texts = ["thee", "thethe", "theh", "thetheh", "thet", "the thee"]
+    # e|t|h, as th cannot end a word, thet|h|e, the|h, and thet|h|e|h; no final piece ends in t.
+    texts = ["eth", "thethe", "theh", "thetheh", "thet", "the eth"]
     found = rows(piece_counts.count_pieces(table(spark, texts), str(path)))
-    assert [found[i].n_pieces for i in range(6)] == [2, 3, 2, 4, 1, 3]
+    assert [found[i].n_pieces for i in range(6)] == [3, 3, 2, 4, 1, 4]
 
 
 def test_token_store_keyed_access(spark, odd_texts):
@@ -172,14 +172,15 @@ def test_quality_rules(spark):
 
 
 def test_sentences_with_a_common_start_stay(spark):
-    # The second line of each text is fixed in places 4 to 12 of 40 only, the third in 20 of 40.
+    # Of the three lines between others, 3 of 12, 12 of 40 and 20 of 40 words are the same in all texts.
     few, many = words(9, 70), words(17, 71)
-    texts = ["\n".join([f"one of the {words(9, 400 + i)}", f"this is how {few} {words(28, 500 + i)}",
-                        f"all of our {many} {words(20, 600 + i)}", words(30, 700 + i)]) for i in range(30)]
+    texts = ["\n".join([words(30, 700 + i), f"one of the {words(9, 400 + i)}", words(31, 800 + i),
+                        f"this is how {few} {words(28, 500 + i)}", words(32, 900 + i),
+                        f"all of our {many} {words(20, 600 + i)}", words(33, 1000 + i)]) for i in range(30)]
     found = rows(line_templates.drop_recurring_lines(table(spark, texts)))
     for i, text in enumerate(texts):
         lines = text.split("\n")
-        assert found[i].text == "\n".join([*lines[:2], lines[3]])
+        assert found[i].text == "\n".join([*lines[:5], lines[6]])
 
 
 def test_page_frames_of_several_lines_go(spark):
