@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bloom_lm, bpe, decontamination, line_templates, personal_data, piece_counts, quality_rules, simhash, substring_dedup, token_store
+from courtside.llm import bloom_lm, bpe, centroids, decontamination, line_templates, personal_data, piece_counts, quality_rules, simhash, substring_dedup, token_store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +86,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scores = bloom_lm.score(docs, bloom_lm.train(docs, ~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means of all embedding vectors: 16 clusters, 3 rounds, with a digest of each vector's centroid."""
+    found = centroids.cluster(_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
