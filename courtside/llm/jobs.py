@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bloom_lm, bpe, centroids, decontamination, line_templates, personal_data, piece_counts, quality_rules, simhash, substring_dedup, token_store
+from courtside.llm import bloom_lm, bpe, centroids, decontamination, line_templates, personal_data, piece_counts, quality_rules, simhash, substring_dedup, token_alignment, token_store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +93,11 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     found = centroids.cluster(_table(spark, folder, "embeddings"))
     digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
     return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Align a byte-level and a SentencePiece tokenizer over all documents, with a digest of each one's groups."""
+    _, found = token_alignment.align_corpus(_table(spark, folder, "documents"), bpe.default_tokenizer("byte_bpe_50k.json"),
+                                            bpe.default_tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
