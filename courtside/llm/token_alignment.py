@@ -16,8 +16,10 @@ send the counts of all links to every task.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -31,8 +33,12 @@ from courtside.llm.batches import keyed_texts, map_texts, write_shared
 from courtside.llm.bpe import BYTE_SYMBOLS
 
 CACHE_ENTRIES = 100_000  # words whose alignment a worker keeps, in each of two generations
+SHORT = 64               # characters of a word worth keeping
 SPACE_SIGN = "▁"    # stands for a space in B's pieces
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
+# How byte-level BPE splits texts before it merges.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+UNLIKE = (0, 0, 0, b"", b"", "")  # what a text without tokens has
 
 
 class Aligner:
@@ -53,39 +59,63 @@ class Aligner:
                         for i, piece in enumerate(pieces)]
         own = {piece: i for i, piece in reversed([*enumerate(self.b_bytes)]) if not self.b.is_control(i)}
         #: For every A token the B token with the same bytes, or -1.
-        self.same = np.array([own.get(self.a_bytes.get(i), -1) for i in range(max(self.a_bytes) + 1)])
+        self.same = [own.get(self.a_bytes.get(i), -1) for i in range(max(self.a_bytes) + 1)]
+        self.same_text = [f"{a}|{b}" for a, b in enumerate(self.same)]
         # A space after a word begins a new token in both, unless a piece holds text on both its sides.
         self.cuts_words = len(self.a.pre_tokenizer.pre_tokenize_str("a b")) == 2 and not any(
             SPACE_SIGN in piece.lstrip(SPACE_SIGN) for piece in pieces)
-        self._recent: dict[str, tuple | None] = {}
-        self._older: dict[str, tuple | None] = {}
-
-    def _align_new(self, word: str) -> tuple | None:
-        a, b = self.a.encode(f" {word}", add_special_tokens=False).ids, self.b.encode(word)
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == f" {word}".encode():
-            return None
+        self._encode_short = self._fast_encoder(a_file)
+        self._recent: dict[str, tuple] = {}
+        self._older: dict[str, tuple] = {}
+
+    def _fast_encoder(self, a_file: str) -> Callable[[str], list[int]]:
+        """A quicker encoder with the same ids; it overflows on long runs of white space, so it gets short words only."""
+        import tiktoken
+        with open(a_file, encoding="utf-8") as f:
+            spec = json.load(f)
+        merged = [self.a.token_to_id("".join(m if isinstance(m, list) else m.split(" "))) for m in spec["model"]["merges"]]
+        if merged != sorted(merged):  # then ids do not tell the order of the merges
+            return lambda text: self.a.encode(text, add_special_tokens=False).ids
+        special = {token["id"] for token in spec["added_tokens"]}
+        return tiktoken.Encoding("a", pat_str=BYTE_LEVEL_PATTERN, special_tokens={}, mergeable_ranks={
+            token: i for i, token in self.a_bytes.items() if i not in special}).encode_ordinary
+
+    def _align_word(self, text: bytes, a: list[int], b: list[int]) -> tuple:
+        """``n_a, n_b, n_groups, same, other, groups`` of one word; ``UNLIKE`` if B does not give the text back."""
+        a_parts = [*map(self.a_bytes.__getitem__, a)]
+        if b"".join(a_parts) != text:
+            return UNLIKE
+        if [*map(self.same.__getitem__, a)] == b:  # every group is one token on each side
+            return len(a), len(b), len(a), array("i", a).tobytes(), b"", ";".join(map(self.same_text.__getitem__, a))
+        b_parts = [*map(self.b_bytes.__getitem__, b)]
+        if b"".join(b_parts) != text:
+            return UNLIKE
         b_ends = {end: j for j, end in enumerate(accumulate(map(len, b_parts)), 1)}
         groups, same, other, i, j = [], [], [], 0, 0
         for i_end, end in enumerate(accumulate(map(len, a_parts)), 1):
-            j_end = b_ends.get(end)
-            if j_end:
-                groups.append(f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
-                if self.same[a[i_end - 1]] == b[j_end - 1]:  # the same bytes, so both begin together too
-                    same.append(a[i_end - 1])
+            if end in b_ends:
+                j_end = b_ends[end]
+                last = a[i_end - 1]
+                if self.same[last] == b[j_end - 1]:  # the same bytes, so both begin together too
+                    same.append(last)
+                    groups.append(self.same_text[last])
                 else:
-                    other.append((a[i_end - 1] << 32) + b[j_end - 1])
+                    other.append((last << 32) + b[j_end - 1])
+                    groups.append(f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
                 i, j = i_end, j_end
-        return len(a), len(b), len(groups), np.array(same, np.int32).tobytes(), np.array(other, np.int64).tobytes(), ";".join(groups)
-
-    def _align_word(self, word: str) -> tuple | None:
-        found = self._recent.get(word)
-        if found is None:
-            found = self._older.get(word) or self._align_new(word)
-            if len(word) <= 64:
-                if len(self._recent) >= CACHE_ENTRIES:
-                    self._recent, self._older = {}, self._recent
-                self._recent[word] = found
+        return len(a), len(b), len(groups), array("i", same).tobytes(), array("q", other).tobytes(), ";".join(groups)
+
+    def _learn(self, words: list[str]) -> dict[str, tuple]:
+        """Align words that are not in the table of recent ones, and keep the short ones there."""
+        found = {word: self._older[word] for word in words if word in self._older}
+        new = [word for word in dict.fromkeys(words) if word not in found]
+        for word, b in zip(new, self.b.encode(new, num_threads=1)):
+            text = f" {word}"
+            a = self._encode_short(text) if len(word) <= SHORT else self.a.encode(text, add_special_tokens=False).ids
+            found[word] = self._align_word(text.encode(), a, b)
+        if len(self._recent) >= CACHE_ENTRIES:
+            self._recent, self._older = {}, self._recent
+        self._recent.update((word, entry) for word, entry in found.items() if len(word) <= SHORT)
         return found
 
     def align(self, text: str) -> tuple:
@@ -93,10 +123,16 @@ class Aligner:
 
         The links are packed integers; a text without tokens has zeros and empty values.
         """
+        if not text:
+            return UNLIKE
         words = WORD_START.split(text) if self.cuts_words else [text]
-        found = [*map(self._align_word, words)] if text else [None]
-        if None in found:
-            return 0, 0, 0, b"", b"", ""
+        known = self._recent
+        new = [word for word in words if word not in known]
+        if new:
+            known = {**{word: known[word] for word in words if word in known}, **self._learn(new)}
+        found = [*map(known.__getitem__, words)]
+        if UNLIKE in found:
+            return UNLIKE
         n_a, n_b, n_groups, same, other, groups = zip(*found)
         return sum(n_a), sum(n_b), sum(n_groups), b"".join(same), b"".join(other), ";".join(groups)
 
@@ -140,7 +176,7 @@ def count_links(aligned: DataFrame, a_file: str, b_file: str) -> DataFrame:
     ship_code(aligned.sparkSession)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = load(a_file, b_file).same
+        known = np.array(load(a_file, b_file).same)
         vector = np.zeros(len(known), np.int64)
         pairs, n_pairs = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
@@ -180,7 +216,7 @@ def align_corpus(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n, is_best = table.value
-        known = load(a_file, b_file).same
+        known = np.array(load(a_file, b_file).same)
         for batch in batches:
             n_links, n_best, count_sum = (np.zeros(batch.num_rows, np.int64) for _ in range(3))
             for name, kind in (("same", np.int32), ("other", np.int64)):
