@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bloom_lm, bpe, centroids, decontamination, line_templates, personal_data, piece_counts, quality_rules, simhash, substring_dedup, token_alignment, token_store
+from courtside.llm import bloom_lm, bpe, centroids, decontamination, line_templates, personal_data, piece_counts, quality_rules, secret_scan, simhash, substring_dedup, token_alignment, token_store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +101,16 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
                                             bpe.default_tokenizer("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents: counts, a digest of the fixed forms' spans, and all spans."""
+    found = secret_scan.find_secrets(_table(spark, folder, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["finish"])), ",")
+
+    return found.select(
+        "doc_id", *(F.size(F.filter("strong", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.STRONG),
+        F.sha2(listed(F.col("strong")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.array_sort(F.concat("strong", "linked"))).alias("spans"))
