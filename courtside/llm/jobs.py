@@ -96,11 +96,9 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
-    """Align a byte-level and a SentencePiece tokenizer over all documents, with a digest of each one's groups."""
-    _, found = token_alignment.align_corpus(_table(spark, folder, "documents"), bpe.default_tokenizer("byte_bpe_50k.json"),
-                                            bpe.default_tokenizer("piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    return found.withColumn("groups_sha256", digest).drop("groups")
+    """Align a byte-level and a SentencePiece tokenizer over all documents."""
+    return token_alignment.align_corpus(_table(spark, folder, "documents"), bpe.default_tokenizer("byte_bpe_50k.json"),
+                                        bpe.default_tokenizer("piece_bpe_32k.model"))[1]
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

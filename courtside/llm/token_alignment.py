@@ -25,6 +25,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,8 +154,8 @@ def _unpacked(batch: pa.RecordBatch, name: str, kind: type) -> tuple[np.ndarray,
 def align_texts(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Align every text: ``doc_id, n_a, n_b, n_groups, same, other, groups``.
 
-    One row per input row, written to the shared folder as both passes over the
-    links read it.  A missing or empty text, and one that B does not give back
+    One row per input row.  ``groups`` lists each group as ``a1,a2|b1``, with
+    semicolons between; the other links are packed integers.  A missing or empty text, and one that B does not give back
     byte for byte, has no tokens: zeros and empty values.
     """
     def process(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -167,16 +168,16 @@ def align_texts(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id
     return map_texts(texts, process, f"doc_id {key_type}, n_a long, n_b long, n_groups long, same binary, other binary, groups string")
 
 
-def count_links(aligned: DataFrame, a_file: str, b_file: str) -> DataFrame:
+def count_links(aligned: DataFrame, same: Broadcast) -> DataFrame:
     """How often each A token is linked to each B token in the corpus: ``a, b, n``.
 
-    Tasks send one number per A token for links of the same bytes, and one per
-    pair for the others.
+    ``same`` has for every A token the B token with its bytes.  Tasks send one
+    number per A token for such links, and one per pair for the others.
     """
     ship_code(aligned.sparkSession)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.array(load(a_file, b_file).same)
+        known = same.value
         vector = np.zeros(len(known), np.int64)
         pairs, n_pairs = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
@@ -199,13 +200,17 @@ def align_corpus(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
     """Align every text and weigh its links by the whole corpus.
 
     Returns the links with their counts (``a, b, n``), and one row per text:
-    ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups``.
+    ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``.
     ``n_best`` counts the links that are their B token's most frequent, ties
-    included; ``count_sum`` adds up the counts of the text's links.  Texts
-    without tokens have zeros and an empty ``groups``; repeated rows all count.
+    included; ``count_sum`` adds up the counts of the text's links; texts cut
+    alike have the same digest of their groups.  Texts without tokens have zeros
+    and an empty digest; repeated rows all count.
     """
-    aligned = write_shared(align_texts(docs, a_file, b_file, id_col, text_col), "aligned-tokens")
-    links = write_shared(count_links(aligned, a_file, b_file), "token-links")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    aligned = align_texts(docs, a_file, b_file, id_col, text_col).withColumn("groups_sha256", digest).drop("groups")
+    aligned = write_shared(aligned, "aligned-tokens")  # read by both passes over the links
+    same = docs.sparkSession.sparkContext.broadcast(np.array(load(a_file, b_file).same))
+    links = write_shared(count_links(aligned, same), "token-links")
     found = links.toArrow()  # bounded by the vocabularies
     a, b, n = (found.column(name).to_numpy().astype(np.int64) for name in ("a", "b", "n"))
     order = np.argsort((a << 32) + b)
@@ -216,7 +221,7 @@ def align_corpus(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n, is_best = table.value
-        known = np.array(load(a_file, b_file).same)
+        known = same.value
         for batch in batches:
             n_links, n_best, count_sum = (np.zeros(batch.num_rows, np.int64) for _ in range(3))
             for name, kind in (("same", np.int32), ("other", np.int64)):
@@ -227,9 +232,9 @@ def align_corpus(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
                     total += np.diff(np.concatenate([[0], np.cumsum(values[place], dtype=np.int64)])[ends])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups")), *map(pa.array, (n_links, n_best, count_sum)),
-                 batch.column("groups")],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+                 batch.column("groups_sha256")],
+                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
     key_type = aligned.schema["doc_id"].dataType.simpleString()
     return links, aligned.mapInArrow(weigh, f"doc_id {key_type}, n_a long, n_b long, n_groups long, n_links long, "
-                                            "n_best long, count_sum long, groups string")
+                                            "n_best long, count_sum long, groups_sha256 string")
