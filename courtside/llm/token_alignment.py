@@ -33,7 +33,7 @@ from courtside.config import ship_code
 from courtside.llm.batches import keyed_texts, map_texts, write_shared
 from courtside.llm.bpe import BYTE_SYMBOLS
 
-CACHE_ENTRIES = 100_000  # words whose alignment a worker keeps, in each of two generations
+CACHE_ENTRIES = 200_000  # words whose alignment a worker keeps, in each of two generations
 SHORT = 64               # characters of a word worth keeping
 SPACE_SIGN = "▁"    # stands for a space in B's pieces
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
