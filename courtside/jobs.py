@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,9 @@ from courtside.functions.rounding import rounded_quotient
 from courtside.models import embedding
 from courtside.operators import quality, upsert
 from courtside.operators.ordering import number_rows
-from courtside.plans import answering, backfill, entities, incremental, kept_vectors, loading, marts, relevance, staging
+from courtside.plans import (
+    answering, backfill, entities, incremental, kept_vectors, loading, marts, night_runs, relevance, season_run,
+    staging)
 from courtside.schemas import (
     DEFAULT_VECTOR_SIZE, EMBEDDINGS, PLAYER_MART_KEY, RAW_PLAYER_GAME_LOGS, RAW_TEAM_GAME_LOGS, RAW_TEAMS,
     TEAM_MART_KEY)
@@ -374,13 +377,11 @@ def merge_upsert(spark: SparkSession, landed: str, cut: dt.datetime = DEFAULT_CU
 
 
 def _incremental(spark: SparkSession, logs: DataFrame, family, purpose: str) -> DataFrame:
-    """Publish the staging history of every landed night and the staging the
-    last night left; the history answers "staging after night N" for any N."""
+    """Staging after every landed night; each run of nights is published as it finishes."""
     wh = Warehouse.fresh(spark, purpose)
-    with wh.transaction() as tx:
-        history = tx.write(f"{family.name}_history", incremental.catch_up_history(logs, family))
-        current = tx.write(family.name, history.filter(F.col("replaced_on").isNull()).select(*family.columns))
-    return current
+    night_runs.run_new_nights(wh, {family: logs})
+    staged = night_runs.read_staging(wh, family)
+    return family.stage(logs.limit(0)) if staged is None else staged
 
 
 def incremental_team_logs(spark: SparkSession, landed: str) -> DataFrame:
@@ -393,10 +394,22 @@ def incremental_player_logs(spark: SparkSession, landed: str) -> DataFrame:
     return _incremental(spark, _player_logs(spark, landed), incremental.PLAYER, "incremental-player")
 
 
+def run_new_nights(spark: SparkSession, warehouse_root: str, landed: str) -> DataFrame | None:
+    """The scheduled nightly job: stage all nights landed since the last run and bring both marts up to date.
+
+    Nights that were missed are caught up.  If one fails, the nights before it
+    stay published and the next call starts from there.  Returns the team mart.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    logs = {incremental.TEAM: _team_logs(spark, landed), incremental.PLAYER: _player_logs(spark, landed)}
+    night_runs.run_new_nights(wh, logs, with_marts=True)
+    return wh.read("mart_team_season_stats")
+
+
 def refresh_marts(spark: SparkSession, landed: str) -> DataFrame:
-    """Incremental staging of both logs, then both marts, published together."""
-    wh = Warehouse.fresh(spark, "refresh-marts")
-    return incremental.refresh_marts(wh, _team_logs(spark, landed), _player_logs(spark, landed))
+    """Every landed night staged from an empty warehouse, with both marts kept up to date; the team mart."""
+    mart = run_new_nights(spark, Warehouse.fresh(spark, "refresh-marts").root, landed)
+    return marts.team_season_stats(_team_staging(spark, landed)).limit(0) if mart is None else mart
 
 
 def not_null_checks(spark: SparkSession, landed: str) -> DataFrame:
@@ -459,7 +472,7 @@ def _cache(spark: SparkSession, landed: str) -> DataFrame:
 def embedding_cache_lookup(spark: SparkSession, landed: str,
                            model_id: str = embedding.DEFAULT_MODEL) -> DataFrame:
     """Changed summaries split into cache hits (with vectors) and misses."""
-    changes = detect_changes(spark, landed)
+    changes = checkpointed(detect_changes(spark, landed))
     return entities.cache_lookup(changes, _cache(spark, landed), model_id).select(
         *entities.ENTITY_KEY, "summary", "cached", "embedding")
 
@@ -479,7 +492,7 @@ def embedding_cache_update(spark: SparkSession, landed: str,
     """The cache after embedding every missing changed summary."""
     wh = Warehouse.fresh(spark, "cache-update")
     cache = entities.EmbeddingCache(wh, read_landed(spark, landed, "summary_cache"))
-    looked_up = entities.cache_lookup(detect_changes(spark, landed), cache.read(), model_id)
+    looked_up = entities.cache_lookup(checkpointed(detect_changes(spark, landed)), cache.read(), model_id)
     entities.fill_cache(cache, looked_up.filter(~F.col("cached")),
                         embedding.HashingEmbedder(model_id), model_id)
     return cache.read()
@@ -502,12 +515,12 @@ def upsert_embeddings(spark: SparkSession, landed: str, run_time: dt.datetime |
     return wh.replace("embeddings", table.select(*entities.VECTOR_COLUMNS))
 
 
-def _refresh(spark: SparkSession, landed: str, wh: Warehouse, **options) -> entities.RefreshResult:
+def _refresh(spark: SparkSession, landed: str, wh: Warehouse, embedder=None, **options) -> entities.RefreshResult:
     cache = entities.EmbeddingCache(wh, read_landed(spark, landed, "summary_cache"))
     candidates = entities.entity_candidates(*_marts(spark, landed))
     return entities.refresh_embeddings(
         wh, candidates, landed_io.read_optional(spark, landed, "entity_vectors"), cache,
-        embedding.HashingEmbedder(embedding.DEFAULT_MODEL), **options)
+        embedder or embedding.HashingEmbedder(embedding.DEFAULT_MODEL), **options)
 
 
 def refresh_embeddings(spark: SparkSession, landed: str, run_time: dt.datetime | None = None) -> DataFrame:
@@ -518,29 +531,34 @@ def refresh_embeddings(spark: SparkSession, landed: str, run_time: dt.datetime |
 def embedding_refresh_stats(spark: SparkSession, landed: str,
                             model_id: str = embedding.DEFAULT_MODEL) -> DataFrame:
     """Counts of a refresh: total, changed, unchanged, cached and fresh."""
-    candidates = entities.entity_candidates(*_marts(spark, landed))
+    candidates = checkpointed(entities.entity_candidates(*_marts(spark, landed)))
     changes = entities.detect_changes(candidates, _stored(spark, landed))
     return entities.refresh_stats(candidates, entities.cache_lookup(changes, _cache(spark, landed), model_id))
 
 
-class _Stop(Exception):
-    pass
+class _Unplugged:
+    """An embedder that fails after its first answer."""
 
+    def __init__(self, embedder):
+        self.embedder, self.answered = embedder, False
 
-def resume_embedding_refresh(spark: SparkSession, landed: str, run_time: dt.datetime | None = None,
-                             chunks: int = 4) -> DataFrame:
-    """Stop a refresh after its first saved cache chunk, then run it again to the end."""
-    wh = Warehouse.fresh(spark, "resume-embeddings")
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    def embed(self, texts: list[str]) -> list[list[float]]:
+        if self.answered:
+            raise ConnectionError("the model does not answer any more")
+        self.answered = True
+        return self.embedder.embed(texts)
 
-    def stop(chunk: int) -> None:
-        raise _Stop(f"stopped after chunk {chunk}")
 
+def resume_embedding_refresh(spark: SparkSession, landed: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Stop a refresh after its first paid batch, then run it again to the end."""
+    wh = Warehouse.fresh(spark, "resume-embeddings")
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    embedder = embedding.HashingEmbedder(embedding.DEFAULT_MODEL)
     try:
-        _refresh(spark, landed, wh, run_time=run_time, chunks=chunks, on_chunk_saved=stop)
-    except _Stop:
+        _refresh(spark, landed, wh, _Unplugged(embedder), run_time=run_time, tasks=1, batch_size=10)
+    except PySparkException:
         pass
-    return _refresh(spark, landed, wh, run_time=run_time, chunks=chunks).table
+    return _refresh(spark, landed, wh, run_time=run_time).table
 
 
 def cosine_similarity(spark: SparkSession, landed: str) -> DataFrame:
@@ -740,3 +758,26 @@ def run_embedding_refresh(spark: SparkSession, warehouse_root: str, embedder=Non
     wh = Warehouse(spark, warehouse_root)
     return kept_vectors.refresh_kept_vectors(
         wh, entities.EmbeddingCache(wh), embedder or embedding.HashingEmbedder(embedding.DEFAULT_MODEL), run_time)
+
+
+def run_season_extracts(spark: SparkSession, warehouse_root: str, landed: str,
+                        season: str = loading.DEFAULT_SEASON) -> DataFrame:
+    """The nightly job where the source delivers the whole season: raw tables, staging and marts in one publish.
+
+    Returns the player mart.
+    """
+    return season_run.run_season_extracts(Warehouse(spark, warehouse_root), read_landed(spark, landed, "teams"),
+                                          _team_logs(spark, landed), _player_logs(spark, landed), season)
+
+
+def ask_kept_vectors(spark: SparkSession, warehouse_root: str, landed: str, embedder=None, answerer=None) -> DataFrame:
+    """Answer the landed questions from the vector table that ``run_embedding_refresh`` keeps.
+
+    Questions are embedded by the model that made the table, which is only read.
+    """
+    table = Warehouse(spark, warehouse_root).read(kept_vectors.TABLE)
+    if table is None:
+        raise ValueError(f"no kept vectors in {warehouse_root}")
+    asked = _questions(spark, landed)
+    hits = answering.retrieve_for_texts(asked, table, embedder or embedding.HashingEmbedder(embedding.DEFAULT_MODEL))
+    return answering.answer_from_hits(asked, checkpointed(hits), answerer)

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from courtside.config import ship_code
 from courtside.models.calls import RequestBudget, batches, call_with_retry
+from courtside.sources.batch_files import BatchFiles
 
 BATCH_SIZE = 50
 REQUESTS_PER_MINUTE = 3000
@@ -59,9 +60,12 @@ class HashingEmbedder:
 
 def embed_texts(texts: DataFrame, text_col: str, embedder, batch_size: int = BATCH_SIZE,
                 requests_per_minute: int | None = REQUESTS_PER_MINUTE, tasks: int | None = None,
-                max_retries: int = 5) -> DataFrame:
+                max_retries: int = 5, saved: BatchFiles | None = None) -> DataFrame:
     """(text, embedding) for every distinct non-NULL text of ``text_col``.
 
+    With ``saved`` each batch is stored as soon as the model has answered, and
+    a batch found there is not sent again.
+
     ``requests_per_minute`` is the whole job's budget; each of ``tasks``
     tasks gets an equal share (so there are never more tasks than requests).
     None lifts the budget.
@@ -74,6 +78,8 @@ def embed_texts(texts: DataFrame, text_col: str, embedder, batch_size: int = BAT
     share = None if requests_per_minute is None else max(1, requests_per_minute // parallel)
     distinct = (texts.select(F.col(text_col).alias("text")).filter(F.col("text").isNotNull())
                 .distinct().repartition(parallel, "text"))
+    if saved is not None:
+        distinct = distinct.sortWithinPartitions("text")  # a task run again forms the same batches
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         budget = None if share is None else RequestBudget(share)
@@ -81,8 +87,12 @@ def embed_texts(texts: DataFrame, text_col: str, embedder, batch_size: int = BAT
             values = frame["text"].tolist()
             vectors: list = []
             for batch in batches(values, batch_size):
-                vectors.extend(call_with_retry(embedder.embed, batch, max_retries=max_retries,
-                                               budget=budget))
+                found = saved.load(batch) if saved else None
+                if found is None:
+                    found = call_with_retry(embedder.embed, batch, max_retries=max_retries, budget=budget)
+                    if saved:
+                        saved.save(batch, found)
+                vectors.extend(found)
             yield pd.DataFrame({"text": values, "embedding": vectors})
 
     schema = T.StructType([T.StructField("text", T.StringType()),

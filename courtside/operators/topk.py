@@ -90,7 +90,7 @@ def _rounded(scores: np.ndarray, places: int | None) -> np.ndarray:
     return np.sign(scores) * np.floor(np.abs(scores) * 10.0 ** places + 0.5) / 10.0 ** places
 
 
-def _score_block(query_id: str, precision: type, places: int | None):
+def _score_block(query_id: str, precision: type, places: int | None = None):
     """Block kernel.  Candidates are picked with matrix products in
     ``precision`` and only they are scored exactly (element-order sums).  Every
     row within the rounding bound of the k-th best stays a candidate, so the

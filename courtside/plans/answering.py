@@ -197,4 +197,4 @@ def retrieve_for_texts(questions: DataFrame, vectors: DataFrame, embedder, **blo
         "question_id", "k", F.col("embedding").alias("question_vector")))
     return top_k_cosine(asked, vectors, query_id="question_id", query_vec="question_vector", k="k",
                         vector="embedding", keep=VARIANT_HIT_COLUMNS,
-                        order=("entity_type", "entity_id", "entity_variant"), places=6, **block_options)
+                        order=VARIANT_HIT_COLUMNS, places=6, **block_options)

@@ -3,16 +3,15 @@
 Candidates are the mart rows rendered as text.  A candidate is unchanged
 when a stored vector row has its entity and exactly its summary; the rest
 are looked up in the text-to-vector cache (by model and exact text), and
-only cache misses are embedded.  New vectors are appended to the cache in
-chunks as they are made, so a stopped refresh resumes without paying again,
-and the vector table is published once, at the end.
+only cache misses are embedded.  Every batch of new vectors is saved to the
+cache as it is made, so a stopped refresh resumes without paying again, and the vector table is published once, at the end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,6 +21,7 @@ from courtside.config import checkpointed
 from courtside.functions.text import MISSING, player_summary, team_summary
 from courtside.models.embedding import DEFAULT_MODEL, embed_texts, vector_size_checked
 from courtside.schemas import DEFAULT_VECTOR_SIZE
+from courtside.sources.batch_files import BatchFiles
 from courtside.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,9 @@ ENTITY_KEY = ("entity_type", "entity_id", "entity_variant")
 VECTOR_COLUMNS = ("entity_type", "entity_id", "entity_variant", "entity_name", "summary",
                   "embedding", "embedded_at")
 CACHE_COLUMNS = ("model_id", "summary", "embedding", "cached_at")
+CACHE_SCHEMA = "model_id string, summary string, embedding array<float>, cached_at timestamp"
+# Text hashes that a lookup sends to every task; more are joined by a shuffle.
+MAX_SENT_HASHES = 1_000_000
 
 
 def team_summaries(team_mart: DataFrame) -> DataFrame:
@@ -111,48 +114,53 @@ def cache_vectors(cache: DataFrame, model_id: str) -> DataFrame:
 
 
 def cache_lookup(changes: DataFrame, cache: DataFrame, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    """Each changed row with ``cached`` and the cached vector (NULL for a miss)."""
-    vectors = cache_vectors(cache, model_id)
-    joined = changes.join(vectors, "summary", "left")
-    return joined.withColumn("cached", F.col("embedding").isNotNull())
+    """Each changed row with ``cached`` and the cached vector (NULL for a miss).
+
+    Hashes of the texts meet first, so vectors are only read for texts that are
+    wanted, and are not shuffled to find out which those are.
+    """
+    wanted = changes.select(F.xxhash64("summary").alias("_text")).distinct()
+    mine = cache.filter(F.col("model_id") == F.lit(model_id)).withColumn("_text", F.xxhash64("summary"))
+    hits = checkpointed(mine.select("_text").distinct().join(wanted, "_text", "left_semi"))
+    few = hits.count() <= MAX_SENT_HASHES
+    found = mine.join(F.broadcast(hits) if few else hits, "_text", "left_semi")
+    return changes.join(cache_vectors(found, model_id), "summary", "left") \
+        .withColumn("cached", F.col("embedding").isNotNull())
 
 
 class EmbeddingCache:
-    """The text-to-vector cache: landed rows plus chunks appended by refreshes.
+    """The text-to-vector cache: landed rows, and what each run added.
 
-    Each chunk is its own committed folder, so a chunk saved before a failure
-    stays saved; rows are never rewritten or removed.
+    A run's rows are one committed folder.  Until it is there, the batches that
+    its tasks saved stand in for it, so a stopped run keeps every vector it paid
+    for.  Rows are never rewritten or removed.
     """
 
     def __init__(self, warehouse: Warehouse, base: DataFrame | None = None, name: str = "summary_cache"):
         self.warehouse = warehouse
         self.base = None if base is None else normalize_cache(base)
-        self.name = name
+        self.root = f"{warehouse.root}/{name}"
 
-    def _chunks(self) -> list[str]:
+    def _folders(self) -> list[str]:
         wh = self.warehouse
-        root = f"{wh.root}/{self.name}"
-        if not wh._exists(root):
+        if not wh._exists(self.root):
             return []
-        names = sorted(s.getPath().getName() for s in wh._fs(root).listStatus(wh._path(root)))
-        return [f"{root}/{n}" for n in names
-                if n.startswith("chunk-") and wh._exists(f"{root}/{n}/_SUCCESS")]
+        names = {s.getPath().getName() for s in wh._fs(self.root).listStatus(wh._path(self.root))}
+        done = {name for name in names if name.startswith("chunk-") and wh._exists(f"{self.root}/{name}/_SUCCESS")}
+        unfinished = {name for name in names if name.startswith("batches-") and name.replace("batches-", "chunk-", 1) not in done}
+        return [f"{self.root}/{name}" for name in sorted(done | unfinished)]
 
     def read(self) -> DataFrame:
-        spark = self.warehouse.spark
-        parts = [spark.read.parquet(p) for p in self._chunks()]
-        frames = ([self.base] if self.base is not None else []) + parts
-        if not frames:
-            return spark.createDataFrame([], "model_id string, summary string, "
-                                             "embedding array<float>, cached_at timestamp")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def append(self, rows: DataFrame, chunk_id: str) -> None:
-        path = f"{self.warehouse.root}/{self.name}/chunk-{chunk_id}"
-        rows.select(*CACHE_COLUMNS).write.mode("errorifexists").parquet(path)
+        spark, folders = self.warehouse.spark, self._folders()
+        added = spark.read.schema(CACHE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], CACHE_SCHEMA)
+        return added if self.base is None else self.base.unionByName(added)
+
+    def append(self, rows: DataFrame, run: str) -> None:
+        rows.select(*CACHE_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/chunk-{run}")
+
+    def batch_files(self, run: str, model_id: str) -> BatchFiles:
+        """Where the tasks of ``run`` save their batches."""
+        return BatchFiles(f"{self.root}/batches-{run}", model_id)
 
 
 @dataclass
@@ -162,34 +170,18 @@ class RefreshResult:
     stats: DataFrame
 
 
-CHUNK_TEXTS = 2_000
-
-
-def fill_cache(cache: EmbeddingCache, texts: DataFrame, embedder, model_id: str, chunks: int | None = None,
-               on_chunk_saved: Callable[[int], None] | None = None, **embed_options) -> None:
-    """Embed the texts missing from the cache, appending one chunk at a time.
+def fill_cache(cache: EmbeddingCache, texts: DataFrame, embedder, model_id: str, **embed_options) -> None:
+    """Embed the ``summary`` texts that are missing from the cache and add them to it.
 
-    Texts are split into ``chunks`` groups by a hash of the text, by default
-    into groups of about ``CHUNK_TEXTS``, so a failure loses little paid work.  Before
-    each chunk the cache is read again, so texts saved by an earlier,
-    stopped run are not embedded twice.
+    The cache is read once, for its texts alone.  Tasks save each batch as soon
+    as it is paid for, so a stop loses at most the batch in hand of each task.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    texts = checkpointed(texts.select("summary").distinct())
-    chunks = chunks or max(1, -(-texts.count() // CHUNK_TEXTS))
-    for chunk in range(chunks):
-        wanted = texts.select("summary").distinct()
-        if chunks > 1:
-            wanted = wanted.filter(F.pmod(F.xxhash64("summary"), F.lit(chunks)) == chunk)
-        known = cache_vectors(cache.read(), model_id).select("summary")
-        missing = wanted.join(known, "summary", "left_anti")
-        vectors = embed_texts(missing, "summary", embedder, **embed_options)
-        rows = vectors.select(F.lit(model_id).alias("model_id"), F.col("text").alias("summary"),
-                              "embedding", F.current_timestamp().alias("cached_at"))
-        cache.append(rows, f"{stamp}-{chunk:05d}")
-        log.info("saved cache chunk %d of %d", chunk + 1, chunks)
-        if on_chunk_saved is not None:
-            on_chunk_saved(chunk)
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    known = cache.read().filter(F.col("model_id") == F.lit(model_id)).select("summary")
+    missing = checkpointed(texts.select("summary").distinct().join(known, "summary", "left_anti"))
+    vectors = embed_texts(missing, "summary", embedder, saved=cache.batch_files(run, model_id), **embed_options)
+    cache.append(vectors.select(F.lit(model_id).alias("model_id"), F.col("text").alias("summary"), "embedding",
+                                F.current_timestamp().alias("cached_at")), run)
 
 
 def upsert_vectors(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -225,9 +217,7 @@ def refresh_stats(candidates: DataFrame, looked_up: DataFrame, reduced: bool = F
 def refresh_embeddings(warehouse: Warehouse, candidates: DataFrame,
                        stored: DataFrame | None, cache: EmbeddingCache, embedder,
                        model_id: str = DEFAULT_MODEL, run_time: dt.datetime | None = None,
-                       vector_size: int = DEFAULT_VECTOR_SIZE, chunks: int | None = None,
-                       on_chunk_saved: Callable[[int], None] | None = None,
-                       **embed_options) -> RefreshResult:
+                       vector_size: int = DEFAULT_VECTOR_SIZE, **embed_options) -> RefreshResult:
     """Refresh the vector table from ``entity_candidates`` rows.
 
     Returns the published table with the changed count and the stats.
@@ -240,8 +230,7 @@ def refresh_embeddings(warehouse: Warehouse, candidates: DataFrame,
     looked_up = cache_lookup(changes, cache.read(), model_id)
     changed = looked_up.count()
     if changed:
-        fill_cache(cache, looked_up.filter(~F.col("cached")), embedder, model_id, chunks,
-                   on_chunk_saved, **embed_options)
+        fill_cache(cache, looked_up.filter(~F.col("cached")), embedder, model_id, **embed_options)
     # Vectors for changed rows come from the cache, as saved.
     vectors = cache_vectors(cache.read(), model_id)
     fresh = changes.join(vectors, "summary", "left").select(

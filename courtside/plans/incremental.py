@@ -16,6 +16,7 @@ staging is the newest night's row per key.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -66,47 +67,55 @@ def run_night(target: DataFrame | None, landed_night: DataFrame, family: Staging
     return merge_upsert(target.select(*family.columns), latest, family.key, check_source=False)
 
 
-def _night_marks(staged: DataFrame, family: Staging) -> DataFrame:
+def _night_marks(staged: DataFrame, family: Staging, start: dt.date | None = None) -> DataFrame:
     """The watermark each night starts from: latest game date staged before it.
 
-    What a night stages depends on its own watermark, so the marks are worked
-    out from the first night on: every pass settles at least one more night,
-    and two passes do unless a key lands twice in a night with different
-    dates.  There is one row per night.
+    ``start`` is the watermark before the first of the nights.  What a night
+    stages depends on its own watermark.  The marks are first taken from each
+    night's latest game date, which is right unless a key lands twice in a night
+    with different dates; then passes correct them until one changes nothing.
+    Every pass settles at least one more night.  There is one row per night.
     """
-    dates = checkpointed(staged.select(NIGHT, *family.key, LANDED_AT, "game_date"))
-    nights = dates.select(NIGHT).distinct()
-    before = Window.orderBy(NIGHT).rowsBetween(Window.unboundedPreceding, -1)
-    marks, settled = None, None
+    dates = staged.select(NIGHT, *family.key, LANDED_AT, "game_date")
+
+    def marked(tops: DataFrame, nights: list[dt.date] | None = None) -> list[tuple]:
+        """Each night with the latest date of all nights before it."""
+        found = {row[NIGHT]: row["_top"] for row in tops.collect()}
+        marks, mark = [], start
+        for night in nights or sorted(night for night in found if night):
+            marks.append((night, mark))
+            mark = max((day for day in (mark, found.get(night)) if day), default=None)
+        return marks
+
+    marks = marked(dates.groupBy(NIGHT).agg(F.max("game_date").alias("_top")))
     while True:
-        latest = _after_mark(dates, marks).groupBy(NIGHT, *family.key).agg(
-            F.max_by("game_date", LANDED_AT).alias("_game_date"))
-        found = nights.join(latest.groupBy(NIGHT).agg(F.max("_game_date").alias("_night_max")), NIGHT, "left") \
-            .select(NIGHT, F.max("_night_max").over(before).alias("_mark"))
-        rows = sorted(found.collect(), key=lambda r: r[NIGHT])
-        if rows == settled:
-            return marks
-        marks, settled = staged.sparkSession.createDataFrame(rows, found.schema), rows
-
-
-def _after_mark(rows: DataFrame, marks: DataFrame | None) -> DataFrame:
-    if marks is None:
-        return rows
+        table = staged.sparkSession.createDataFrame(marks, f"{NIGHT} date, _mark date")
+        if len(marks) < 2:
+            return table
+        latest = _after_mark(dates, table).groupBy(NIGHT, *family.key).agg(F.max_by("game_date", LANDED_AT).alias("_date"))
+        found = marked(latest.groupBy(NIGHT).agg(F.max("_date").alias("_top")), [night for night, _ in marks])
+        if found == marks:
+            return table
+        marks = found
+
+
+def _after_mark(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(marks), NIGHT).filter(
         F.col("_mark").isNull() | (F.col("game_date") > F.col("_mark"))).drop("_mark")
 
 
-def _kept_per_night(landed: DataFrame, family: Staging) -> DataFrame:
+def kept_per_night(landed: DataFrame, family: Staging, start: dt.date | None = None) -> DataFrame:
     """Rows each landed night keeps: dated after the watermark left by the
-    nights before, then the latest landing per key, with the night."""
+    nights before, then the latest landing per key, with the night.
+    ``start`` is the watermark before the first night."""
     staged = family.stage(landed, keep_landing_time=True).withColumn(NIGHT, utc_date(F.col(LANDED_AT)))
-    kept = _after_mark(staged, _night_marks(staged, family))
+    kept = _after_mark(staged, _night_marks(staged, family, start))
     return latest_per_key(kept, [NIGHT, *family.key], LANDED_AT).select(*family.columns, NIGHT)
 
 
 def catch_up(landed: DataFrame, family: Staging) -> DataFrame:
     """Staging after running every landed night in date order, from empty."""
-    kept = _kept_per_night(landed, family)
+    kept = kept_per_night(landed, family)
     return latest_per_key(kept, family.key, NIGHT).select(*family.columns)
 
 
@@ -118,7 +127,7 @@ def catch_up_history(landed: DataFrame, family: Staging) -> DataFrame:
     current staging.  A key holds at most one row per night, so the window
     over a key's versions stays small.
     """
-    kept = _kept_per_night(landed, family)
+    kept = kept_per_night(landed, family)
     versions = Window.partitionBy(*family.key).orderBy(NIGHT)
     return kept.select(*family.columns, F.col(NIGHT).alias("staged_on"),
                        F.lead(NIGHT).over(versions).alias("replaced_on"))

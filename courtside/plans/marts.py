@@ -52,13 +52,28 @@ PLAYER_MEANS = (
 )
 
 
-def team_season_aggregates(staged_teams: DataFrame) -> DataFrame:
-    """Record, means and venue splits per team season, before ranking."""
+def merge_totals(parts: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Add up totals of the same ``key``; keys left without a game are dropped.
+
+    Totals are integer sums and counts, so rows that staging replaced are taken
+    out again exactly by adding their totals with the opposite sign.
+    """
+    sums = [F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in parts.columns if c not in key]
+    return parts.groupBy(*key).agg(*sums).filter("games_played > 0").select(*parts.columns)
+
+
+def negated(totals: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Totals with the opposite sign, to take rows out with ``merge_totals``."""
+    return totals.select(*[F.col(c) if c in key else (-F.col(c)).alias(c) for c in totals.columns])
+
+
+def team_totals(staged_teams: DataFrame) -> DataFrame:
+    """Sums and counts per team season that the mart is worked out from."""
     home = F.col("home_away") == "home"
     away = F.col("home_away") == "away"
     win = F.col("is_win")
     parts = [p for out, src, _ in TEAM_MEANS for p in mean_parts(F.col(src), out)]
-    agg = staged_teams.groupBy(*TEAM_MART_KEY).agg(
+    return staged_teams.groupBy(*TEAM_MART_KEY).agg(
         F.count(F.lit(1)).alias("games_played"),
         F.count_if(win).alias("wins"),
         F.count_if(home & win).alias("_home_wins"),
@@ -67,7 +82,11 @@ def team_season_aggregates(staged_teams: DataFrame) -> DataFrame:
         F.count_if(away).alias("_away_games"),
         *parts,
     )
-    return agg.select(
+
+
+def team_stats_from_totals(totals: DataFrame) -> DataFrame:
+    """Record, means and venue splits per team season, before ranking."""
+    return totals.select(
         *TEAM_MART_KEY,
         F.col("games_played"),
         F.col("wins"),
@@ -79,6 +98,11 @@ def team_season_aggregates(staged_teams: DataFrame) -> DataFrame:
     )
 
 
+def team_season_aggregates(staged_teams: DataFrame) -> DataFrame:
+    """Record, means and venue splits of staged rows, before ranking."""
+    return team_stats_from_totals(team_totals(staged_teams))
+
+
 def add_team_ranks(team_stats: DataFrame) -> DataFrame:
     """Within-season ranks on the rounded win rate, scoring and margin.
 
@@ -93,30 +117,44 @@ def add_team_ranks(team_stats: DataFrame) -> DataFrame:
     )
 
 
+def rank_teams(team_stats: DataFrame) -> DataFrame:
+    """The 25-column team season mart from its rows without ranks."""
+    return add_team_ranks(team_stats).select(*TEAM_MART_COLUMNS)
+
+
 def team_season_stats(staged_teams: DataFrame) -> DataFrame:
     """The 25-column team season mart."""
-    return add_team_ranks(team_season_aggregates(staged_teams)).select(*TEAM_MART_COLUMNS)
+    return rank_teams(team_season_aggregates(staged_teams))
 
 
-def player_aggregates(staged_players: DataFrame, key: tuple[str, ...] = PLAYER_MART_KEY) -> DataFrame:
-    """Games, wins, means and shooting ratios per ``key``: by default per player and team, seasons blended."""
+def player_totals(staged_players: DataFrame, key: tuple[str, ...] = PLAYER_MART_KEY) -> DataFrame:
+    """Sums and counts per ``key`` that the player mart is worked out from; games not played are left out."""
     played = exclude_dnp(staged_players)
     parts = [p for out, src, _ in PLAYER_MEANS for p in mean_parts(F.col(src), out)]
-    agg = played.groupBy(*key).agg(
+    return played.groupBy(*key).agg(
         F.count(F.lit(1)).alias("games_played"),
         F.count_if(F.col("is_win")).alias("wins"),
         F.sum("points").alias("_pts"),
         F.sum("fga").alias("_fga"),
         F.sum("fta").alias("_fta"),
         F.sum("turnovers").alias("_tov"),
+        F.count("fga").alias("_fga__c"),
+        F.count("fta").alias("_fta__c"),
         *parts,
     )
+
+
+def player_stats_from_totals(totals: DataFrame, key: tuple[str, ...] = PLAYER_MART_KEY) -> DataFrame:
+    """Games, wins, means and shooting ratios per ``key``."""
+    # A sum of no values is missing, not 0.
+    pts, fga, fta, tov = (F.when(F.col(count) > 0, F.col(total)) for total, count in (
+        ("_pts", "ppg__c"), ("_fga", "_fga__c"), ("_fta", "_fta__c"), ("_tov", "topg__c")))
     # 0.44 is exact: scale by 100 so numerator and divisor stay integral.
-    ts_num = F.col("_pts") * 100
-    ts_den = F.col("_fga") * 200 + F.col("_fta") * 88
-    pa_num = F.col("_fga") * 100 + F.col("_fta") * 44 + F.col("_tov") * 100
+    ts_num = pts * 100
+    ts_den = fga * 200 + fta * 88
+    pa_num = fga * 100 + fta * 44 + tov * 100
     pa_den = F.col("games_played") * 100
-    return agg.select(
+    return totals.select(
         *key,
         "games_played",
         "wins",
@@ -126,6 +164,11 @@ def player_aggregates(staged_players: DataFrame, key: tuple[str, ...] = PLAYER_M
     )
 
 
+def player_aggregates(staged_players: DataFrame, key: tuple[str, ...] = PLAYER_MART_KEY) -> DataFrame:
+    """The player mart without ranks, per ``key``: by default per player and team, seasons blended."""
+    return player_stats_from_totals(player_totals(staged_players, key), key)
+
+
 def add_player_ranks(player_stats: DataFrame, min_games: int = MIN_QUALIFIED_GAMES,
                      within: tuple[str, ...] = ()) -> DataFrame:
     """Ranks over the whole table, or ``within`` groups; shown only for players with ``min_games``."""
@@ -137,9 +180,14 @@ def add_player_ranks(player_stats: DataFrame, min_games: int = MIN_QUALIFIED_GAM
         .drop("_ppg_rank", "_ts_rank")
 
 
+def rank_players(player_stats: DataFrame, min_games: int = MIN_QUALIFIED_GAMES) -> DataFrame:
+    """The 22-column player mart from its rows without ranks."""
+    return add_player_ranks(player_stats, min_games).select(*PLAYER_MART_COLUMNS)
+
+
 def player_season_stats(staged_players: DataFrame, min_games: int = MIN_QUALIFIED_GAMES) -> DataFrame:
     """The 22-column player mart."""
-    return add_player_ranks(player_aggregates(staged_players), min_games).select(*PLAYER_MART_COLUMNS)
+    return rank_players(player_aggregates(staged_players), min_games)
 
 
 def player_season_splits(staged_players: DataFrame, min_games: int = MIN_QUALIFIED_GAMES) -> DataFrame:

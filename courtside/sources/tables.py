@@ -142,6 +142,16 @@ class Snapshot:
         self.paths[name] = path
         return self.warehouse.spark.read.parquet(path)
 
+    def write_parts(self, name: str, df: DataFrame, by: str) -> str:
+        """Write one folder for each value of column ``by`` into the snapshot; the folder that holds them.
+
+        Rows of one value go to as few files as their size allows.
+        """
+        path = f"{self.base}/{name}"
+        df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
+        self.paths[name] = path
+        return path
+
     def __enter__(self) -> "Snapshot":
         return self
 

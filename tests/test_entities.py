@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from courtside.models.embedding import HashingEmbedder
@@ -69,28 +71,46 @@ def test_cache_lookup_by_model_and_text(spark):
     assert got == {"b2": False, "c": True}
 
 
-def test_resume_reuses_saved_chunks(spark, warehouse):
+def test_cache_lookup_shuffles_vectors_of_hits_only(spark):
+    changes = entities.detect_changes(candidates(spark), entities.stored_vectors(stored_rows(spark)))
+    found = entities.cache_lookup(changes, entities.normalize_cache(cache_rows(spark)), MODEL)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    hits = next(i for i, line in enumerate(plan) if "LeftSemi" in line and "_text" in line)
+    depth = len(plan[hits]) - len(plan[hits].lstrip(" :+-"))
+    below = plan[hits + 1:]
+    below = below[:next((i for i, line in enumerate(below) if len(line) - len(line.lstrip(" :+-")) <= depth), len(below))]
+    assert "BroadcastHashJoin" in plan[hits] and not any(" Exchange hash" in line for line in below)
+
+
+def test_stop_in_a_batch_keeps_the_batches_before(spark, warehouse, tmp_path):
+    class PaidModel(HashingEmbedder):
+        """Writes down every text it is paid for, and fails after a number of batches."""
+
+        def __init__(self, paid, batches):
+            super().__init__(MODEL)
+            self.paid, self.batches = paid, batches
+
+        def embed(self, texts):
+            if self.batches == 0:
+                raise ConnectionError("made-up outage")
+            self.batches -= 1
+            with open(self.paid, "a") as f:
+                f.writelines(f"{text}\n" for text in texts)
+            return super().embed(texts)
+
     cache = entities.EmbeddingCache(warehouse, cache_rows(spark).limit(0))
     many = spark.createDataFrame([("team", i, "v", f"T{i}", f"text {i}", 1) for i in range(40)],
                                  "entity_type string, entity_id long, entity_variant string, entity_name string, "
                                  "summary string, games_played long")
-
-    class Stop(Exception):
-        pass
-
-    def stop(chunk):
-        raise Stop()
-
-    try:
-        entities.refresh_embeddings(warehouse, many, None, cache, HashingEmbedder(MODEL), MODEL,
-                                    run_time=RUN, chunks=4, on_chunk_saved=stop)
-    except Stop:
-        pass
-    saved = cache.read().count()
-    assert 0 < saved < 40 and warehouse.read("embeddings") is None
-    done = entities.refresh_embeddings(warehouse, many, None, cache, HashingEmbedder(MODEL), MODEL,
-                                       run_time=RUN, chunks=4)
+    paid = tmp_path / "paid"
+    with pytest.raises(PySparkException):
+        entities.refresh_embeddings(warehouse, many, None, cache, PaidModel(str(paid), 2), MODEL, run_time=RUN,
+                                    tasks=1, batch_size=10)
+    assert cache.read().count() == 20 and warehouse.read("embeddings") is None
+    done = entities.refresh_embeddings(warehouse, many, None, cache, PaidModel(str(paid), -1), MODEL, run_time=RUN,
+                                       batch_size=10)
     assert cache.read().count() == 40 and done.table.count() == 40
+    assert sorted(paid.read_text().split("\n")[:-1]) == sorted(f"text {i}" for i in range(40))  # each paid for once
     fresh_run = entities.refresh_embeddings(warehouse, many, None,
                                             entities.EmbeddingCache(warehouse, cache_rows(spark).limit(0), "other"),
                                             HashingEmbedder(MODEL), MODEL, run_time=RUN)
