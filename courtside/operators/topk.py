@@ -188,45 +188,126 @@ def top_k_cosine(questions: DataFrame, stored: DataFrame, *, query_id: str, quer
     return _ranked_hits(asked, numbered, q_blocks, s_blocks, query_id, keep, precision, places)
 
 
-def probed_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, query_vec: str, k: str,
-                 vector: str, keep: Sequence[str], order: Sequence[str], clusters: int, probes: int,
-                 seed: int = 7, query_block_rows: int | None = None,
-                 stored_block_rows: int | None = None) -> DataFrame:
-    """Best k rows among each question's ``probes`` nearest of ``clusters`` clusters.
+def _clustered(numbered: DataFrame, clusters: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """``_no, _vec, _cluster`` of rows grouped by k-means (cosine), and the clusters' unit centres.
 
-    Stored rows are grouped by k-means (cosine).  Fewer probes trade recall for
-    work; every returned similarity is exact.  ``stored`` must hold rows that
-    have a direction.
+    There is one centre per cluster, so they can go to every task.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    ship_code(questions.sparkSession)
-    asked, numbered = _askable(questions, query_id, query_vec, k), _numbered(stored, vector, keep, order)
     features = numbered.withColumn("_features", array_to_vector(F.col("_vec")))
     model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", featuresCol="_features",
                    predictionCol="_cluster", maxIter=20).fit(features)
-    # One centre per cluster: a bounded table, shipped with the probe function.
     centers = np.vstack(model.clusterCenters())
-    centers = centers / np.linalg.norm(centers, axis=1, keepdims=True)
+    return (model.transform(features).select("_no", "_vec", "_cluster"),
+            centers / np.linalg.norm(centers, axis=1, keepdims=True))
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def nearest(vectors: pd.Series) -> pd.Series:
-        return pd.Series([np.argsort(-(centers @ np.asarray(v, dtype=np.float64)), kind="stable")[:probes]
-                          .astype(np.int32).tolist() for v in vectors])
 
-    placed = model.transform(features).select("_no", "_vec", "_cluster")
-    sizes = {r["_cluster"]: r["count"] for r in placed.groupBy("_cluster").count().collect()}
-    rows = block_rows(centers.shape[1])
+def _visit(visits: DataFrame, numbered: DataFrame, placed: DataFrame, sizes: dict[int, int], n_questions: int,
+           dimension: int, query_id: str, keep: Sequence[str], query_block_rows: int | None,
+           stored_block_rows: int | None, precision: type) -> DataFrame:
+    """Best rows of each question among the clusters in its array ``_clusters``."""
+    rows = block_rows(dimension)
     # A large cluster is cut into several blocks; its questions visit them all.
     cuts = {c: math.ceil(n / (stored_block_rows or rows)) for c, n in sizes.items()}
-    widest = max(cuts.values())
-    cut = F.element_at(F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair]), F.col("_cluster"))
-    qb = max(1, math.ceil(asked.count() / (query_block_rows or rows)))
+    widest = max(cuts.values(), default=1)
+    cut = F.element_at(F.create_map(*[F.lit(x) for pair in (cuts or {0: 1}).items() for x in pair]), F.col("_cluster"))
+    qb = max(1, math.ceil(n_questions / (query_block_rows or rows)))
     s_blocks = placed.withColumn("_sb", F.col("_cluster") * widest + F.pmod(F.xxhash64("_no"), cut)) \
         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    q_blocks = asked.withColumn("_cluster", F.explode(nearest(F.col("_qvec")))) \
+    q_blocks = visits.withColumn("_cluster", F.explode("_clusters")) \
         .withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce(cut, F.lit(1)) - 1))) \
         .withColumn("_sb", F.col("_cluster") * widest + F.col("_part")) \
         .withColumn("_qb", F.pmod(F.xxhash64(query_id), F.lit(qb)))
-    return _ranked_hits(asked, numbered, q_blocks, s_blocks, query_id, keep, np.float32)
+    return _ranked_hits(visits, numbered, q_blocks, s_blocks, query_id, keep, precision)
+
+
+def probed_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, query_vec: str, k: str,
+                 vector: str, keep: Sequence[str], order: Sequence[str], clusters: int, probes: int,
+                 seed: int = 7, query_block_rows: int | None = None,
+                 stored_block_rows: int | None = None) -> DataFrame:
+    """Best k rows among each question's ``probes`` nearest of ``clusters`` clusters.
+
+    Fewer probes trade recall for work; every returned similarity is exact.
+    ``stored`` must hold rows that have a direction.
+    """
+    ship_code(questions.sparkSession)
+    asked, numbered = _askable(questions, query_id, query_vec, k), _numbered(stored, vector, keep, order)
+    placed, centers = _clustered(numbered, clusters, seed)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def nearest(vectors: pd.Series) -> pd.Series:
+        return pd.Series([np.argsort(-(centers @ np.asarray(v, dtype=np.float64)), kind="stable")[:probes]
+                          .astype(np.int32).tolist() for v in vectors])
+
+    sizes = {r["_cluster"]: r["count"] for r in placed.groupBy("_cluster").count().collect()}
+    return _visit(asked.withColumn("_clusters", nearest(F.col("_qvec"))), numbered, placed, sizes, asked.count(),
+                  centers.shape[1], query_id, keep, query_block_rows, stored_block_rows, np.float32)
+
+
+def bounded_visits(questions: DataFrame, centers: np.ndarray, worst: dict[int, float],
+                   sizes: dict[int, int], floor: str | None = None) -> DataFrame:
+    """``questions`` with ``_clusters``: those that can hold one of the k best rows.
+
+    ``worst`` is the lowest cosine of a cluster's rows with its centre.  By the
+    angles, no row of the cluster can be nearer to a question than the centre is,
+    less that spread.  ``floor`` names a column with a similarity that k rows are
+    known to reach; without it the most promising clusters with k rows are taken.
+    """
+    own = np.array(sorted(sizes), dtype=np.int64)
+    spread = np.arccos(np.clip([worst[c] for c in own], -1, 1))
+    counts = np.array([sizes[c] for c in own])
+    slack = 1e-6  # far above the error of an arc cosine
+
+    def choose(vectors: pd.Series, limits: pd.Series) -> pd.Series:
+        chosen = []
+        for vector, limit in zip(vectors, limits):
+            unit = np.asarray(vector, dtype=np.float64)
+            away = np.arccos(np.clip(centers[own] @ (unit / np.linalg.norm(unit)), -1, 1))
+            bound = np.cos(np.maximum(0, away - spread))
+            if floor is None:
+                order = np.argsort(-bound, kind="stable")
+                enough = np.searchsorted(np.cumsum(counts[order]), limit) + 1
+                chosen.append(own[order[:enough]].tolist())
+            else:
+                chosen.append(own[bound >= limit - slack].tolist())
+        return pd.Series(chosen)
+
+    picked = F.pandas_udf(choose, T.ArrayType(T.IntegerType()))
+    return questions.withColumn("_clusters", picked(F.col("_qvec"), F.col(floor or "_k").cast("double")))
+
+
+def bounded_top_k(questions: DataFrame, stored: DataFrame, *, query_id: str, query_vec: str, k: str,
+                  vector: str, keep: Sequence[str], order: Sequence[str], clusters: int, seed: int = 7,
+                  query_block_rows: int | None = None, stored_block_rows: int | None = None) -> DataFrame:
+    """The same rows as ``top_k_cosine``, without scoring clusters that cannot hold one.
+
+    Each question first scores the clusters that promise most.  Its k-th best
+    similarity there is a floor; only clusters whose bound reaches it are scored
+    then.  This saves work where vectors lie in groups, and none where they are
+    spread evenly.
+    """
+    ship_code(questions.sparkSession)
+    asked, numbered = checkpointed(_askable(questions, query_id, query_vec, k)), _numbered(stored, vector, keep, order)
+    if numbered.isEmpty() or asked.isEmpty():
+        return top_k_cosine(questions, stored, query_id=query_id, query_vec=query_vec, k=k, vector=vector, keep=keep, order=order)
+    placed, centers = _clustered(numbered, clusters, seed)
+
+    @F.pandas_udf(T.DoubleType())
+    def to_center(vectors: pd.Series, cluster: pd.Series) -> pd.Series:
+        found = np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
+        return pd.Series(np.einsum("ij,ij->i", found, centers[cluster]) / np.linalg.norm(found, axis=1))
+
+    placed = checkpointed(placed.withColumn("_cos", to_center("_vec", "_cluster")))
+    rows = placed.groupBy("_cluster").agg(F.count("*").alias("n"), F.min("_cos").alias("worst")) \
+        .collect()  # one per cluster
+    sizes, worst = {r["_cluster"]: r["n"] for r in rows}, {r["_cluster"]: r["worst"] for r in rows}
+    shape = (numbered, placed, sizes, asked.count(), centers.shape[1], query_id)
+
+    first = _visit(bounded_visits(asked, centers, worst, sizes), *shape, [], query_block_rows, stored_block_rows, np.float64)
+    floors = first.join(asked.select(query_id, "_k"), query_id).groupBy(query_id).agg(
+        F.when(F.count("*") >= F.max("_k"), F.min("similarity")).otherwise(-2.0).alias("_floor"))
+    limited = checkpointed(asked.join(floors, query_id))
+    visits = bounded_visits(limited, centers, worst, sizes, "_floor")
+    return _visit(visits, *shape, keep, query_block_rows, stored_block_rows, np.float64)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from courtside.config import checkpointed, ship_code
 from courtside.models.calls import RequestBudget, call_with_retry
 from courtside.models.embedding import HashingEmbedder, embed_texts
-from courtside.operators.topk import probed_top_k, top_k_cosine
+from courtside.operators.topk import bounded_top_k, probed_top_k, top_k_cosine
 
 DEFAULT_TOP_K = 5
 MAX_ANSWER_TOKENS = 1024
@@ -184,6 +184,12 @@ def probed_similarity_top_k(questions: DataFrame, stored: DataFrame, clusters: i
                         probes=probes, **block_options)
 
 
+def bounded_similarity_top_k(questions: DataFrame, stored: DataFrame, clusters: int, **block_options) -> DataFrame:
+    """Like ``similarity_top_k``, passing over clusters of stored rows that cannot hold a hit."""
+    return bounded_top_k(questions, stored, query_id="question_id", query_vec="question_vector", k="k",
+                         vector="embedding", keep=HIT_COLUMNS, order=TIE_ORDER, clusters=clusters, **block_options)
+
+
 VARIANT_HIT_COLUMNS = ("entity_type", "entity_id", "entity_variant", "entity_name", "summary")
 
 

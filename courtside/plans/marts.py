@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.config import checkpointed
 from courtside.functions.box_score import game_season
 from courtside.functions.rounding import mean_parts, micro_units, rounded_mean, rounded_quotient
-from courtside.operators.ranking import rank_over_table, rank_within
+from courtside.operators.ranking import rank_measures, rank_within
 from courtside.plans.staging import exclude_dnp
 from courtside.schemas import (
     PLAYER_MART_COLUMNS, PLAYER_MART_KEY, PLAYER_SEASON_COLUMNS, PLAYER_SEASON_KEY, TEAM_MART_COLUMNS, TEAM_MART_KEY)
@@ -172,8 +173,8 @@ def player_aggregates(staged_players: DataFrame, key: tuple[str, ...] = PLAYER_M
 def add_player_ranks(player_stats: DataFrame, min_games: int = MIN_QUALIFIED_GAMES,
                      within: tuple[str, ...] = ()) -> DataFrame:
     """Ranks over the whole table, or ``within`` groups; shown only for players with ``min_games``."""
-    ranked = rank_over_table(player_stats, "ppg", "_ppg_rank", within=within)
-    ranked = rank_over_table(ranked, "true_shooting_pct", "_ts_rank", within=within)
+    # The ranks need the rows twice; the aggregates behind them are worked out once.
+    ranked = rank_measures(checkpointed(player_stats), {"ppg": "_ppg_rank", "true_shooting_pct": "_ts_rank"}, within=within)
     qualified = F.col("games_played") >= min_games
     return ranked.withColumn("ppg_rank", F.when(qualified, F.col("_ppg_rank"))) \
         .withColumn("ts_pct_rank", F.when(qualified, F.col("_ts_rank"))) \

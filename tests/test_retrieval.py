@@ -179,3 +179,25 @@ def test_no_rows_for_questions_without_k_and_for_an_empty_table(spark):
     assert [(h.question_id, h.entity_id) for h in answering.similarity_top_k(q, golden(spark)).collect()] == [(2, 1)]
     assert answering.similarity_top_k(q, golden(spark).limit(0)).collect() == []
     assert answering.similarity_top_k(q.limit(0), golden(spark)).collect() == []
+
+
+def test_bounded_search_equals_the_full_one_and_passes_clusters_over(spark, monkeypatch):
+    import numpy as np
+    from courtside.operators import topk
+    rng = np.random.default_rng(9)
+    middles = rng.normal(size=(12, 8))
+    near = lambda i: (middles[i] + 0.02 * rng.normal(size=8)).astype(np.float32).tolist()
+    stored = spark.createDataFrame([("player", i, f"P{i}", f"s{i % 200}", near(i % 200 % 12) if i < 300 else near(0), T0) for i in range(500)]
+                                   + [("player", 900, "Zero", "z", [0.0] * 8, T0)],
+                                   "entity_type string, entity_id long, entity_name string, summary string, "
+                                   "embedding array<float>, embedded_at timestamp")
+    asked = questions(spark, [(i, "q", T0, [3, 1, 60, 700][i % 4], near(i % 12)) for i in range(24)] + [(99, "none", T0, 0, near(1))])
+    visited, visit = [], topk._visit
+    monkeypatch.setattr(topk, "_visit", lambda visits, *a: visited.append(
+        {r.question_id: len(r._clusters) for r in visits.collect()}) or visit(visits, *a))
+    found = answering.bounded_similarity_top_k(asked, stored, clusters=12)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, answering.similarity_top_k(asked, stored).collect()))
+    clusters = max(visited[1].values())
+    few = [n for question, n in visited[1].items() if question % 4 < 2]
+    assert clusters >= 8 and sum(few) < 0.4 * clusters * len(few)  # only k above the table's size needs them all
+    assert answering.bounded_similarity_top_k(asked, stored.limit(0), clusters=12).collect() == []
