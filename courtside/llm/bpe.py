@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,7 @@ from courtside.llm.batches import keyed_texts, map_texts
 # Entries of the per-process table of word ids.  A full table is kept as the
 # older one, from which words in use come back, and a new one is begun.
 CACHE_ENTRIES = 250_000
+PACKED_ENTRIES = 1_000_000  # the same for words kept as packed integers, which take less room
 
 # The characters that stand for bytes in byte-level vocabularies: printable
 # Latin-1 characters stand for themselves, the other bytes follow from U+0100.
@@ -35,6 +37,37 @@ def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class PackedWords(dict):
+    """Token ids of words as little-endian integers, worked out when first asked for."""
+
+    def __init__(self, bpe: "BoundaryBpe", width: int):
+        super().__init__()
+        self.bpe, self.kind, self.older = bpe, {2: "H", 4: "I"}[width], {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        packed = self.older.get(word)
+        if packed is None:
+            bare = word.rstrip(b".,;:!?")
+            if word.isalpha():  # ASCII letters are one piece, and stand for themselves
+                piece = word.lower().decode()
+                whole = self.bpe.joined.issuperset(zip(piece, piece[1:]))
+                packed = self.pack([token.id for token in self.bpe.merge_last.tokenize(piece)] if whole else self.bpe._encode_piece(piece))
+            elif bare and len(bare) < len(word) and bare.decode("utf-8", "replace").isalpha():
+                # Punctuation after a word is a piece of its own.
+                packed = self[bare] + self[word[len(bare):]]
+            else:
+                packed = self.pack(self.bpe._encode_chunk(word.decode("utf-8", "replace")))
+        if len(word) <= 64:
+            if len(self) >= PACKED_ENTRIES:
+                self.older = dict(self)
+                self.clear()
+            self[word] = packed
+        return packed
+
+    def pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.kind}", *ids)
+
+
 class BoundaryBpe:
     """A byte-level BPE vocabulary file, encoded fragment by fragment."""
 
@@ -62,6 +95,7 @@ class BoundaryBpe:
         self.drops_space = not any("Ġ" in piece for piece, _ in self._pieces("a b"))
         self._recent: dict[bytes, tuple[int, ...]] = {}
         self._older: dict[bytes, tuple[int, ...]] = {}
+        self._packed: dict[int, PackedWords] = {}
 
     def _bare(self, token: str) -> str:
         return token[:-len(self.suffix)] if self.suffix and token.endswith(self.suffix) else token
@@ -120,6 +154,13 @@ class BoundaryBpe:
             ids += known.get(chunk) or self._encode_cached(chunk)
         return ids
 
+    def encode_packed(self, body: bytes, width: int) -> bytes:
+        """The ids of ``encode`` as little-endian integers of ``width`` bytes."""
+        known = self._packed.setdefault(width, PackedWords(self, width))
+        if not self.drops_space:
+            return known.pack(self.encode(body))
+        return b"".join(map(known.__getitem__, body.split()))
+
     def decode(self, ids: list[int]) -> str:
         """Text of token ids, special tokens included."""
         if self.library.decoder is None:  # the library then joins the token strings

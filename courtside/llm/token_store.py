@@ -109,13 +109,13 @@ class ShardWriter:
         self.keys, self.copies, self.lengths = [], [], []
         self.n_ids = 0
 
-    def add(self, key, ids: list[int]) -> None:
+    def add(self, key, ids: bytes) -> None:
         repeated = self.keys and self.keys[-1] == key
         self.copies.append(self.copies[-1] + 1 if repeated else 0)
         self.keys.append(key)
-        self.lengths.append(len(ids))
-        self.n_ids += len(ids)
-        self.file.write(np.array(ids, f"<u{self.width}").tobytes())
+        self.lengths.append(len(ids) // self.width)
+        self.n_ids += self.lengths[-1]
+        self.file.write(ids)
 
     def close(self) -> tuple[str, int, int]:
         hashes, marks = _key_hashes(self.keys, self.copies)
@@ -188,10 +188,11 @@ def write_store(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int |
     def process(rows: Iterator[tuple]) -> Iterator[tuple]:
         bpe = load(tokenizer_file)
         width = 2 if max(max(bpe.tokens), end_id or 0) < 1 << 16 else 4
+        end = b"" if end_id is None else end_id.to_bytes(width, "little")
         writer = None
         for doc_id, body, *_ in rows:
             writer = writer or ShardWriter(folder, width)
-            writer.add(doc_id, bpe.encode(body) + ([] if end_id is None else [end_id]))
+            writer.add(doc_id, bpe.encode_packed(body, width) + end)
             if writer.n_ids >= SHARD_IDS:
                 yield writer.close()
                 writer = None
