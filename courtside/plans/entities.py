@@ -14,7 +14,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.config import checkpointed
@@ -45,19 +45,28 @@ def player_summaries(player_mart: DataFrame) -> DataFrame:
                               player_summary().alias("summary"))
 
 
+def team_entity() -> list[Column]:
+    """The entity key of a team mart row."""
+    return _entity_key(F.lit("team"), F.col("team_id"), F.col("season"))
+
+
+def player_entity() -> list[Column]:
+    """The entity key of a player mart row."""
+    return _entity_key(F.lit("player"), F.col("player_id"), F.coalesce(F.col("team_id").cast("string"), F.lit(MISSING)))
+
+
+def _entity_key(*values: Column) -> list[Column]:
+    return [value.alias(column) for column, value in zip(ENTITY_KEY, values)]
+
+
 def entity_candidates(team_mart: DataFrame, player_mart: DataFrame) -> DataFrame:
     """Every team-season and player-team row as (type, id, variant, name, summary, games)."""
-    teams = team_mart.select(
-        F.lit("team").alias("entity_type"), F.col("team_id").alias("entity_id"),
-        F.col("season").alias("entity_variant"),
-        F.coalesce(F.col("team_name"), F.lit(MISSING)).alias("entity_name"),
-        team_summary().alias("summary"), "games_played")
-    players = player_mart.select(
-        F.lit("player").alias("entity_type"), F.col("player_id").alias("entity_id"),
-        F.coalesce(F.col("team_id").cast("string"), F.lit(MISSING)).alias("entity_variant"),
-        F.coalesce(F.col("player_name"), F.lit(MISSING)).alias("entity_name"),
-        player_summary().alias("summary"), "games_played")
-    return teams.unionByName(players)
+    def rendered(mart: DataFrame, entity: list[Column], name: str, summary: Column) -> DataFrame:
+        return mart.select(*entity, F.coalesce(F.col(name), F.lit(MISSING)).alias("entity_name"),
+                           summary.alias("summary"), "games_played")
+
+    return rendered(team_mart, team_entity(), "team_name", team_summary()).unionByName(
+        rendered(player_mart, player_entity(), "player_name", player_summary()))
 
 
 def reduce_candidates(candidates: DataFrame) -> DataFrame:

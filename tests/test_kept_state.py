@@ -6,6 +6,7 @@ All rows are made up for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from rows import player_logs, player_row, team_logs, team_row
 
 from courtside.models.embedding import DEFAULT_MODEL, HashingEmbedder
@@ -78,6 +79,38 @@ def test_kept_vectors_follow_the_published_marts(warehouse, logs, spark):
     assert third == second and counts["changed"] == 0
 
 
+def test_only_changed_mart_rows_are_rendered(warehouse, logs):
+    team = marts.team_season_stats(staging.full_refresh_team_logs(logs[0]))
+    player = marts.player_season_stats(staging.full_refresh_player_logs(logs[1]))
+    before = kept_vectors.fingerprints(team, player)
+
+    def changed(team, player):
+        return [df.count() for df in kept_vectors.changed_rows(team, player, kept_vectors.fingerprints(team, player), before)]
+
+    assert changed(team, player) == [0, 0]
+    assert changed(team, player.withColumn("ppg_rank", player.ppg_rank + 1)) == [0, 0]  # no text names this rank
+    assert changed(team.withColumn("wins", F.expr("if(season = '2024-25', 9, wins)")), player) == [1, 0]
+    # A value that moves to a column that was NULL, and a second row of the same entity.
+    half = player.withColumn("rpg", F.lit(None).cast("double")).withColumn("apg", F.lit(4.0))
+    before = kept_vectors.fingerprints(team, half)
+    assert changed(team, half.withColumn("rpg", F.lit(4.0)).withColumn("apg", F.lit(None).cast("double"))) == [0, 1]
+    assert changed(team, half.unionByName(half.withColumn("player_name", F.lit("Other Name")))) == [0, 2]
+
+
+def test_vector_table_written_by_others_is_compared_anew(warehouse, logs):
+    warehouse.publish({"mart_team_season_stats": marts.team_season_stats(staging.full_refresh_team_logs(logs[0])),
+                       "mart_player_season_stats": marts.player_season_stats(staging.full_refresh_player_logs(logs[1]))})
+
+    def refresh():
+        return kept_vectors.refresh_kept_vectors(warehouse, entities.EmbeddingCache(warehouse), HashingEmbedder(DEFAULT_MODEL))
+
+    first = refresh().table
+    warehouse.replace("embeddings", first.filter("entity_type = 'player'"))
+    again = refresh()
+    assert again.stats.first().asDict() == {"total": 3, "changed": 2, "unchanged": 1, "cached": 2, "fresh": 0}
+    assert again.table.count() == 3
+
+
 def test_extracts_give_the_same_rows_in_every_format(warehouse, spark):
     names = ['Ann "The Wall" Lee', " Zoë, Jr. ", "two\nlines", "", None, "back\\slash"]
     row = player_row(NEW, 0, 1, "AAA", 1.5, 2, 3, 1, 0)
