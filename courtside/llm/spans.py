@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ SPANS = "array<struct<start:int,finish:int,value:string>>"
 BLOCK = 256  # matches whose offsets are added up in one go
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches of ``pattern``, leftmost first, as ``start, finish, value``.
 
@@ -36,10 +43,6 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
         return F.flatten(F.zip_with(blocks, offsets, lambda b, offset: F.transform(b["found"], lambda x: F.struct(
             (x["start"] + offset).alias("start"), (x["finish"] + offset).alias("finish"), x["value"].alias("value"))))).cast(SPANS)
 
-    def bound(value: Column, use) -> Column:
-        """``use`` of a value that is worked out once."""
-        return F.transform(F.array(value), use)[0]
-
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     kept = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     found = F.struct(F.split(text, pattern, -1).alias("gaps"), whole.alias("whole"), kept.alias("kept"))
