@@ -59,12 +59,20 @@ def parse_lines(texts: DataFrame) -> DataFrame:
 
 
 def fitting_lines(parsed: DataFrame, crowded: DataFrame) -> DataFrame:
-    """``line, leaf`` of the distinct lines in ``crowded`` leaves that fit their leaf's template."""
-    behind = F.slice(F.split(F.col("words").cast("string"), " "), LEADING_WORDS + 1, F.lit(2**31 - 1))
-    lines = checkpointed(parsed.join(crowded, "leaf").select("leaf", "line", behind.alias("words")))
+    """``line, leaf`` of the distinct lines in ``crowded`` leaves that fit their leaf's template.
+
+    Equal lines are counted before they are cut into words, so a line in
+    thousands of documents costs no more than one in a single document.  Words
+    are compared by their hashes.
+    """
+    # The length is far above any line's: start and length must not add up to more than an integer holds.
+    behind = F.transform(F.slice(F.split(F.col("words").cast("string"), " "), LEADING_WORDS + 1, F.lit(2**30)),
+                         lambda word: F.xxhash64(word))
+    distinct = parsed.groupBy("leaf", "line", "words").agg(F.count(F.lit(1)).alias("n"))
+    lines = checkpointed(distinct.join(crowded, "leaf").select("leaf", "line", "n", behind.alias("words")))
     # The word that most lines of a leaf have in a place is fixed there, if over half have it.
-    places = lines.select("leaf", F.posexplode("words").alias("place", "word"))
-    voted = (places.groupBy("leaf", "place", "word").count()
+    places = lines.select("leaf", "n", F.posexplode("words").alias("place", "word"))
+    voted = (places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("count"))
              .groupBy("leaf", "place").agg(F.max_by("word", "count").alias("word"), F.max("count").alias("most"),
                                            F.sum("count").alias("all")))
     fixed = F.when(2 * F.col("most") > F.col("all"), F.col("word")).alias("word")

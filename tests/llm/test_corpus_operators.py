@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from courtside.llm import (bloom_lm, bpe, decontamination, line_templates, personal_data, piece_counts, quality_rules,
                            simhash, substring_dedup, token_store)
+from courtside.llm.batches import keyed_texts
 
 SCHEMA = "doc_id long, text string, source string, n_words string"  # n_words clashes with a result column
 
@@ -162,6 +163,25 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert all(found[i].text == texts[i] for i in range(30, 60)) and found[60].text is None and found[61].text == ""
 
 
+def test_equal_lines_are_cut_into_words_once(spark, monkeypatch):
+    copies = [f"see all of our {last} here" for last in ["pages"] * 50 + ["posts"] * 40 + ["notes"]]
+    parsed = line_templates.parse_lines(keyed_texts(table(spark, copies)))
+    cut = []
+    monkeypatch.setattr(line_templates, "checkpointed", lambda df: cut.append(df.count()) or df)
+    fitting = line_templates.fitting_lines(parsed, parsed.select("leaf").distinct())
+    assert fitting.count() == 3 and cut == [3]
+    # A line counts as often as it stands in the texts.
+    long = [f"see all of {words(4, seed)}" for seed in (1, 2, 3)]
+    parsed = line_templates.parse_lines(keyed_texts(table(spark, [long[0]] * 9 + long[1:])))
+    assert fitting_words(parsed, parsed.select("leaf").distinct()) == {long[0]}
+
+
+def fitting_words(parsed, crowded):
+    """Distinct lines that fit their leaf's template."""
+    found = line_templates.fitting_lines(parsed, crowded).join(parsed.select("line", "words").distinct(), "line")
+    return {bytes(r.words).decode() for r in found.collect()}
+
+
 def test_quality_rules(spark):
     texts = [t if i < 30 else f"{t}\n{words(40, 7)}" for i, t in enumerate(boilerplate_texts())] + [None, "", "a b c " * 40]
     found = rows(quality_rules.judge(table(spark, texts)))
