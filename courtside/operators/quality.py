@@ -104,27 +104,25 @@ def key_text(keys: Sequence[str]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
 
 
-def key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key value: row_count and distinct_rows (distinct whole rows).
+def _distinct_rows(df: DataFrame, keys: Sequence[str], bad: Column | None = None) -> DataFrame:
+    """Distinct whole rows: their keys, ``_n`` copies, and ``_bad`` where ``bad`` holds.
 
-    Whole rows are counted first (partial aggregation collapses exact
-    repeats before the shuffle), then rolled up per key.
+    Only keys and 128 bits of hashes stand for a row, so a wide table costs
+    little more shuffle than its keys do.  Nested columns are compared as they are.
     """
-    keys = list(keys)
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return rows.groupBy(*keys).agg(F.sum("_n").alias("row_count"),
-                                   F.count(F.lit(1)).alias("distinct_rows"))
+    nested = [f.name for f in df.schema if isinstance(f.dataType, (T.ArrayType, T.StructType)) and f.name not in keys]
+    plain = [F.col(c) for c in df.columns if c not in keys and c not in nested]
+    # Hashing passes over NULLs, so where they are is hashed too.
+    marks = [F.xxhash64(F.lit(seed), *plain, *[c.isNull() for c in plain]).alias(f"_mark{seed}") for seed in (1, 2)]
+    rows = df.select(*keys, *nested, *marks, (F.lit(False) if bad is None else bad).alias("_bad"))
+    return rows.groupBy(*keys, *nested, "_mark1", "_mark2").agg(F.count(F.lit(1)).alias("_n"), F.max("_bad").alias("_bad"))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
-    """Key values held by more than one row.
-
-    Keys alone are counted first; only rows whose key repeats are compared whole.
-    """
-    repeated = (df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1))
-    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    groups = key_groups(df.join(repeated, same_key, "left_semi"), keys)
+    """Key values held by more than one row, with their rows and distinct whole rows."""
+    keys = list(keys)
+    groups = _distinct_rows(df, keys).groupBy(*keys).agg(
+        F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")).filter(F.col("row_count") > 1)
     return groups.select(F.lit(table_name).alias("table_name"), key_text(keys).alias("key_value"),
                          F.col("row_count").cast("long"), F.col("distinct_rows").cast("long"))
 
@@ -138,8 +136,7 @@ def repeat_summary(df: DataFrame, keys: Sequence[str], table_name: str,
     travels through the whole-row grouping.
     """
     keys = list(keys)
-    bad = bad_row(df, spec) if spec is not None else F.lit(False)
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"), F.max(bad).alias("_bad"))
+    rows = _distinct_rows(df, keys, None if spec is None else bad_row(df, spec))
     groups = rows.groupBy(*keys).agg(
         F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.when(F.col("_bad"), F.col("_n")).otherwise(F.lit(0))).alias("_bad_rows"))

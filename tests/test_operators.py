@@ -86,6 +86,17 @@ def test_duplicate_keys_and_repeat_summary(spark):
     assert (s.rows, s.distinct_rows, s.repeated_keys, s.conflicting_keys) == (7, 5, 3, 1)
 
 
+def test_whole_rows_are_compared_without_shuffling_them(spark):
+    rows = [(1, None, "x", [1.0, None]), (1, "x", None, [1.0, None]), (1, "x", None, [1.0, None]), (1, "x", None, [None, 1.0])]
+    df = spark.createDataFrame(rows, "k long, wide string, other string, v array<float>")
+    assert quality.duplicate_keys(df, ["k"], "T").first()[2:] == (4, 3)
+    assert quality.repeat_summary(df, ["k"], "T").first().distinct_rows == 3
+    for report in (quality.duplicate_keys, quality.repeat_summary):
+        plan = report(df.drop("v"), ["k"], "T")._jdf.queryExecution().executedPlan().toString()
+        grouped = [line for line in plan.splitlines() if "Aggregate(" in line or "Join" in line]
+        assert grouped and not any("wide" in line for line in grouped)
+
+
 def test_not_null_counts(spark):
     df = spark.createDataFrame([(1, None), (None, None)], "a long, b long")
     got = {r.column_name: (r.null_count, r.passed) for r in quality.not_null_counts(df, "m", ["a", "b"]).collect()}
