@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.config import checkpointed
-from courtside.llm.batches import ASCII_LOWER, map_texts
+from courtside.llm.batches import ASCII_LOWER, map_texts, write_shared
 from courtside.llm.recurrence import count_documents, recurring_apart
 
 LEADING_WORDS = 3
@@ -58,18 +58,27 @@ def parse_lines(texts: DataFrame) -> DataFrame:
     return map_texts(texts, process, "doc_id long, at int, leaf long, line long, words binary")
 
 
+def crowded_lines(parsed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``leaf, line, words, n`` of the distinct lines in ``crowded`` leaves.
+
+    Lines of all other leaves, which are most of a corpus, are left out before
+    any words are shuffled.  Equal lines are counted before they are cut into
+    words, so a line in thousands of documents costs no more than one in a
+    single document.
+    """
+    return (parsed.join(crowded, "leaf", "left_semi").groupBy("leaf", "line", "words")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def fitting_lines(parsed: DataFrame, crowded: DataFrame) -> DataFrame:
     """``line, leaf`` of the distinct lines in ``crowded`` leaves that fit their leaf's template.
 
-    Equal lines are counted before they are cut into words, so a line in
-    thousands of documents costs no more than one in a single document.  Words
-    are compared by their hashes.
+    Words are compared by their hashes.
     """
     # The length is far above any line's: start and length must not add up to more than an integer holds.
     behind = F.transform(F.slice(F.split(F.col("words").cast("string"), " "), LEADING_WORDS + 1, F.lit(2**30)),
                          lambda word: F.xxhash64(word))
-    distinct = parsed.groupBy("leaf", "line", "words").agg(F.count(F.lit(1)).alias("n"))
-    lines = checkpointed(distinct.join(crowded, "leaf").select("leaf", "line", "n", behind.alias("words")))
+    lines = checkpointed(crowded_lines(parsed, crowded).select("leaf", "line", "n", behind.alias("words")))
     # The word that most lines of a leaf have in a place is fixed there, if over half have it.
     places = lines.select("leaf", "n", F.posexplode("words").alias("place", "word"))
     voted = (places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("count"))
@@ -87,7 +96,8 @@ def fitting_lines(parsed: DataFrame, crowded: DataFrame) -> DataFrame:
 def recurring_lines(parsed: DataFrame, min_docs: int) -> DataFrame:
     """``doc_id, at`` of the lines whose template is boilerplate."""
     lines = checkpointed(parsed.drop("words"))
-    crowded = count_documents(lines, "leaf").where(F.col("n_docs") >= min_docs).select("leaf")
+    # Written, so that Spark knows its size and can send it to the lines instead of shuffling them.
+    crowded = write_shared(count_documents(lines, "leaf").where(F.col("n_docs") >= min_docs).select("leaf"), "crowded-leaves")
     # A line that does not fit its leaf's template is a template of its own.
     fitting = fitting_lines(parsed, crowded).withColumnRenamed("leaf", "template")
     lines = checkpointed(lines.drop("leaf").join(fitting, "line", "left")

@@ -176,6 +176,21 @@ def test_equal_lines_are_cut_into_words_once(spark, monkeypatch):
     assert fitting_words(parsed, parsed.select("leaf").distinct()) == {long[0]}
 
 
+def test_words_of_lines_in_sparse_leaves_are_not_shuffled(spark, monkeypatch):
+    parsed = line_templates.parse_lines(keyed_texts(table(spark, boilerplate_texts())))
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df.checkpoint()
+
+    monkeypatch.setattr(line_templates, "checkpointed", noted)
+    assert line_templates.recurring_lines(parsed, 20).count() == 30
+    counted = next(plan for plan in plans if "count(1)" in plan and "words" in plan)
+    # A plan lists its last step first: lines are picked by their leaf, then grouped with their words.
+    assert counted.index("Aggregate") < counted.index("Join")
+
+
 def fitting_words(parsed, crowded):
     """Distinct lines that fit their leaf's template."""
     found = line_templates.fitting_lines(parsed, crowded).join(parsed.select("line", "words").distinct(), "line")
