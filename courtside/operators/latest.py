@@ -34,7 +34,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
     row = F.struct(*[F.col(c) for c in values])
     # Hashing passes over NULLs, so where they are is hashed too.
     mark = F.xxhash64(*values, *[F.col(c).isNull() for c in values])
-    best = df.groupBy(*keys).agg(
+    # Dealt out first: grouping before the shuffle would sort every whole row twice, and carry it with its marks.
+    best = df.repartition(*keys).groupBy(*keys).agg(
         F.max(F.struct(stamp.alias("t"), row.alias("r"))).alias("_best"),
         F.max(F.struct(stamp.alias("t"), mark.alias("h"))).alias("_hi"),
         F.min(F.struct((-stamp).alias("t"), mark.alias("h"))).alias("_lo"),

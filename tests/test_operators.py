@@ -34,6 +34,13 @@ def test_latest_per_key_handles_a_hot_key(spark):
     assert got[0] == "v02999" and len(got) == 3000
 
 
+def test_latest_per_key_shuffles_rows_before_it_sorts_them(spark):
+    df = spark.createDataFrame([(1, "a", T1), (1, "b", T2)], "k long, v string, ts timestamp")
+    plan = latest_per_key(df, ["k"], "ts")._jdf.queryExecution().executedPlan().toString()
+    # A plan lists its last step first.
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_merge_upsert_replaces_inserts_and_is_idempotent(spark):
     target = spark.createDataFrame([(1, "old"), (2, "keep")], "k long, v string")
     source = spark.createDataFrame([(1, "new"), (3, "added")], "k long, v string")
