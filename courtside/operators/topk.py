@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from courtside.config import checkpointed, ship_code
 from courtside.functions.vectors import norm
 
-BLOCK_BYTES = 96 << 20  # one block's vectors and their scores, as doubles
-SCORE_BATCH = 128       # questions scored at once
+BLOCK_BYTES = 16 << 20  # one block's vectors and their scores, as doubles
+SCORE_BATCH = 32        # questions scored at once
 
 
 def block_rows(dimension: int) -> int:
@@ -40,16 +40,18 @@ def block_rows(dimension: int) -> int:
 def sequential_norms(vectors: np.ndarray) -> np.ndarray:
     acc = np.zeros(vectors.shape[0], dtype=np.float64)
     for i in range(vectors.shape[1]):
-        acc += vectors[:, i] * vectors[:, i]
+        column = vectors[:, i].astype(np.float64)
+        acc += column * column
     return np.sqrt(acc)
 
 
 def _stack(values) -> np.ndarray:
-    rows = [np.asarray(v, dtype=np.float32).astype(np.float64) for v in values]
+    """Vectors as the rows of a matrix; they stay floats, and are widened where they are used."""
+    rows = [np.asarray(v, dtype=np.float32) for v in values]
     sizes = {r.shape[0] for r in rows}
     if len(sizes) > 1:
         raise ValueError(f"vectors of different sizes: {sorted(sizes)}")
-    return np.vstack(rows) if rows else np.zeros((0, 0))
+    return np.vstack(rows) if rows else np.zeros((0, 0), dtype=np.float32)
 
 
 def best_k(scores: np.ndarray, k: int) -> np.ndarray:
@@ -75,12 +77,13 @@ def rounding_slack(dimension: int, precision: type = np.float64) -> float:
     return max(1e-12, 2.0 * (dimension + 4) * float(np.finfo(precision).eps))
 
 
-def _exact_rows(q: np.ndarray, candidates: np.ndarray, vs: np.ndarray, vn: np.ndarray, qn: float) -> np.ndarray:
-    dots = np.zeros(candidates.shape[0], dtype=np.float64)
-    sub = vs[candidates]
-    for i in range(q.shape[0]):
-        dots += q[i] * sub[:, i]
-    return dots / (qn * vn[candidates])
+def _exact_pairs(qs: np.ndarray, qn: np.ndarray, vs: np.ndarray, vn: np.ndarray, asked: np.ndarray,
+                 stored: np.ndarray) -> np.ndarray:
+    """Exact cosines of the question rows ``asked`` with the stored rows ``stored``, pair by pair."""
+    dots = np.zeros(len(asked), dtype=np.float64)
+    for i in range(qs.shape[1]):
+        dots += qs[asked, i] * vs[stored, i]
+    return dots / (qn[asked] * vn[stored])
 
 
 def _rounded(scores: np.ndarray, places: int | None) -> np.ndarray:
@@ -102,25 +105,28 @@ def _score_block(query_id: str, precision: type, places: int | None = None):
             stored = stored.sort_values("_no")
             numbers, vs = stored["_no"].to_numpy(), _stack(stored["_vec"])
             vn = sequential_norms(vs)
-            units = (vs / vn[:, None]).astype(precision)
+            units = (vs / vn[:, None]).astype(precision, copy=False)
             # Rounding can lift a score to the k-th best from just below it.
             slack = rounding_slack(vs.shape[1], precision) + (0 if places is None else 10.0 ** -places)
             for start in range(0, len(questions), SCORE_BATCH):
                 batch = questions.iloc[start:start + SCORE_BATCH]
-                qs = _stack(batch["_qvec"])
+                qs = _stack(batch["_qvec"]).astype(np.float64)
                 if qs.shape[1] != vs.shape[1]:
                     raise ValueError(f"vectors of different sizes: {qs.shape[1]} and {vs.shape[1]}")
                 qn = sequential_norms(qs)
                 rough = (qs / qn[:, None]).astype(precision) @ units.T
-                for row, (qid, k) in enumerate(zip(batch[query_id], batch["_k"])):
-                    k = min(int(k), len(vs))
-                    kth = np.partition(rough[row], len(vs) - k)[len(vs) - k]
-                    pool = np.nonzero(rough[row] >= kth - 2 * slack)[0]
-                    scores = _rounded(_exact_rows(qs[row], pool, vs, vn, qn[row]), places)
-                    best = best_k(scores, k)
-                    qids.append(np.full(len(best), qid))
-                    picked.append(numbers[pool[best]])
-                    values.append(scores[best])
+                wanted = np.minimum(batch["_k"].to_numpy(dtype=np.int64), len(vs))
+                most = int(wanted.max())
+                highest = np.sort(np.partition(rough, len(vs) - most, axis=1)[:, len(vs) - most:], axis=1)
+                kth = highest[np.arange(len(qs)), most - wanted]
+                asked, pool = np.nonzero(rough >= (kth - 2 * slack)[:, None])
+                scores = _rounded(_exact_pairs(qs, qn, vs, vn, asked, pool), places)
+                ends = np.searchsorted(asked, np.arange(len(qs) + 1))
+                best = np.concatenate([start + best_k(scores[start:end], k)
+                                       for start, end, k in zip(ends, ends[1:], wanted)])
+                qids.append(batch[query_id].to_numpy()[asked[best]])
+                picked.append(numbers[pool[best]])
+                values.append(scores[best])
         if not picked:
             return pd.DataFrame({query_id: [], "_no": [], "similarity": []})
         return pd.DataFrame({query_id: np.concatenate(qids), "_no": np.concatenate(picked),

@@ -201,3 +201,22 @@ def test_bounded_search_equals_the_full_one_and_passes_clusters_over(spark, monk
     few = [n for question, n in visited[1].items() if question % 4 < 2]
     assert clusters >= 8 and sum(few) < 0.4 * clusters * len(few)  # only k above the table's size needs them all
     assert answering.bounded_similarity_top_k(asked, stored.limit(0), clusters=12).collect() == []
+
+
+def test_memory_of_a_block_pair_is_small():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+    from courtside.operators.topk import _score_block, block_rows
+
+    rng = np.random.default_rng(5)
+    n = min(40_000, block_rows(64))
+    stored = pd.DataFrame({"_no": np.arange(n), "_vec": list(rng.normal(size=(n, 64)).astype(np.float32))})
+    asked = pd.DataFrame({"q": np.arange(256), "_k": 5, "_qvec": list(rng.normal(size=(256, 64)).astype(np.float32))})
+    tracemalloc.start()
+    try:
+        assert len(_score_block("q", np.float64)(asked, stored)) == 5 * 256
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
