@@ -155,7 +155,9 @@ def answer_questions(questions: DataFrame, stored: DataFrame, embedder=None, ans
     """(question_id, hit_count, prompt, answer) for every question."""
     # Checkpointed so question vectors from a paid model are computed once.
     asked = checkpointed(embed_missing_questions(question_table(questions), embedder))
-    return answer_from_hits(asked, similarity_top_k(asked, stored_table(stored), **block_options), answerer, template)
+    # Hits go into the prompts and into the answers; they are retrieved once.
+    hits = checkpointed(similarity_top_k(asked, stored_table(stored), **block_options))
+    return answer_from_hits(asked, hits, answerer, template)
 
 
 def answer_from_hits(asked: DataFrame, hits: DataFrame, answerer=None, template: str = DEFAULT_TEMPLATE) -> DataFrame:
