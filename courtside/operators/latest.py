@@ -1,9 +1,9 @@
 """Keep the latest landing of each key.
 
-One grouped aggregate with map-side partial aggregation: every task keeps at
-most one candidate per key before the shuffle, so a key that lands millions
-of times costs no more shuffle than one that lands once.  Exact repeats
-collapse; two different rows sharing the latest landing time fail the job.
+Rows are dealt out by key and reduced where they arrive, as few keys land more
+than once.  All landings of one key meet in one task, which sorts them on disk
+if they do not fit in memory.  Exact repeats collapse; two different rows
+sharing the latest landing time fail the job.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
                    what: str = "rows") -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
-    Only the row itself crosses the shuffle whole.  The highest and the lowest
-    hash of the rows at the greatest time go with it; when they differ the rows
-    conflict.
+    When the highest and the lowest hash of the rows at the greatest time differ,
+    the rows conflict.
     """
     keys = list(keys)
     values = [c for c in df.columns if c not in keys]
